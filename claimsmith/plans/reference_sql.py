@@ -540,3 +540,232 @@ SELECT a.as_of, p.patient_id,
   coalesce(x.p12, 0) >= 10000 AS is_high_cost
 FROM dates a CROSS JOIN dim_patient p
 LEFT JOIN per_date x ON x.as_of = a.as_of AND x.patient_key = p.patient_key"""
+
+# ---------------------------------------------------------------- history
+
+PATIENT_TIE_ORDER = """first_name ASC NULLS FIRST, last_name ASC NULLS FIRST,
+      date_of_birth ASC NULLS FIRST, gender ASC NULLS FIRST, address_line_1 ASC NULLS FIRST,
+      city ASC NULLS FIRST, state ASC NULLS FIRST, zip_code ASC NULLS FIRST,
+      plan_type ASC NULLS FIRST, plan_name ASC NULLS FIRST, member_id ASC NULLS FIRST,
+      effective_date ASC NULLS FIRST, term_date ASC NULLS FIRST"""
+
+PROVIDER_TIE_ORDER = """provider_first_name ASC NULLS FIRST, provider_last_name ASC NULLS FIRST,
+      credential ASC NULLS FIRST, specialty ASC NULLS FIRST, practice_name ASC NULLS FIRST,
+      address_line_1 ASC NULLS FIRST, city ASC NULLS FIRST, state ASC NULLS FIRST,
+      zip_code ASC NULLS FIRST, phone ASC NULLS FIRST, accepting_new_patients ASC NULLS FIRST"""
+
+PATIENT_CLEAN = """patient_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name,
+    date_of_birth, upper(trim(gender, ' ')) AS gender, trim(address_line_1, ' ') AS address_line_1,
+    trim(city, ' ') AS city, upper(trim(state, ' ')) AS state, trim(zip_code, ' ') AS zip_code,
+    upper(trim(plan_type, ' ')) AS plan_type, trim(plan_name, ' ') AS plan_name, member_id,
+    CAST(NULL AS DATE) AS coverage_effective_date, CAST(NULL AS DATE) AS coverage_term_date"""
+
+PROVIDER_CLEAN = f"""npi, trim(provider_first_name, ' ') AS provider_first_name,
+    trim(provider_last_name, ' ') AS provider_last_name,
+    trim(provider_first_name, ' ') || ' ' || trim(provider_last_name, ' ') AS provider_full_name,
+    upper(trim(credential, ' ')) AS credential, trim(specialty, ' ') AS specialty,
+    {SPECIALTY_CASE} AS specialty_category,
+    trim(practice_name, ' ') AS practice_name, trim(address_line_1, ' ') AS address_line_1,
+    trim(city, ' ') AS city, upper(trim(state, ' ')) AS state, trim(zip_code, ' ') AS zip_code,
+    trim(phone, ' ') AS phone,
+    coalesce(lower(accepting_new_patients) IN ('true', '1', 'yes'), false) AS is_accepting_new_patients,
+    CAST(updated_at AS TIMESTAMP) AS source_updated_at"""
+
+PATIENT_TRACKED_SQL = ["address_line_1", "city", "state", "zip_code", "plan_type", "plan_name"]
+PROVIDER_TRACKED_SQL = ["practice_name", "address_line_1", "city", "state", "zip_code",
+                        "is_accepting_new_patients"]
+
+
+def _changed(tracked, a: str, b: str) -> str:
+    return "(" + " OR ".join(f"{a}.{c} IS DISTINCT FROM {b}.{c}" for c in tracked) + ")"
+
+
+def _lag_changed(tracked, key: str) -> str:
+    w = f"(PARTITION BY {key} ORDER BY ts)"
+    return "(" + " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER {w}" for c in tracked) + \
+        f" OR row_number() OVER {w} = 1)"
+
+
+def _versions_cte(name: str, raw: str, key: str, tie: str, clean: str, tracked) -> str:
+    """Dated rows, one per key and date, reduced to the rows that start a
+    version, with their end."""
+    return f"""
+{name}_dated AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key}, updated_at ORDER BY {tie}) AS rn
+                 FROM {raw} WHERE updated_at IS NOT NULL) WHERE rn = 1),
+{name}_rows AS (SELECT {clean}, CAST(updated_at AS TIMESTAMP) AS ts FROM {name}_dated),
+{name}_starts AS (SELECT *, {_lag_changed(tracked, key)} AS starts FROM {name}_rows),
+{name}_versions AS (
+  SELECT *, ts AS valid_from, lead(ts) OVER (PARTITION BY {key} ORDER BY ts) AS valid_to,
+    md5({key} || '|' || {ts_text('ts')}) AS scd_id
+  FROM {name}_starts WHERE starts)"""
+
+
+PATIENT_VERSIONS_CTE = _versions_cte("patient", "raw_patients", "patient_id", PATIENT_TIE_ORDER,
+                                     PATIENT_CLEAN + ", CAST(NULL AS TIMESTAMP) AS source_updated_at",
+                                     PATIENT_TRACKED_SQL)
+PROVIDER_VERSIONS_CTE = _versions_cte("provider", "raw_providers", "npi", PROVIDER_TIE_ORDER,
+                                      PROVIDER_CLEAN, PROVIDER_TRACKED_SQL)
+
+PATIENT_HISTORY_FROM_CHANGES_SQL = "WITH" + PATIENT_VERSIONS_CTE + """
+SELECT patient_id, first_name, last_name, member_id, address_line_1, city, state, zip_code,
+  plan_type, plan_name, valid_from, valid_to, valid_to IS NULL AS is_current, scd_id
+FROM patient_versions"""
+
+PROVIDER_HISTORY_FROM_CHANGES_SQL = "WITH" + PROVIDER_VERSIONS_CTE + """
+SELECT npi, provider_full_name, specialty, specialty_category, practice_name, address_line_1,
+  city, state, zip_code, is_accepting_new_patients, valid_from, valid_to,
+  valid_to IS NULL AS is_current, scd_id
+FROM provider_versions"""
+
+DIM_PATIENT_VERSIONS_SQL = "WITH" + PATIENT_VERSIONS_CTE + f"""
+SELECT md5(patient_id || '-' || {ts_text('valid_from')}) AS patient_key, patient_id, first_name,
+  last_name, first_name || ' ' || last_name AS patient_full_name, member_id, address_line_1, city,
+  state, zip_code, plan_type, plan_name, valid_from, valid_to, valid_to IS NULL AS is_current
+FROM patient_versions"""
+
+DIM_PROVIDER_VERSIONS_SQL = "WITH" + PROVIDER_VERSIONS_CTE + f"""
+SELECT md5(npi || '-' || {ts_text('valid_from')}) AS provider_key, npi, provider_full_name,
+  specialty, specialty_category, practice_name, address_line_1, city, state, zip_code,
+  is_accepting_new_patients, valid_from, valid_to, valid_to IS NULL AS is_current
+FROM provider_versions"""
+
+PATIENTS_AS_OF_SQL = "WITH" + PATIENT_VERSIONS_CTE + """
+SELECT patient_id, address_line_1, city, state, zip_code, plan_type, plan_name, valid_from, valid_to
+FROM patient_versions
+WHERE valid_from <= TIMESTAMP '2024-01-01 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-01-01 00:00:00')"""
+
+PROVIDERS_AS_OF_SQL = "WITH" + PROVIDER_VERSIONS_CTE + """
+SELECT npi, provider_full_name, specialty_category, practice_name, city, state,
+  is_accepting_new_patients, valid_from, valid_to
+FROM provider_versions
+WHERE valid_from <= TIMESTAMP '2024-01-01 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-01-01 00:00:00')"""
+
+PATIENT_VERSION_HISTORY_SQL = "WITH" + PATIENT_VERSIONS_CTE + """
+SELECT patient_id, CAST(row_number() OVER (PARTITION BY patient_id ORDER BY valid_from) AS INTEGER)
+    AS version_number,
+  address_line_1, city, state, plan_type, valid_from, valid_to,
+  CASE WHEN valid_to IS NULL THEN 'Current' ELSE 'Historical' END AS record_status
+FROM patient_versions"""
+
+CLAIMS_PATIENT_POINT_IN_TIME_SQL = "WITH" + PATIENT_VERSIONS_CTE + "," + STG_CLAIMS + """
+SELECT c.claim_line_id, c.claim_id, c.patient_id, c.service_date, c.paid_amount_cents,
+  v.scd_id, v.city, v.state, v.zip_code, v.plan_type
+FROM stg_claims c LEFT JOIN patient_versions v
+  ON c.patient_id = v.patient_id AND v.valid_from <= CAST(c.service_date AS TIMESTAMP)
+ AND (v.valid_to IS NULL OR CAST(c.service_date AS TIMESTAMP) < v.valid_to)"""
+
+CLAIMS_PROVIDER_POINT_IN_TIME_SQL = "WITH" + PROVIDER_VERSIONS_CTE + "," + STG_CLAIMS + """
+SELECT c.claim_line_id, c.provider_npi, c.service_date, c.paid_amount_cents,
+  v.scd_id, v.practice_name, v.city, v.state, v.specialty_category
+FROM stg_claims c LEFT JOIN provider_versions v
+  ON c.provider_npi = v.npi AND v.valid_from <= CAST(c.service_date AS TIMESTAMP)
+ AND (v.valid_to IS NULL OR CAST(c.service_date AS TIMESTAMP) < v.valid_to)"""
+
+CLAIMS_CURRENT_PATIENT_SQL = "WITH" + PATIENT_VERSIONS_CTE + "," + STG_CLAIMS + """
+SELECT c.claim_line_id, c.claim_id, c.patient_id, c.service_date, c.paid_amount_cents,
+  v.city, v.state, v.zip_code, v.plan_type, v.valid_from
+FROM stg_claims c JOIN patient_versions v ON c.patient_id = v.patient_id AND v.valid_to IS NULL"""
+
+FACT_CLAIMS_VERSIONED_SQL = ("WITH" + PATIENT_VERSIONS_CTE + "," + PROVIDER_VERSIONS_CTE + ","
+                             + STG_CLAIMS + "," + STG_DIAGNOSES + "," + STG_PROCEDURES + ","
+                             + CLAIMS_ENRICHED_CTE + f"""
+SELECT md5(coalesce(e.claim_line_id, {NULL_PART})) AS claim_key, e.claim_line_id, e.service_date,
+  coalesce(md5(p.patient_id || '-' || {ts_text('p.valid_from')}), {UNKNOWN_KEY}) AS patient_key,
+  coalesce(md5(v.npi || '-' || {ts_text('v.valid_from')}), {UNKNOWN_KEY}) AS provider_key,
+  CAST(CAST(e.paid_amount_cents AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) AS paid_amount
+FROM claims_enriched e
+LEFT JOIN patient_versions p ON e.patient_id = p.patient_id
+  AND p.valid_from <= CAST(e.service_date AS TIMESTAMP)
+  AND (p.valid_to IS NULL OR CAST(e.service_date AS TIMESTAMP) < p.valid_to)
+LEFT JOIN provider_versions v ON e.provider_npi = v.npi
+  AND v.valid_from <= CAST(e.service_date AS TIMESTAMP)
+  AND (v.valid_to IS NULL OR CAST(e.service_date AS TIMESTAMP) < v.valid_to)""")
+
+# Replay: one tracked-column snapshot run per extract date gives one version
+# per change of the tracked columns, carrying all staged columns of its row.
+PATIENT_HISTORY_REPLAY_SQL = "WITH" + PATIENT_VERSIONS_CTE + """
+SELECT patient_id, first_name, last_name, date_of_birth, gender, address_line_1, city, state,
+  zip_code, plan_type, plan_name, member_id, coverage_effective_date, coverage_term_date,
+  source_updated_at, scd_id, valid_from AS updated_at, valid_from, valid_to
+FROM patient_versions"""
+
+PROVIDER_HISTORY_REPLAY_SQL = "WITH" + PROVIDER_VERSIONS_CTE + """
+SELECT npi, provider_first_name, provider_last_name, provider_full_name, credential, specialty,
+  specialty_category, practice_name, address_line_1, city, state, zip_code, phone,
+  is_accepting_new_patients, source_updated_at, scd_id, valid_from AS updated_at, valid_from, valid_to
+FROM provider_versions"""
+
+
+def _latest(raw: str, key: str, tie: str, clean: str, where: str = "true") -> str:
+    return f"""(SELECT {clean}, updated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY updated_at DESC NULLS LAST, {tie}) AS rn
+    FROM {raw} WHERE {where}) WHERE rn = 1)"""
+
+
+def _two_run_snapshot(raw, key, tie, clean, tracked, columns) -> str:
+    t1, t2 = "TIMESTAMP '2024-01-01 00:00:00'", "TIMESTAMP '2025-01-01 00:00:00'"
+    s1cols = ", ".join(f"s1.{c}" for c in columns)
+    s2cols = ", ".join(f"s2.{c}" for c in columns)
+    return f"""WITH
+s1 AS {_latest(raw, key, tie, clean, "updated_at <= DATE '2023-12-31'")},
+s2 AS {_latest(raw, key, tie, clean)}
+SELECT {s1cols}, md5(s1.{key} || '|' || {ts_text(t1)}) AS scd_id, {t1} AS updated_at,
+  {t1} AS valid_from,
+  CASE WHEN s2.{key} IS NULL OR {_changed(tracked, 's1', 's2')} THEN {t2} END AS valid_to
+FROM s1 LEFT JOIN s2 ON s1.{key} = s2.{key}
+UNION ALL
+SELECT {s2cols}, md5(s2.{key} || '|' || {ts_text(t2)}), {t2}, {t2}, CAST(NULL AS TIMESTAMP)
+FROM s2 LEFT JOIN s1 ON s1.{key} = s2.{key}
+WHERE s1.{key} IS NULL OR {_changed(tracked, 's1', 's2')}"""
+
+
+PATIENT_SNAPSHOT_COLUMNS_SQL = ["patient_id", "first_name", "last_name", "date_of_birth", "gender",
+                                "address_line_1", "city", "state", "zip_code", "plan_type",
+                                "plan_name", "member_id", "coverage_effective_date",
+                                "coverage_term_date", "source_updated_at"]
+PROVIDER_SNAPSHOT_COLUMNS_SQL = ["npi", "provider_first_name", "provider_last_name",
+                                 "provider_full_name", "credential", "specialty",
+                                 "specialty_category", "practice_name", "address_line_1", "city",
+                                 "state", "zip_code", "phone", "is_accepting_new_patients",
+                                 "source_updated_at"]
+
+PATIENT_SNAPSHOT_SQL = _two_run_snapshot(
+    "raw_patients", "patient_id", PATIENT_TIE_ORDER,
+    PATIENT_CLEAN + ", CAST(NULL AS TIMESTAMP) AS source_updated_at",
+    PATIENT_TRACKED_SQL, PATIENT_SNAPSHOT_COLUMNS_SQL)
+
+PROVIDER_SNAPSHOT_SQL = _two_run_snapshot(
+    "raw_providers", "npi", PROVIDER_TIE_ORDER, PROVIDER_CLEAN,
+    PROVIDER_TRACKED_SQL, PROVIDER_SNAPSHOT_COLUMNS_SQL)
+
+_S1 = ", ".join(f"s1.{c}" for c in PATIENT_SNAPSHOT_COLUMNS_SQL)
+_S2 = ", ".join(f"s2.{c}" for c in PATIENT_SNAPSHOT_COLUMNS_SQL)
+_CLEAN_TS = PATIENT_CLEAN + ", CAST(updated_at AS TIMESTAMP) AS source_updated_at"
+
+PATIENT_SNAPSHOT_TIMESTAMP_SQL = f"""WITH
+s1 AS {_latest('raw_patients', 'patient_id', PATIENT_TIE_ORDER, _CLEAN_TS, "updated_at <= DATE '2023-12-31'")},
+s2 AS {_latest('raw_patients', 'patient_id', PATIENT_TIE_ORDER, _CLEAN_TS)}
+SELECT {_S1}, md5(s1.patient_id || '|' || {ts_text('s1.source_updated_at')}) AS scd_id,
+  s1.source_updated_at AS updated_at, s1.source_updated_at AS valid_from,
+  CASE WHEN s2.patient_id IS NULL THEN TIMESTAMP '2025-01-01 00:00:00'
+       WHEN s2.source_updated_at > s1.source_updated_at THEN s2.source_updated_at END AS valid_to
+FROM s1 LEFT JOIN s2 ON s1.patient_id = s2.patient_id
+UNION ALL
+SELECT {_S2}, md5(s2.patient_id || '|' || {ts_text('s2.source_updated_at')}),
+  s2.source_updated_at, s2.source_updated_at, CAST(NULL AS TIMESTAMP)
+FROM s2 LEFT JOIN s1 ON s1.patient_id = s2.patient_id
+WHERE s2.source_updated_at IS NOT NULL
+  AND (s1.patient_id IS NULL OR s2.source_updated_at > s1.source_updated_at)"""
+
+FACT_AFTER_SNAPSHOT_SQL = ("WITH ps AS (" + PATIENT_SNAPSHOT_SQL + "), vs AS (" + PROVIDER_SNAPSHOT_SQL
+                           + ")," + STG_CLAIMS + "," + STG_DIAGNOSES + "," + STG_PROCEDURES + ","
+                           + CLAIMS_ENRICHED_CTE + f"""
+SELECT md5(coalesce(e.claim_line_id, {NULL_PART})) AS claim_key, e.claim_line_id,
+  coalesce(md5(ps.patient_id || '-' || {ts_text('ps.valid_from')}), {UNKNOWN_KEY}) AS patient_key,
+  coalesce(md5(vs.npi || '-' || {ts_text('vs.valid_from')}), {UNKNOWN_KEY}) AS provider_key
+FROM claims_enriched e
+LEFT JOIN ps ON e.patient_id = ps.patient_id AND ps.valid_to IS NULL
+LEFT JOIN vs ON e.provider_npi = vs.npi AND vs.valid_to IS NULL""")
