@@ -52,8 +52,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it; larger inputs are returned
-    as they are and joined by shuffle."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    as they are and joined by shuffle.  The count stops after ``max_rows + 1``
+    rows, so checking a large input costs no more than checking a small one."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def lookup_key(facts: DataFrame, dim: DataFrame, fact_col: str, dim_col: str,
@@ -84,30 +85,37 @@ def attach_features(entities: DataFrame, aggs: DataFrame, key: str,
 PERCENT_RANK_BUCKETS = 64
 
 
-def percent_rank_counts(df: DataFrame, measure: str, buckets: int = PERCENT_RANK_BUCKETS) -> DataFrame:
+def rank_cut_points(df: DataFrame, measures: Sequence[str],
+                    buckets: int = PERCENT_RANK_BUCKETS) -> dict[str, list]:
+    """Approximate quantiles of the distinct values of each measure, from one
+    aggregation; at most ``buckets - 1`` cut points per measure."""
+    fractions = [i / buckets for i in range(1, buckets)]
+    aggs = [F.percentile_approx(F.col(m), fractions, 10_000).alias(f"_q{i}")
+            for i, m in enumerate(measures)]
+    row = df.agg(*aggs).first()
+    return {m: sorted(set(row[f"_q{i}"] or [])) for i, m in enumerate(measures)}
+
+
+def percent_rank_counts(df: DataFrame, measure: str, cuts: list) -> DataFrame:
     """For each distinct value of ``measure`` (NULL sorting last): the number of
     rows with a strictly smaller value (``_less``) and the total row count
-    (``_n``).  Percent rank is then ``(_less) / (_n - 1)``.
+    (``_n``).  Percent rank is then ``_less / (_n - 1)``.
 
-    Ranks are computed without one global ordering: distinct values are cut
-    into ``buckets`` ranges at approximate quantiles, each range is ordered on
-    its own, and the counts of the ranges before it are added.  The result is
-    exact; only the balance of the ranges is approximate.
+    Ranks are computed without one global ordering: values are cut into
+    ranges at ``cuts`` (approximate quantiles), each range is ordered on its
+    own, and the counts of the ranges before it are added.  The result is
+    exact; only the balance of the ranges depends on the cut points.
     """
-    m = F.col(measure)
-    counts = df.groupBy(m.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = counts.agg(F.percentile_approx("_v", fractions, 10_000).alias("q")).first()["q"] or []
-    cut_array = F.array(*[F.lit(x) for x in sorted(set(cuts))]) if cuts else None
+    counts = df.groupBy(F.col(measure).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     v = F.col("_v")
-    if cut_array is None:
-        bucket = F.lit(0)
+    if cuts:
+        bucket = F.size(F.filter(F.array(*[F.lit(x) for x in cuts]), lambda b: b < v))
     else:
-        bucket = F.size(F.filter(cut_array, lambda b: b < v))
-    bucket = F.when(v.isNull(), F.lit(buckets + 1)).otherwise(bucket)
+        bucket = F.lit(0)
+    bucket = F.when(v.isNull(), F.lit(len(cuts) + 1)).otherwise(bucket)
     counts = counts.withColumn("_b", bucket)
     per_bucket = counts.groupBy("_b").agg(F.sum("_c").alias("_bc"))
-    # At most buckets + 2 rows: ordering them in one partition is trivial.
+    # At most len(cuts) + 2 rows: ordering them in one partition is trivial.
     offsets = per_bucket.select(
         "_b",
         F.coalesce(F.sum("_bc").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
@@ -120,12 +128,18 @@ def percent_rank_counts(df: DataFrame, measure: str, buckets: int = PERCENT_RANK
             .select(F.col("_v"), (F.col("_off") + F.col("_local")).alias("_less"), F.col("_n")))
 
 
-def with_percent_rank(df: DataFrame, measure: str, less_col: str, n_col: str) -> DataFrame:
-    """Attach, for every row, how many rows have a smaller ``measure`` and the
-    row count, as needed for ``100 * (rank - 1) / (n - 1)``."""
-    ranks = percent_rank_counts(df, measure)
-    return (df.join(ranks, df[measure].eqNullSafe(ranks["_v"]), "left")
-            .withColumnRenamed("_less", less_col).withColumnRenamed("_n", n_col).drop("_v"))
+def with_percent_ranks(df: DataFrame, measures: dict[str, tuple[str, str]],
+                       buckets: int = PERCENT_RANK_BUCKETS) -> DataFrame:
+    """Attach, for every row and each measure, how many rows have a smaller
+    value and the row count, as needed for ``100 * (rank - 1) / (n - 1)``.
+    ``measures`` maps a measure column to its (less, n) output columns."""
+    cuts = rank_cut_points(df, list(measures), buckets)
+    out = df
+    for m, (less_col, n_col) in measures.items():
+        ranks = percent_rank_counts(df, m, cuts[m])
+        out = (out.join(ranks, out[m].eqNullSafe(ranks["_v"]), "left")
+               .withColumnRenamed("_less", less_col).withColumnRenamed("_n", n_col).drop("_v"))
+    return out
 
 
 def percentile_value(less: Column | str, n: Column | str, places: int = 1) -> Column:

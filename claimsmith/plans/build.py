@@ -3,8 +3,9 @@ feature tables, for one input folder and one pair of as-of date and run time.
 
 ``ClaimsBuild`` composes the DataFrame functions of :mod:`staging`,
 :mod:`star` and :mod:`features` lazily; only ``stored_*`` members write.
-Stored tables go to a folder derived from the inputs and parameters, so a
-rerun with the same arguments replaces exactly what an earlier run wrote.
+Stored tables go to a folder derived from the input files, the parameters
+and the code, so a rerun with the same arguments finds and reuses what an
+earlier, possibly interrupted, run completed and writes only the rest.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from claimsmith.plans import features as FT
 from claimsmith.plans import staging as ST
 from claimsmith.plans import star as SR
 from claimsmith.sources.inputs import Inputs
-from claimsmith.sources.storage import ensure_checkpoint_dir, job_folder, publish_table
+from claimsmith.sources.storage import job_folder, publish_table
 
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
 DEFAULT_RUN_TS = _dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -124,9 +125,8 @@ class ClaimsBuild:
 
     @cached_property
     def provider_measures(self) -> DataFrame:
-        ensure_checkpoint_dir(self.spark)
-        # Ranked three times and joined back: cut the lineage once here.
-        return FT.provider_measures(self.stored_fact).checkpoint()
+        # Ranked three times and joined back: stored once, read back.
+        return self.store(FT.provider_measures(self.stored_fact), "fact_claims", "provider_measures")
 
     @cached_property
     def ranked_providers(self) -> DataFrame:

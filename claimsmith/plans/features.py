@@ -16,7 +16,7 @@ from claimsmith.functions import columns as C
 from claimsmith.functions.calendar import CALENDAR_END, CALENDAR_START
 from claimsmith.operators.relational import (
     attach_features, broadcast_if_small, percentile_at_least, percentile_at_most,
-    percentile_value, period_over_period, with_percent_rank,
+    percentile_value, period_over_period, with_percent_ranks,
 )
 from claimsmith.plans.star import current_rows
 
@@ -244,9 +244,8 @@ RANK_MEASURES = {
 def rank_providers(measures: DataFrame) -> DataFrame:
     """Percentile ranks of every provider key on volume, mean paid and
     patient reach, and the value tier from the unrounded ranks."""
-    ranked = measures
-    for name, m in RANK_MEASURES.items():
-        ranked = with_percent_rank(ranked, m, f"_{name}_less", f"_{name}_n")
+    ranked = with_percent_ranks(measures, {m: (f"_{name}_less", f"_{name}_n")
+                                           for name, m in RANK_MEASURES.items()})
     vol = ("_volume_less", "_volume_n")
     cost = ("_cost_less", "_cost_n")
     tier = (F.when(percentile_at_most(*cost, 33) & percentile_at_least(*vol, 50), F.lit("High Value"))

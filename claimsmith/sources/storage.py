@@ -33,15 +33,60 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(work_root(spark), STORE_FOLDER, "_rdd"))
 
 
-def job_folder(spark: SparkSession, job: str, *identity: object) -> str:
-    """Deterministic folder of one job run, keyed by its identifying values."""
-    digest = hashlib.sha1("\x1f".join(str(x) for x in identity).encode()).hexdigest()[:16]
+def _code_fingerprint() -> str:
+    """Hash of this library's source, so stored tables of another version of
+    the code are never taken for current ones."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode())
+                    h.update(fh.read())
+    return h.hexdigest()
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes and modification times of the files under ``data_dir``
+    (a listing on the driver, bounded by the number of files)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return data_dir
+    files = fs.listFiles(path, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return "\n".join(sorted(entries))
+
+
+def job_folder(spark: SparkSession, job: str, data_dir: str, *params: object) -> str:
+    """Folder of one job run, keyed by the job, the input files, the
+    parameters and the code: the same inputs and parameters always map to
+    the same folder, and anything else to a new one."""
+    identity = [CODE_FINGERPRINT, data_dir, input_fingerprint(spark, data_dir), *map(str, params)]
+    digest = hashlib.sha1("\x1f".join(identity).encode()).hexdigest()[:20]
     return os.path.join(work_root(spark), STORE_FOLDER, job, digest)
 
 
-def publish_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Store ``df`` as Parquet at ``path``, replacing it in full, and return
-    the stored table read back (which also cuts the lineage)."""
+def publish_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
+                  reuse: bool = True) -> DataFrame:
+    """Store ``df`` as Parquet at ``path`` and return the stored table read
+    back (which also cuts the lineage).
+
+    Paths come from :func:`job_folder`, so a completely written table at
+    ``path`` already holds exactly this result: with ``reuse`` it is kept,
+    which makes a rerun after a stop resume where it stopped and never
+    rewrites files that another DataFrame may be reading.  An incomplete
+    table (no commit marker) is replaced in full."""
+    if reuse and table_exists(df.sparkSession, path):
+        return df.sparkSession.read.parquet(path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
