@@ -32,5 +32,5 @@ def filter_authorized_rows(df: DataFrame, grants: DataFrame, user: str, role: st
     granted to ``user``.  A semi join: repeated grants never repeat a row."""
     if role in set(privileged_roles):
         return df
-    granted = grants.where(F.col("user_id") == F.lit(user)).select(key)
-    return df.join(broadcast_if_small(granted), key, "left_semi")
+    granted = grants.where(F.col("user_id") == F.lit(user)).select(F.col(key).alias("_granted"))
+    return df.join(broadcast_if_small(granted), F.col(key) == F.col("_granted"), "left_semi")

@@ -307,13 +307,15 @@ def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quarantine
 
-QUARANTINE_REASONS = {
-    "null claim_id": F.col("claim_id").isNull(),
-    "null line_number": F.col("line_number").isNull(),
-    "negative paid": F.col("paid_amount") < 0,
-    "negative billed": F.col("billed_amount") < 0,
-    "bad npi": Q.npi_is_malformed(F.col("provider_npi")),
-}
+def quarantine_reasons() -> dict:
+    """Claim checks by the reason a failing line is given."""
+    return {
+        "null claim_id": F.col("claim_id").isNull(),
+        "null line_number": F.col("line_number").isNull(),
+        "negative paid": F.col("paid_amount") < 0,
+        "negative billed": F.col("billed_amount") < 0,
+        "bad npi": Q.npi_is_malformed(F.col("provider_npi")),
+    }
 
 
 def split_claims(raw_claims: DataFrame) -> DataFrame:
@@ -327,7 +329,7 @@ def split_claims(raw_claims: DataFrame) -> DataFrame:
                 .groupBy(*pair).agg(F.count(F.lit(1)).alias("_copies"))
                 .where(F.col("_copies") > 1).select(*pair, F.lit(True).alias("_dup")))
     lines = raw_claims.join(repeated, pair, "left")
-    reasons = {**QUARANTINE_REASONS, "duplicate line": F.coalesce(F.col("_dup"), F.lit(False))}
+    reasons = {**quarantine_reasons(), "duplicate line": F.coalesce(F.col("_dup"), F.lit(False))}
     failed = F.array_sort(F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in reasons.items()]),
                                    lambda x: x.isNotNull()))
     return (lines.withColumn("reasons", F.when(F.size(failed) > 0, F.array_join(failed, ", ")))

@@ -769,3 +769,127 @@ SELECT md5(coalesce(e.claim_line_id, {NULL_PART})) AS claim_key, e.claim_line_id
 FROM claims_enriched e
 LEFT JOIN ps ON e.patient_id = ps.patient_id AND ps.valid_to IS NULL
 LEFT JOIN vs ON e.provider_npi = vs.npi AND vs.valid_to IS NULL""")
+
+# ---------------------------------------------------------------- incremental loads
+
+CLAIM_RAW_TIE_ORDER = """claim_id ASC NULLS FIRST, line_number ASC NULLS FIRST,
+  patient_id ASC NULLS FIRST, provider_npi ASC NULLS FIRST, diagnosis_code ASC NULLS FIRST,
+  procedure_code ASC NULLS FIRST, service_date ASC NULLS FIRST, paid_date ASC NULLS FIRST,
+  place_of_service ASC NULLS FIRST, billed_amount ASC NULLS FIRST, allowed_amount ASC NULLS FIRST,
+  paid_amount ASC NULLS FIRST, patient_responsibility ASC NULLS FIRST, units ASC NULLS FIRST,
+  claim_status ASC NULLS FIRST"""
+
+CURRENT_CLAIM_LINES_SQL = f"""WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY claim_id, line_number
+                                 ORDER BY received_at DESC NULLS LAST, {CLAIM_RAW_TIE_ORDER}) AS rn
+    FROM raw_claims WHERE claim_id IS NOT NULL AND line_number IS NOT NULL) WHERE rn = 1)
+SELECT claim_id || '-' || CAST(line_number AS VARCHAR) AS claim_line_id, claim_id, line_number,
+  patient_id, provider_npi, upper(trim(diagnosis_code, ' ')) AS diagnosis_code,
+  upper(trim(procedure_code, ' ')) AS procedure_code, place_of_service, service_date, paid_date,
+  CAST(billed_amount * 100 AS BIGINT) AS billed_amount_cents,
+  CAST(allowed_amount * 100 AS BIGINT) AS allowed_amount_cents,
+  CAST(paid_amount * 100 AS BIGINT) AS paid_amount_cents,
+  CAST(patient_responsibility * 100 AS BIGINT) AS patient_responsibility_cents,
+  units, upper(claim_status) AS claim_status, received_at
+FROM latest"""
+
+STREAM_CLAIMS_INGEST_SQL = CURRENT_CLAIM_LINES_SQL
+CLAIMS_UPSERT_DAILY_SQL = CURRENT_CLAIM_LINES_SQL
+
+STREAM_MONTHLY_PAID_SQL = _with(STG_CLAIMS) + """
+SELECT strftime(service_date, '%Y-%m') AS year_month, CAST(count(*) AS BIGINT) AS claim_lines,
+  CAST(count(DISTINCT claim_id) AS BIGINT) AS claims,
+  CAST(sum(paid_amount_cents) AS BIGINT) AS paid_cents
+FROM stg_claims GROUP BY 1"""
+
+# ---------------------------------------------------------------- quality
+
+CHECK_NOT_NULL_SQL = _with(STG_CLAIMS, STG_PATIENTS, STG_PROVIDERS) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures, "
+    f"CASE WHEN count(*) FILTER (WHERE {c} IS NULL) = 0 THEN 'pass' ELSE 'warn' END AS status FROM {t}"
+    for t, c in [("raw_claims", "claim_id"), ("raw_claims", "line_number"), ("raw_claims", "patient_id"),
+                 ("raw_claims", "provider_npi"), ("raw_patients", "patient_id"), ("raw_providers", "npi"),
+                 ("ref_icd10_codes", "icd10_code"), ("ref_cpt_codes", "cpt_code"),
+                 ("stg_claims", "claim_line_id"), ("stg_claims", "patient_id"),
+                 ("stg_claims", "provider_npi"), ("stg_patients", "date_of_birth"),
+                 ("stg_providers", "specialty")])
+
+CHECK_UNIQUE_KEYS_SQL = "WITH " + STAR_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+    f"CAST(count(*) AS BIGINT) AS occurrences FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for t, c in [("ref_icd10_codes", "icd10_code"), ("ref_cpt_codes", "cpt_code"),
+                 ("stg_claims", "claim_line_id"), ("stg_diagnoses", "diagnosis_code"),
+                 ("stg_procedures", "procedure_code"), ("fact_claims", "claim_key"),
+                 ("fact_claims", "claim_line_id")])
+
+CHECK_GENDER_VALUES_SQL = _with(STG_PATIENTS) + """
+SELECT gender, CAST(count(*) AS BIGINT) AS row_count FROM stg_patients
+WHERE gender IS NOT NULL AND gender NOT IN ('M', 'F', 'U') GROUP BY gender"""
+
+CHECK_FACT_RELATIONSHIPS_SQL = "WITH " + STAR_CTES + """
+SELECT claim_key, claim_line_id, 'patient_key' AS column_name, patient_key AS key_value
+FROM fact_claims WHERE patient_key IS NOT NULL AND patient_key NOT IN (SELECT patient_key FROM dim_patient)
+UNION ALL
+SELECT claim_key, claim_line_id, 'provider_key', provider_key
+FROM fact_claims WHERE provider_key IS NOT NULL AND provider_key NOT IN (SELECT provider_key FROM dim_provider)"""
+
+CHECK_PAID_NONNEGATIVE_SQL = "WITH " + STAR_CTES + """
+SELECT claim_key, claim_line_id, paid_amount FROM fact_claims WHERE paid_amount < 0"""
+
+CHECK_CLAIM_AMOUNTS_SQL = "WITH " + STAR_CTES + """
+SELECT claim_key, claim_id, line_number, paid_amount, billed_amount,
+  'Negative paid amount detected' AS failure_reason FROM fact_claims WHERE paid_amount < 0
+UNION ALL
+SELECT claim_key, claim_id, line_number, paid_amount, billed_amount,
+  'Negative billed amount detected' FROM fact_claims WHERE billed_amount < 0"""
+
+CHECK_NPI_FORMAT_SQL = _with(STG_PROVIDERS, PROVIDER_DETAILS, DIM_PROVIDER_CTE) + """
+SELECT npi, provider_full_name, 'Invalid NPI format' AS failure_reason FROM dim_provider
+WHERE npi IS NOT NULL AND NOT regexp_full_match(npi, '[0-9]{10}')"""
+
+QUARANTINE_CLAIMS_SQL = """WITH flagged AS (
+  SELECT *, claim_id IS NOT NULL AND line_number IS NOT NULL
+            AND count(*) OVER (PARTITION BY claim_id, line_number) > 1 AS dup
+  FROM raw_claims),
+reasons AS (
+  SELECT claim_id, line_number, received_at,
+    list_sort(list_filter([
+      CASE WHEN claim_id IS NULL THEN 'null claim_id' END,
+      CASE WHEN line_number IS NULL THEN 'null line_number' END,
+      CASE WHEN paid_amount < 0 THEN 'negative paid' END,
+      CASE WHEN billed_amount < 0 THEN 'negative billed' END,
+      CASE WHEN provider_npi IS NOT NULL AND NOT regexp_full_match(provider_npi, '[0-9]{10}') THEN 'bad npi' END,
+      CASE WHEN dup THEN 'duplicate line' END], lambda x: x IS NOT NULL)) AS r
+  FROM flagged)
+SELECT claim_id, line_number, received_at, array_to_string(r, ', ') AS reasons
+FROM reasons WHERE len(r) > 0"""
+
+# ---------------------------------------------------------------- access and loading
+
+MASK_MEMBER_IDS_SQL = _with(STG_PATIENTS) + """
+SELECT patient_id, first_name, last_name, date_of_birth, gender, address_line_1, city, state,
+  zip_code, plan_type, plan_name,
+  CASE WHEN member_id IS NULL THEN NULL ELSE 'XXX-XX-' || right(member_id, 4) END AS member_id,
+  coverage_effective_date, coverage_term_date, source_updated_at
+FROM stg_patients"""
+
+AUTHORIZED_CLAIMS_SQL = _with(STG_CLAIMS) + """
+SELECT claim_line_id, claim_id, patient_id, service_date, paid_amount_cents FROM stg_claims
+WHERE patient_id IN (SELECT patient_id FROM authorized_patients WHERE user_id = 'u00001')"""
+
+SEED_RAW_INPUTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t in ["raw_claims", "raw_patients", "raw_providers", "ref_icd10_codes", "ref_cpt_codes",
+              "authorized_patients"])
+
+NIGHTLY_BUILD_SQL = "WITH " + STAR_CTES + "," + MONTHLY_TOTALS_CTE + """
+SELECT 'dim_date' AS table_name, CAST(4017 AS BIGINT) AS row_count
+UNION ALL SELECT 'dim_patient', count(*) FROM dim_patient
+UNION ALL SELECT 'dim_provider', count(*) FROM dim_provider
+UNION ALL SELECT 'dim_diagnosis', count(*) FROM dim_diagnosis
+UNION ALL SELECT 'dim_procedure', count(*) FROM dim_procedure
+UNION ALL SELECT 'fact_claims', count(*) FROM fact_claims
+UNION ALL SELECT 'patient_risk_profile', count(*) FROM dim_patient
+UNION ALL SELECT 'provider_quality_metrics', count(*) FROM dim_provider
+UNION ALL SELECT 'utilization_summary', count(*) FROM monthly_totals"""
