@@ -48,21 +48,42 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
             .select(*keys, *[F.col("_best._row")[c].alias(c) for c in columns]))
 
 
+# ---------------------------------------------------------------- parallelism
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has
+    cores (a few large files or row groups) evenly over at least
+    ``min_partitions`` (default: the default parallelism).  Inputs already
+    split finer are returned unchanged, so at scale this adds no shuffle."""
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 # ---------------------------------------------------------------- lookups
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger inputs are returned
-    as they are and joined by shuffle.  The count stops after ``max_rows + 1``
-    rows, so checking a large input costs no more than checking a small one."""
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       upper_bound: int | None = None) -> DataFrame:
+    """Broadcast ``df`` only when it provably has at most ``max_rows`` rows;
+    larger inputs are returned as they are and joined by shuffle.
+
+    ``upper_bound`` is a known bound on the row count (for example the row
+    count of the input a dimension is staged from, read from file footers);
+    when it is missing or too large, ``df`` is counted, stopping after
+    ``max_rows + 1`` rows so that checking a large input stays cheap."""
+    if upper_bound is not None and upper_bound <= max_rows:
+        return F.broadcast(df)
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def lookup_key(facts: DataFrame, dim: DataFrame, fact_col: str, dim_col: str,
-               key_col: str, out_col: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               key_col: str, out_col: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+               dim_rows_bound: int | None = None) -> DataFrame:
     """Natural key to surrogate key by a left join; a miss or a NULL natural
     key gets the unknown-member key.  ``dim`` must be unique on ``dim_col``."""
     small = dim.select(F.col(dim_col).alias("_lk_nat"), F.col(key_col).alias("_lk_key"))
-    small = broadcast_if_small(small, max_broadcast_rows)
+    small = broadcast_if_small(small, max_broadcast_rows, dim_rows_bound)
     joined = facts.join(small, F.col(fact_col) == F.col("_lk_nat"), "left")
     return (joined.withColumn(out_col, F.coalesce(F.col("_lk_key"), unknown_member_key()))
             .drop("_lk_nat", "_lk_key"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsmith.functions.calendar import CALENDAR_END, CALENDAR_START, dim_date
 from claimsmith.plans import features as FT
 from claimsmith.plans import staging as ST
+from claimsmith.operators.relational import spread
 from claimsmith.plans import star as SR
 from claimsmith.sources.inputs import Inputs
 from claimsmith.sources.storage import job_folder, publish_table
@@ -49,11 +50,21 @@ class ClaimsBuild:
     def store(self, df: DataFrame, job: str, table: str) -> DataFrame:
         return publish_table(df, f"{self.folder(job)}/{table}")
 
+    @cached_property
+    def row_bounds(self) -> dict[str, int]:
+        """Upper bounds on the staged dimensions' row counts: each is staged
+        from one input and never has more rows.  Counting a Parquet scan reads
+        only file footers."""
+        return {"patients": self.inputs.raw_patients.count(),
+                "providers": self.inputs.raw_providers.count(),
+                "diagnoses": self.inputs.ref_icd10_codes.count(),
+                "procedures": self.inputs.ref_cpt_codes.count()}
+
     # ------------------------------------------------------------ staging
 
     @cached_property
     def stg_claims(self) -> DataFrame:
-        return ST.stg_claims(self.inputs.raw_claims)
+        return ST.stg_claims(spread(self.inputs.raw_claims))
 
     @cached_property
     def stg_patients(self) -> DataFrame:
@@ -105,7 +116,8 @@ class ClaimsBuild:
 
     @cached_property
     def claims_enriched(self) -> DataFrame:
-        return SR.claims_enriched(self.stg_claims, self.stg_diagnoses, self.stg_procedures)
+        return SR.claims_enriched(self.stg_claims, self.stg_diagnoses, self.stg_procedures,
+                                  self.row_bounds)
 
     def fact_claims(self, dim_patient: DataFrame | None = None,
                     dim_provider: DataFrame | None = None) -> DataFrame:
@@ -113,7 +125,7 @@ class ClaimsBuild:
                               self.dim_patient if dim_patient is None else dim_patient,
                               self.dim_provider if dim_provider is None else dim_provider,
                               self.dim_procedure, self.dim_diagnosis, self.run_ts,
-                              self.calendar_start, self.calendar_end)
+                              self.calendar_start, self.calendar_end, self.row_bounds)
 
     @cached_property
     def stored_fact(self) -> DataFrame:

@@ -132,15 +132,18 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def claims_enriched(claims: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
+def claims_enriched(claims: DataFrame, diagnoses: DataFrame, procedures: DataFrame,
+                    row_bounds: dict[str, int] | None = None) -> DataFrame:
     """Staged lines with diagnosis and procedure attributes (left lookups that
-    keep unmatched lines, with NULL attributes), payment lag and rate."""
+    keep unmatched lines, with NULL attributes), payment lag and rate.
+    ``row_bounds`` may give known upper bounds on the code tables' sizes."""
+    bounds = row_bounds or {}
     dx = broadcast_if_small(diagnoses.select(
         F.col("diagnosis_code").alias("_dx_code"), "diagnosis_description", "diagnosis_category",
-        "icd_chapter", "is_chronic_condition"))
+        "icd_chapter", "is_chronic_condition"), upper_bound=bounds.get("diagnoses"))
     px = broadcast_if_small(procedures.select(
         F.col("procedure_code").alias("_px_code"), "procedure_description", "procedure_category",
-        "is_surgical", "rvu_total"))
+        "is_surgical", "rvu_total"), upper_bound=bounds.get("procedures"))
     joined = (claims
               .join(dx, F.col("diagnosis_code") == F.col("_dx_code"), "left")
               .join(px, F.col("procedure_code") == F.col("_px_code"), "left"))
@@ -166,19 +169,22 @@ def fact_claims(enriched: DataFrame, dim_patient_df: DataFrame, dim_provider_df:
                 dim_procedure_df: DataFrame, dim_diagnosis_df: DataFrame,
                 run_ts: _dt.datetime | str | None = None,
                 calendar_start: _dt.date | str = CALENDAR_START,
-                calendar_end: _dt.date | str = CALENDAR_END) -> DataFrame:
+                calendar_end: _dt.date | str = CALENDAR_END,
+                row_bounds: dict[str, int] | None = None) -> DataFrame:
     """Claim-line fact: every enriched line keyed to the current dimension
     rows (the unknown-member key on a miss), date keys from the calendar and
-    money back in dollars.  Row count equals the staged line count."""
+    money back in dollars.  Row count equals the staged line count.
+    ``row_bounds`` may give known upper bounds on the dimensions' sizes."""
+    bounds = row_bounds or {}
     lines = enriched
     lines = lookup_key(lines, current_rows(dim_patient_df), "patient_id", "patient_id",
-                       "patient_key", "patient_key")
+                       "patient_key", "patient_key", dim_rows_bound=bounds.get("patients"))
     lines = lookup_key(lines, current_rows(dim_provider_df), "provider_npi", "npi",
-                       "provider_key", "provider_key")
+                       "provider_key", "provider_key", dim_rows_bound=bounds.get("providers"))
     lines = lookup_key(lines, dim_procedure_df, "procedure_code", "procedure_code",
-                       "procedure_key", "procedure_key")
+                       "procedure_key", "procedure_key", dim_rows_bound=bounds.get("procedures"))
     lines = lookup_key(lines, dim_diagnosis_df, "diagnosis_code", "diagnosis_code",
-                       "diagnosis_key", "diagnosis_key")
+                       "diagnosis_key", "diagnosis_key", dim_rows_bound=bounds.get("diagnoses"))
     return lines.select(
         C.surrogate_key("claim_line_id").alias("claim_key"),
         "claim_line_id", "claim_id", "line_number", "patient_key", "provider_key",

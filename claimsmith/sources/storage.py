@@ -18,13 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 STORE_FOLDER = "claimsmith"
 
 
+# Optional session setting that gives a run its own sub-folder of stored
+# tables, so nothing stored by another run is reused.
+NAMESPACE_CONF = "spark.claimsmith.namespace"
+
+
 def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    namespace = spark.conf.get(NAMESPACE_CONF, None)
+    root = root.rstrip("/")
+    return f"{root}/{namespace}" if namespace else root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
