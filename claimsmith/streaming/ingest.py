@@ -31,7 +31,7 @@ from claimsmith.functions import columns as C
 from claimsmith.operators.relational import latest_per_key, newest_first
 from claimsmith.plans import staging as ST
 from claimsmith.schemas import RAW_CLAIMS
-from claimsmith.sources.inputs import scan_source
+from claimsmith.sources.inputs import input_path, scan_source
 from claimsmith.sources.storage import job_folder, table_exists
 
 BUCKETS = 16
@@ -80,6 +80,21 @@ def _mark_committed(spark: SparkSession, table: str) -> None:
     fs.create(marker, True).close()
 
 
+def claim_feed(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The claim-line feed as a stream with its declared schema.  The feed is
+    either a folder of Parquet files (``raw_claims.parquet/``) or a single
+    file of that name among other inputs."""
+    path = input_path(data_dir, "raw_claims")
+    reader = (spark.readStream.schema(RAW_CLAIMS)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", "raw_claims.parquet").parquet(data_dir)
+
+
 # ---------------------------------------------------------------- current claim lines
 
 def raw_claim_versions(raw: DataFrame) -> DataFrame:
@@ -116,10 +131,7 @@ def run_stream_claims_ingest(spark: SparkSession, data_dir: str,
     rerun continues after the last committed micro-batch."""
     folder = job_folder(spark, "stream_claims_ingest", data_dir)
     table = f"{folder}/current_lines"
-    source = (spark.readStream.schema(RAW_CLAIMS)
-              .option("pathGlobFilter", "raw_claims.parquet")
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(data_dir))
+    source = claim_feed(spark, data_dir, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_into_buckets(spark, table, f"{folder}/staging/batch={batch_id}",
@@ -189,10 +201,7 @@ def run_stream_monthly_paid(spark: SparkSession, data_dir: str,
     """
     folder = job_folder(spark, "stream_monthly_paid", data_dir)
     table = f"{folder}/claim_month_totals"
-    source = (spark.readStream.schema(RAW_CLAIMS)
-              .option("pathGlobFilter", "raw_claims.parquet")
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(data_dir))
+    source = claim_feed(spark, data_dir, max_files_per_trigger)
     totals = (ST.stg_claims(source)
               .groupBy(F.date_format("service_date", "yyyy-MM").alias("year_month"), "claim_id")
               .agg(F.count(F.lit(1)).alias("claim_lines"),
