@@ -893,3 +893,13 @@ UNION ALL SELECT 'fact_claims', count(*) FROM fact_claims
 UNION ALL SELECT 'patient_risk_profile', count(*) FROM dim_patient
 UNION ALL SELECT 'provider_quality_metrics', count(*) FROM dim_provider
 UNION ALL SELECT 'utilization_summary', count(*) FROM monthly_totals"""
+
+DIM_DATE_SQL = """
+SELECT strftime(d, '%Y-%m-%d') AS date_key, d AS full_date, CAST(year(d) AS INTEGER) AS year,
+  CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,
+  CAST(day(d) AS INTEGER) AS day_of_month, CAST(dayofweek(d) AS INTEGER) AS day_of_week,
+  CAST(weekofyear(d) AS INTEGER) AS week_of_year, monthname(d) AS month_name, dayname(d) AS day_name,
+  CAST(year(d) AS INTEGER) AS fiscal_year, CAST(quarter(d) AS INTEGER) AS fiscal_quarter,
+  dayofweek(d) IN (0, 6) AS is_weekend, d = DATE '2025-01-01' AS is_today,
+  strftime(d, '%Y-%m') AS year_month, CAST(year(d) AS VARCHAR) || '-Q' || CAST(quarter(d) AS VARCHAR) AS year_quarter
+FROM (SELECT CAST(t.d AS DATE) AS d FROM range(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY) t(d))"""

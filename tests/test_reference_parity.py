@@ -18,6 +18,7 @@ CASES = {
     "patient_demographics": (B.run_patient_demographics, R.PATIENT_DEMOGRAPHICS_SQL),
     "provider_details": (B.run_provider_details, R.PROVIDER_DETAILS_SQL),
     "patient_age_bands_detailed": (B.run_patient_age_bands_detailed, R.PATIENT_AGE_BANDS_DETAILED_SQL),
+    "dim_date": (B.run_dim_date, R.DIM_DATE_SQL),
     "dim_diagnosis": (B.run_dim_diagnosis, R.DIM_DIAGNOSIS_SQL),
     "dim_procedure": (B.run_dim_procedure, R.DIM_PROCEDURE_SQL),
     "dim_patient": (B.run_dim_patient, R.DIM_PATIENT_SQL),
