@@ -14,6 +14,7 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsmith.functions.calendar import CALENDAR_END, CALENDAR_START, dim_date
 from claimsmith.plans import features as FT
@@ -21,9 +22,11 @@ from claimsmith.plans import staging as ST
 from claimsmith.operators.relational import spread
 from claimsmith.plans import star as SR
 from claimsmith.sources.inputs import Inputs
-from claimsmith.sources.storage import job_folder, publish_table
+from claimsmith.sources.storage import input_fingerprint, job_folder, publish_table
 
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
+# Input row counts by fingerprint of the input files.
+_ROW_BOUNDS: dict[str, dict[str, int]] = {}
 DEFAULT_RUN_TS = _dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
@@ -54,11 +57,18 @@ class ClaimsBuild:
     def row_bounds(self) -> dict[str, int]:
         """Upper bounds on the staged dimensions' row counts: each is staged
         from one input and never has more rows.  Counting a Parquet scan reads
-        only file footers."""
-        return {"patients": self.inputs.raw_patients.count(),
-                "providers": self.inputs.raw_providers.count(),
-                "diagnoses": self.inputs.ref_icd10_codes.count(),
-                "procedures": self.inputs.ref_cpt_codes.count()}
+        only file footers, and the counts are kept for as long as the input
+        files stay the same."""
+        key = input_fingerprint(self.spark, self.data_dir)
+        if key not in _ROW_BOUNDS:
+            counts = (self.inputs.raw_patients.select(F.lit("patients").alias("t"))
+                      .unionByName(self.inputs.raw_providers.select(F.lit("providers").alias("t")))
+                      .unionByName(self.inputs.ref_icd10_codes.select(F.lit("diagnoses").alias("t")))
+                      .unionByName(self.inputs.ref_cpt_codes.select(F.lit("procedures").alias("t")))
+                      .groupBy("t").count().collect())
+            _ROW_BOUNDS[key] = {"patients": 0, "providers": 0, "diagnoses": 0, "procedures": 0,
+                                **{r["t"]: r["count"] for r in counts}}
+        return _ROW_BOUNDS[key]
 
     # ------------------------------------------------------------ staging
 

@@ -67,16 +67,6 @@ def patient_risk_flags(fact: DataFrame, dim_patient_df: DataFrame, as_of: _dt.da
     return _with_risk_flags(out).select("patient_id", *RISK_COLUMNS)
 
 
-def _chronic_category(fact: DataFrame, dim_diagnosis_df: DataFrame) -> DataFrame:
-    """Fact lines with the category of their diagnosis when the diagnosis is
-    chronic (NULL otherwise)."""
-    dx = broadcast_if_small(dim_diagnosis_df.select(
-        "diagnosis_key",
-        F.col("is_chronic_condition").alias("_dx_chronic"),
-        F.col("diagnosis_category").alias("_dx_category")))
-    return fact.join(dx, "diagnosis_key", "left")
-
-
 def _category_list(values: F.Column) -> F.Column:
     """Distinct values sorted by code point and joined with ', '; NULL when
     there are none.  The set is bounded by the size of the code table."""
@@ -84,15 +74,22 @@ def _category_list(values: F.Column) -> F.Column:
     return F.when(F.size(s) > 0, F.array_join(s, ", "))
 
 
+def chronic_lists(fact: DataFrame, dim_diagnosis_df: DataFrame) -> DataFrame:
+    """Per patient key with chronic lines: the sorted distinct categories of
+    their chronic diagnoses.  Only chronic lines are grouped, and the set per
+    patient is bounded by the size of the code table."""
+    dx = broadcast_if_small(dim_diagnosis_df.where(F.col("is_chronic_condition"))
+                            .select("diagnosis_key", "diagnosis_category"))
+    return (fact.select("patient_key", "diagnosis_key").join(dx, "diagnosis_key")
+            .groupBy("patient_key")
+            .agg(_category_list(F.collect_set("diagnosis_category")).alias("chronic_conditions_list")))
+
+
 def chronic_conditions_by_patient(fact: DataFrame, dim_patient_df: DataFrame,
                                   dim_diagnosis_df: DataFrame) -> DataFrame:
     """For each patient with chronic lines, the sorted distinct chronic
     diagnosis categories as one string."""
-    dx = broadcast_if_small(dim_diagnosis_df.where(F.col("is_chronic_condition"))
-                            .select("diagnosis_key", "diagnosis_category"))
-    per_patient = (fact.select("patient_key", "diagnosis_key").join(dx, "diagnosis_key")
-                   .groupBy("patient_key")
-                   .agg(_category_list(F.collect_set("diagnosis_category")).alias("chronic_conditions_list")))
+    per_patient = chronic_lists(fact, dim_diagnosis_df)
     patients = current_rows(dim_patient_df).select("patient_key", "patient_id")
     return per_patient.join(patients, "patient_key").select("patient_id", "chronic_conditions_list")
 
@@ -111,9 +108,9 @@ PATIENT_PROFILE_COLUMNS = [
 def patient_risk_profile(fact: DataFrame, dim_patient_df: DataFrame, dim_diagnosis_df: DataFrame,
                          as_of: _dt.date | str, run_ts: _dt.datetime | str | None = None) -> DataFrame:
     """Use, cost and chronic-disease features plus the risk flags for every
-    current patient, from one grouping of the fact."""
-    lines = _chronic_category(fact, dim_diagnosis_df)
-    aggs = lines.groupBy("patient_key").agg(
+    current patient, from one grouping of the fact; the chronic categories
+    come from a second, small grouping of the chronic lines only."""
+    aggs = fact.groupBy("patient_key").agg(
         F.count_distinct("claim_id").alias("total_claims"),
         F.count("claim_line_id").alias("total_claim_lines"),
         *_risk_measures(as_of),
@@ -124,8 +121,6 @@ def patient_risk_profile(fact: DataFrame, dim_patient_df: DataFrame, dim_diagnos
         F.count("paid_amount").alias("_paid_n"),
         F.max("paid_amount").alias("max_single_service_cost"),
         F.count_if(F.col("is_surgical")).alias("surgical_procedure_count"),
-        _category_list(F.collect_set(F.when(F.col("_dx_chronic"), F.col("_dx_category"))))
-        .alias("chronic_conditions_list"),
         F.min("service_date").alias("first_claim_date"),
         F.max("service_date").alias("last_claim_date"),
     ).withColumn("avg_cost_per_service", _paid_mean()).drop("_paid_sum", "_paid_n")
@@ -136,6 +131,7 @@ def patient_risk_profile(fact: DataFrame, dim_patient_df: DataFrame, dim_diagnos
             "avg_cost_per_service", "max_single_service_cost", "chronic_condition_count",
             "surgical_procedure_count"]
     out = attach_features(patients, aggs, "patient_key", zero)
+    out = out.join(chronic_lists(fact, dim_diagnosis_df), "patient_key", "left")
     out = _with_risk_flags(out).withColumns({
         "days_from_first_to_last_claim": C.days_between("first_claim_date", "last_claim_date"),
         "feature_generated_at": C.audit_stamp(run_ts),
