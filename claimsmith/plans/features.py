@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsmith.functions import columns as C
+from claimsmith.operators import aggregates as AG
 from claimsmith.functions.calendar import CALENDAR_END, CALENDAR_START
 from claimsmith.operators.relational import (
     attach_features, broadcast_if_small, percentile_at_least, percentile_at_most,
@@ -39,15 +40,10 @@ RISK_COLUMNS = ["total_claims_12m", "total_claims_6m", "total_paid_12m",
 
 
 def _risk_measures(as_of: _dt.date | str) -> list:
-    since_12 = F.add_months(C.as_date(as_of), -12)
-    since_6 = F.add_months(C.as_date(as_of), -6)
-    sd = F.col("service_date")
     return [
-        F.count_distinct(F.when(sd >= since_12, F.col("claim_id"))).alias("total_claims_12m"),
-        F.count_distinct(F.when(sd >= since_6, F.col("claim_id"))).alias("total_claims_6m"),
-        F.sum(F.when(sd >= since_12, F.col("paid_amount"))).cast(MONEY_SUM).alias("total_paid_12m"),
-        F.count_distinct(F.when(F.col("is_chronic_condition"), F.col("diagnosis_code")))
-        .alias("chronic_condition_count"),
+        *AG.trailing_measures(as_of, [12, 6]),
+        AG.conditional_distinct("chronic_condition_count", F.col("is_chronic_condition"),
+                                "diagnosis_code"),
     ]
 
 
@@ -207,8 +203,7 @@ def provider_measures(fact: DataFrame) -> DataFrame:
     return fact.groupBy("provider_key").agg(
         F.count_distinct("claim_id").alias("total_claims"),
         F.count("claim_line_id").alias("total_claim_lines"),
-        F.count_distinct("patient_key").alias("total_patients_served"),
-        F.count_distinct("service_date").alias("active_days"),
+        *AG.distinct_counts({"total_patients_served": "patient_key", "active_days": "service_date"}),
         _money_sum("billed_amount").alias("total_billed"),
         _money_sum("allowed_amount").alias("total_allowed"),
         _money_sum("paid_amount").alias("total_paid"),
@@ -216,10 +211,10 @@ def provider_measures(fact: DataFrame) -> DataFrame:
         F.sum("paid_amount").alias("_paid_sum"), F.count("paid_amount").alias("_paid_n"),
         F.sum("payment_rate_pct").alias("_rate_sum"), F.count("payment_rate_pct").alias("_rate_n"),
         F.sum("days_to_payment").alias("_lag_sum"), F.count("days_to_payment").alias("_lag_n"),
-        F.count_distinct("procedure_code").alias("distinct_procedures_offered"),
-        F.count_distinct("diagnosis_code").alias("distinct_conditions_treated"),
-        F.count_if(F.col("is_surgical")).alias("surgical_procedure_count"),
-        F.count_if(F.col("is_chronic_condition")).alias("chronic_condition_visits"),
+        *AG.distinct_counts({"distinct_procedures_offered": "procedure_code",
+                             "distinct_conditions_treated": "diagnosis_code"}),
+        *AG.flag_counts({"surgical_procedure_count": "is_surgical",
+                         "chronic_condition_visits": "is_chronic_condition"}),
         F.min("service_date").alias("first_service_date"),
         F.max("service_date").alias("last_service_date"),
     ).withColumn(

@@ -202,6 +202,29 @@ def fact_claims(enriched: DataFrame, dim_patient_df: DataFrame, dim_provider_df:
     )
 
 
+def lookup_date_keys(df: DataFrame, calendar: DataFrame, roles: dict[str, str],
+                     missing_key: str = "19000101") -> DataFrame:
+    """For each role (output key column to date column) the calendar's
+    ``date_key`` of the date, or ``missing_key`` when the calendar has no such
+    day.  A join per role with the calendar, broadcast after a size check;
+    for a contiguous calendar :func:`date_key_in_calendar` gives the same
+    keys without a join."""
+    days = broadcast_if_small(calendar.select(F.col("full_date").alias("_cal_date"),
+                                              F.col("date_key").alias("_cal_key")))
+    out = df
+    for key_col, date_col in roles.items():
+        out = (out.join(days, F.col(date_col) == F.col("_cal_date"), "left")
+               .withColumn(key_col, F.coalesce(F.col("_cal_key"), F.lit(missing_key)))
+               .drop("_cal_date", "_cal_key"))
+    return out
+
+
+def join_current(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Fact rows with the attributes of the current version of their entity;
+    rows without one drop out."""
+    return fact.join(current_rows(dim), key)
+
+
 def star_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join the fact to one dimension on its key; with ``inner`` unmatched
     lines drop out."""

@@ -60,3 +60,18 @@ def test_load_csv_keeps_codes_as_text(spark, scratch_dir):
     row = load_csv(spark, path, REF_CPT_CODES).first()
     assert row["cpt_code"] == "00123" and row["rvu_malpractice"] is None
     assert str(row["rvu_facility"]) == "1.2500"
+
+
+def test_calendar_join_matches_range_test(spark):
+    import datetime as dt
+    from claimsmith.functions.calendar import date_key_in_calendar, dim_date
+    from claimsmith.plans.star import lookup_date_keys
+    rows = [(dt.date(2020, 1, 1),), (dt.date(2030, 12, 30),), (dt.date(2030, 12, 31),),
+            (dt.date(2019, 12, 31),), (None,)]
+    df = spark.createDataFrame(rows, "d date")
+    joined = lookup_date_keys(df, dim_date(spark), {"k": "d"})
+    got = sorted((r["d"] is None, str(r["d"]), r["k"]) for r in joined.collect())
+    want = sorted((r["d"] is None, str(r["d"]), r["k"]) for r in
+                  df.select("d", date_key_in_calendar(F.col("d")).alias("k")).collect())
+    assert got == want
+    assert ("2030-12-31", "19000101") in [(s, k) for _, s, k in got]
