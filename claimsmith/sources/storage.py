@@ -59,7 +59,7 @@ CODE_FINGERPRINT = _code_fingerprint()
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """Names, sizes and modification times of the files under ``data_dir``
-    (a listing on the driver, bounded by the number of files)."""
+    (one file listing, bounded by the number of files, not their size)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(data_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
