@@ -134,8 +134,10 @@ def scd2_from_changes(changes: DataFrame, key: str, tracked: Sequence[str], chan
     so a version keeps its first row's values.  A version is valid from its
     row's time up to the next version of the key.
 
-    The windows are per key and ordered by date; after the one-row-per-date
-    reduction a key holds one row per change date, so they stay small.
+    The windows are per key and ordered by date.  Callers first reduce the
+    change rows to one per key and date with a partial aggregate, so a key
+    holds at most one row per calendar day of the extract span: the window
+    size is bounded by the calendar, however many raw rows a key has.
     """
     w = Window.partitionBy(key).orderBy(changed_at)
     prev = [F.lag(c).over(w) for c in tracked]
