@@ -131,7 +131,7 @@ class ClaimsBuild:
 
     def fact_claims(self, dim_patient: DataFrame | None = None,
                     dim_provider: DataFrame | None = None) -> DataFrame:
-        return SR.fact_claims(self.claims_enriched,
+        return SR.fact_claims(self.stg_claims,
                               self.dim_patient if dim_patient is None else dim_patient,
                               self.dim_provider if dim_provider is None else dim_provider,
                               self.dim_procedure, self.dim_diagnosis, self.run_ts,

@@ -76,7 +76,7 @@ def nightly_build(spark: SparkSession, data_dir: str, as_of: _dt.date | str = DE
     stored: dict[str, DataFrame] = {}
     for name in ["dim_date", "dim_patient", "dim_provider", "dim_diagnosis", "dim_procedure"]:
         stored[name] = b.store(getattr(b, name), "nightly_build", name)
-    fact = SR.fact_claims(b.claims_enriched, stored["dim_patient"], stored["dim_provider"],
+    fact = SR.fact_claims(b.stg_claims, stored["dim_patient"], stored["dim_provider"],
                           stored["dim_procedure"], stored["dim_diagnosis"], run_ts,
                           b.calendar_start, b.calendar_end, b.row_bounds)
     stored["fact_claims"] = b.store(fact, "nightly_build", "fact_claims")

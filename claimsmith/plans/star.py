@@ -132,18 +132,21 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def claims_enriched(claims: DataFrame, diagnoses: DataFrame, procedures: DataFrame,
-                    row_bounds: dict[str, int] | None = None) -> DataFrame:
-    """Staged lines with diagnosis and procedure attributes (left lookups that
-    keep unmatched lines, with NULL attributes), payment lag and rate.
-    ``row_bounds`` may give known upper bounds on the code tables' sizes."""
+def _with_codes(claims: DataFrame, diagnoses: DataFrame, procedures: DataFrame,
+                row_bounds: dict[str, int] | None, keys: bool) -> DataFrame:
+    """Claim lines left-joined to the diagnosis and procedure tables on code
+    (each broadcast after a size check), with payment lag and rate.  With
+    ``keys`` the tables are the code dimensions and their surrogate keys come
+    along in the same join."""
     bounds = row_bounds or {}
-    dx = broadcast_if_small(diagnoses.select(
-        F.col("diagnosis_code").alias("_dx_code"), "diagnosis_description", "diagnosis_category",
-        "icd_chapter", "is_chronic_condition"), upper_bound=bounds.get("diagnoses"))
-    px = broadcast_if_small(procedures.select(
-        F.col("procedure_code").alias("_px_code"), "procedure_description", "procedure_category",
-        "is_surgical", "rvu_total"), upper_bound=bounds.get("procedures"))
+    dx_cols = ["diagnosis_description", "diagnosis_category", "icd_chapter", "is_chronic_condition"]
+    px_cols = ["procedure_description", "procedure_category", "is_surgical", "rvu_total"]
+    if keys:
+        dx_cols, px_cols = dx_cols + ["diagnosis_key"], px_cols + ["procedure_key"]
+    dx = broadcast_if_small(diagnoses.select(F.col("diagnosis_code").alias("_dx_code"), *dx_cols),
+                            upper_bound=bounds.get("diagnoses"))
+    px = broadcast_if_small(procedures.select(F.col("procedure_code").alias("_px_code"), *px_cols),
+                            upper_bound=bounds.get("procedures"))
     joined = (claims
               .join(dx, F.col("diagnosis_code") == F.col("_dx_code"), "left")
               .join(px, F.col("procedure_code") == F.col("_px_code"), "left"))
@@ -153,9 +156,19 @@ def claims_enriched(claims: DataFrame, diagnoses: DataFrame, procedures: DataFra
         "billed_amount_cents", "allowed_amount_cents", "paid_amount_cents",
         "patient_responsibility_cents",
         C.payment_rate("paid_amount_cents", "billed_amount_cents").alias("payment_rate_pct"),
+        *([F.coalesce("diagnosis_key", C.unknown_member_key()).alias("diagnosis_key"),
+           F.coalesce("procedure_key", C.unknown_member_key()).alias("procedure_key")] if keys else []),
     )
 
 
+def claims_enriched(claims: DataFrame, diagnoses: DataFrame, procedures: DataFrame,
+                    row_bounds: dict[str, int] | None = None) -> DataFrame:
+    """Staged lines with diagnosis and procedure attributes (left lookups that
+    keep unmatched lines, with NULL attributes), payment lag and rate.
+    ``row_bounds`` may give known upper bounds on the code tables' sizes."""
+    return _with_codes(claims, diagnoses, procedures, row_bounds, keys=False)
+
+
 FACT_COLUMNS = [
     "claim_key", "claim_line_id", "claim_id", "line_number", "patient_key", "provider_key",
     "procedure_key", "diagnosis_key", "service_date_key", "paid_date_key", "diagnosis_code",
@@ -165,26 +178,24 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_claims(enriched: DataFrame, dim_patient_df: DataFrame, dim_provider_df: DataFrame,
+def fact_claims(claims: DataFrame, dim_patient_df: DataFrame, dim_provider_df: DataFrame,
                 dim_procedure_df: DataFrame, dim_diagnosis_df: DataFrame,
                 run_ts: _dt.datetime | str | None = None,
                 calendar_start: _dt.date | str = CALENDAR_START,
                 calendar_end: _dt.date | str = CALENDAR_END,
                 row_bounds: dict[str, int] | None = None) -> DataFrame:
-    """Claim-line fact: every enriched line keyed to the current dimension
-    rows (the unknown-member key on a miss), date keys from the calendar and
-    money back in dollars.  Row count equals the staged line count.
-    ``row_bounds`` may give known upper bounds on the dimensions' sizes."""
+    """Claim-line fact from staged claim lines: each line enriched from the
+    code dimensions (attributes and surrogate keys in one join per code
+    table), keyed to the current patient and provider rows (the unknown-member
+    key on a miss), with date keys from the calendar and money back in
+    dollars.  Row count equals the staged line count.  ``row_bounds`` may give
+    known upper bounds on the dimensions' sizes."""
     bounds = row_bounds or {}
-    lines = enriched
+    lines = _with_codes(claims, dim_diagnosis_df, dim_procedure_df, bounds, keys=True)
     lines = lookup_key(lines, current_rows(dim_patient_df), "patient_id", "patient_id",
                        "patient_key", "patient_key", dim_rows_bound=bounds.get("patients"))
     lines = lookup_key(lines, current_rows(dim_provider_df), "provider_npi", "npi",
                        "provider_key", "provider_key", dim_rows_bound=bounds.get("providers"))
-    lines = lookup_key(lines, dim_procedure_df, "procedure_code", "procedure_code",
-                       "procedure_key", "procedure_key", dim_rows_bound=bounds.get("procedures"))
-    lines = lookup_key(lines, dim_diagnosis_df, "diagnosis_code", "diagnosis_code",
-                       "diagnosis_key", "diagnosis_key", dim_rows_bound=bounds.get("diagnoses"))
     return lines.select(
         C.surrogate_key("claim_line_id").alias("claim_key"),
         "claim_line_id", "claim_id", "line_number", "patient_key", "provider_key",
