@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,33 +65,53 @@ NIGHTLY_TABLES = ["dim_date", "dim_patient", "dim_provider", "dim_diagnosis", "d
                   "utilization_summary"]
 
 
+def _in_parallel(tasks: dict, threads: int) -> dict:
+    """Run independent store steps concurrently; Spark schedules the jobs of
+    all threads on the same executors."""
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def nightly_build(spark: SparkSession, data_dir: str, as_of: _dt.date | str = DEFAULT_AS_OF,
-                  run_ts: _dt.datetime | str = DEFAULT_RUN_TS) -> tuple[dict[str, DataFrame], DataFrame]:
+                  run_ts: _dt.datetime | str = DEFAULT_RUN_TS,
+                  threads: int = 4) -> tuple[dict[str, DataFrame], DataFrame]:
     """Stage the inputs; store the five dimensions, then the fact built from
     the stored dimensions, then the three feature tables from the stored
     fact; then run every declared data test over the stored tables and store
-    the report.  Every table is replaced in full, so a rerun after a stop at
-    any point leaves the same tables.  Returns the stored tables and the
-    report; failed tests only warn."""
+    the report.  Tables that do not depend on each other are stored
+    concurrently by ``threads`` threads.  Every table is replaced in full, so
+    a rerun after a stop at any point leaves the same tables.  Returns the
+    stored tables and the report; failed tests only warn."""
     b = ClaimsBuild(spark, data_dir, as_of=as_of, run_ts=run_ts)
-    stored: dict[str, DataFrame] = {}
-    for name in ["dim_date", "dim_patient", "dim_provider", "dim_diagnosis", "dim_procedure"]:
-        stored[name] = b.store(getattr(b, name), "nightly_build", name)
+    bounds = b.row_bounds  # counted once, before the threads start
+    stored: dict[str, DataFrame] = _in_parallel(
+        {name: (lambda n=name: b.store(getattr(b, n), "nightly_build", n))
+         for name in ["dim_date", "dim_patient", "dim_provider", "dim_diagnosis", "dim_procedure"]},
+        threads)
     fact = SR.fact_claims(b.stg_claims, stored["dim_patient"], stored["dim_provider"],
                           stored["dim_procedure"], stored["dim_diagnosis"], run_ts,
-                          b.calendar_start, b.calendar_end, b.row_bounds)
-    stored["fact_claims"] = b.store(fact, "nightly_build", "fact_claims")
-    fact = stored["fact_claims"]
-    stored["patient_risk_profile"] = b.store(
-        FT.patient_risk_profile(fact, stored["dim_patient"], stored["dim_diagnosis"], as_of, run_ts),
-        "nightly_build", "patient_risk_profile")
-    measures = b.store(FT.provider_measures(fact), "nightly_build", "provider_measures")
-    stored["provider_quality_metrics"] = b.store(
-        FT.provider_quality_metrics(FT.rank_providers(measures), stored["dim_provider"], as_of, run_ts),
-        "nightly_build", "provider_quality_metrics")
-    totals = FT.monthly_specialty_totals(fact, stored["dim_provider"], b.calendar_start, b.calendar_end)
-    stored["utilization_summary"] = b.store(FT.utilization_summary(totals, run_ts),
-                                            "nightly_build", "utilization_summary")
+                          b.calendar_start, b.calendar_end, bounds)
+    fact = stored["fact_claims"] = b.store(fact, "nightly_build", "fact_claims")
+
+    def providers() -> DataFrame:
+        measures = b.store(FT.provider_measures(fact), "nightly_build", "provider_measures")
+        return b.store(FT.provider_quality_metrics(FT.rank_providers(measures), stored["dim_provider"],
+                                                   as_of, run_ts),
+                       "nightly_build", "provider_quality_metrics")
+
+    def utilization() -> DataFrame:
+        totals = FT.monthly_specialty_totals(fact, stored["dim_provider"], b.calendar_start,
+                                             b.calendar_end)
+        return b.store(FT.utilization_summary(totals, run_ts), "nightly_build", "utilization_summary")
+
+    stored.update(_in_parallel({
+        "patient_risk_profile": lambda: b.store(
+            FT.patient_risk_profile(fact, stored["dim_patient"], stored["dim_diagnosis"], as_of, run_ts),
+            "nightly_build", "patient_risk_profile"),
+        "provider_quality_metrics": providers,
+        "utilization_summary": utilization,
+    }, threads))
     report = b.store(QJ.quality_report(QJ.build_tables(b, stored)), "nightly_build", "quality_report")
     return stored, report
 
