@@ -18,20 +18,6 @@ from claimsmith.functions.columns import as_date
 MONEY_SUM = "decimal(28,2)"
 
 
-def cost_measures(money: str, prefix: str = "", lines: str = "claim_line_id",
-                  dates: str = "service_date") -> list[Column]:
-    """Line count; sum, maximum and the parts of an exact mean of ``money``;
-    first and last date."""
-    return [
-        F.count(lines).alias(f"{prefix}lines"),
-        F.sum(money).cast(MONEY_SUM).alias(f"{prefix}total"),
-        F.count(money).alias(f"{prefix}n"),
-        F.max(money).alias(f"{prefix}max"),
-        F.min(dates).alias(f"{prefix}first"),
-        F.max(dates).alias(f"{prefix}last"),
-    ]
-
-
 def distinct_counts(columns: dict[str, str]) -> list[Column]:
     """Exact distinct counts, output name to column."""
     return [F.count_distinct(c).alias(name) for name, c in columns.items()]

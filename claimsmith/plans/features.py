@@ -17,9 +17,9 @@ from claimsmith.operators import aggregates as AG
 from claimsmith.functions.calendar import CALENDAR_END, CALENDAR_START
 from claimsmith.operators.relational import (
     attach_features, broadcast_if_small, percentile_at_least, percentile_at_most,
-    percentile_value, period_over_period, with_percent_ranks,
+    percentile_value, period_over_period, sort_report, with_percent_ranks,
 )
-from claimsmith.plans.star import current_rows
+from claimsmith.plans.star import current_rows, join_current, star_join
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -329,9 +329,8 @@ def monthly_specialty_totals(fact: DataFrame, dim_provider_df: DataFrame,
     specialty category; lines of unknown providers or outside the calendar
     drop out and months without lines are absent."""
     sd = F.col("service_date")
-    providers = broadcast_if_small(dim_provider_df.select("provider_key", "specialty_category"))
-    lines = (fact.where((sd >= C.as_date(calendar_start)) & (sd < C.as_date(calendar_end)))
-             .join(providers, "provider_key"))
+    lines = star_join(fact.where((sd >= C.as_date(calendar_start)) & (sd < C.as_date(calendar_end))),
+                      dim_provider_df.select("provider_key", "specialty_category"), "provider_key")
     g = lines.groupBy(F.year(sd).alias("year"), F.month(sd).alias("month"), "specialty_category").agg(
         F.count_distinct("claim_id").alias("claim_count"),
         F.count("claim_line_id").alias("claim_line_count"),
@@ -389,11 +388,11 @@ def utilization_summary(totals: DataFrame, run_ts: _dt.datetime | str | None = N
     """Monthly utilization per specialty category with totals, ratios and
     month-over-month changes, ordered by month and category."""
     out = with_monthly_changes(totals)
-    return out.select(
+    return sort_report(out.select(
         C.surrogate_key("year_month", "specialty_category").alias("summary_key"),
         *MONTHLY_COLUMNS, *CHANGE_COLUMNS,
         C.audit_stamp(run_ts).alias("generated_at"),
-    ).orderBy("year_month", "specialty_category")
+    ), "year_month", "specialty_category")
 
 
 # ---------------------------------------------------------------- reports
@@ -401,30 +400,32 @@ def utilization_summary(totals: DataFrame, run_ts: _dt.datetime | str | None = N
 def paid_by_diagnosis_category(fact: DataFrame, dim_diagnosis_df: DataFrame) -> DataFrame:
     """Claims, total paid and mean paid per line for each diagnosis category,
     largest total first; lines with an unknown diagnosis drop out."""
-    dx = broadcast_if_small(dim_diagnosis_df.select("diagnosis_key", "diagnosis_category"))
-    g = fact.join(dx, "diagnosis_key").groupBy("diagnosis_category").agg(
+    lines = star_join(fact, dim_diagnosis_df.select("diagnosis_key", "diagnosis_category"), "diagnosis_key")
+    g = lines.groupBy("diagnosis_category").agg(
         F.count_distinct("claim_id").alias("claim_count"),
         _money_sum("paid_amount").alias("total_paid"),
         F.count("paid_amount").alias("_paid_n"),
     )
-    return g.select(
+    out = g.select(
         "diagnosis_category", "claim_count", "total_paid",
         C.exact_mean(F.col("total_paid"), 2, F.col("_paid_n")).alias("avg_paid_per_line"),
-    ).orderBy(F.col("total_paid").desc_nulls_last(), F.col("diagnosis_category").asc_nulls_last())
+    )
+    return sort_report(out, F.col("total_paid").desc_nulls_last(), F.col("diagnosis_category").asc_nulls_last())
 
 
 def provider_cost_efficiency(fact: DataFrame, dim_provider_df: DataFrame) -> DataFrame:
     """Billed, paid and payment rate per provider name and specialty for
     current providers; providers sharing both are merged."""
-    providers = broadcast_if_small(current_rows(dim_provider_df).select(
-        "provider_key", F.col("provider_full_name").alias("provider_name"), "specialty"))
-    g = fact.join(providers, "provider_key").groupBy("provider_name", "specialty").agg(
+    providers = dim_provider_df.select(
+        "provider_key", F.col("provider_full_name").alias("provider_name"), "specialty", "is_current")
+    g = join_current(fact, providers, "provider_key").groupBy("provider_name", "specialty").agg(
         F.count_distinct("claim_id").alias("total_claims"),
         _money_sum("billed_amount").alias("total_billed"),
         _money_sum("paid_amount").alias("total_paid"),
     )
-    return g.select(
+    out = g.select(
         "provider_name", "specialty", "total_claims", "total_billed", "total_paid",
         C.safe_ratio(F.col("total_paid"), 2, F.col("total_billed"), 2, factor=100)
         .alias("payment_rate_pct"),
-    ).orderBy(F.col("total_paid").desc_nulls_last(), "provider_name", "specialty")
+    )
+    return sort_report(out, F.col("total_paid").desc_nulls_last(), "provider_name", "specialty")

@@ -318,9 +318,9 @@ def run_claims_current_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim lines with their patient's current attributes (inner join)."""
     lines = ClaimsBuild(spark, data_dir).stg_claims.select(
         "claim_line_id", "claim_id", "patient_id", "service_date", "paid_amount_cents")
-    current = (run_patient_history_from_changes(spark, data_dir).where(F.col("is_current"))
-               .select("patient_id", "city", "state", "zip_code", "plan_type", "valid_from"))
-    return lines.join(current, "patient_id").select(
+    history = run_patient_history_from_changes(spark, data_dir).select(
+        "patient_id", "city", "state", "zip_code", "plan_type", "valid_from", "is_current")
+    return SR.join_current(lines, history, "patient_id").select(
         "claim_line_id", "claim_id", "patient_id", "service_date", "paid_amount_cents",
         "city", "state", "zip_code", "plan_type", "valid_from")
 

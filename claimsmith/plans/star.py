@@ -233,7 +233,7 @@ def lookup_date_keys(df: DataFrame, calendar: DataFrame, roles: dict[str, str],
 def join_current(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Fact rows with the attributes of the current version of their entity;
     rows without one drop out."""
-    return fact.join(current_rows(dim), key)
+    return fact.join(broadcast_if_small(current_rows(dim).drop("is_current")), key)
 
 
 def star_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:

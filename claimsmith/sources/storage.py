@@ -34,12 +34,6 @@ def work_root(spark: SparkSession) -> str:
     return f"{root}/{namespace}" if namespace else root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, pointing it at the work root."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(work_root(spark), STORE_FOLDER, "_rdd"))
-
-
 def _code_fingerprint() -> str:
     """Hash of this library's source, so stored tables of another version of
     the code are never taken for current ones."""
@@ -107,10 +101,6 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completely written table."""
     jvm = spark.sparkContext._jvm

@@ -38,7 +38,6 @@ BUCKETS = 16
 RAW_CLAIM_COLUMNS = [f.name for f in RAW_CLAIMS.fields]
 # Columns that break ties between versions received at the same instant.
 CLAIM_TIE_COLUMNS = [c for c in RAW_CLAIM_COLUMNS if c != "received_at"]
-CURRENT_LINE_COLUMNS = ST.STG_CLAIMS_COLUMNS + ["received_at"]
 
 
 def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:

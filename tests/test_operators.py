@@ -75,3 +75,13 @@ def test_calendar_join_matches_range_test(spark):
                   df.select("d", date_key_in_calendar(F.col("d")).alias("k")).collect())
     assert got == want
     assert ("2030-12-31", "19000101") in [(s, k) for _, s, k in got]
+
+
+def test_published_view_and_fact_columns(spark, sf0001):
+    from claimsmith.plans.build import ClaimsBuild
+    from claimsmith.plans.star import FACT_COLUMNS
+    from claimsmith.sources.storage import publish_view
+    fact = ClaimsBuild(spark, sf0001).fact_claims()
+    assert fact.columns == FACT_COLUMNS
+    publish_view(fact, "fact_claims_view_test")
+    assert spark.sql("SELECT count(*) FROM fact_claims_view_test").first()[0] == fact.count()
