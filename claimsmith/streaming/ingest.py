@@ -8,9 +8,10 @@ Three jobs keep results current as claim lines arrive:
 * ``claims_upsert_daily`` merges the feed one arrival day at a time into the
   same kind of table, as a scheduled batch job would.
 * ``stream_monthly_paid`` keeps running line counts, distinct claims and paid
-  totals per service month with streaming state.
+  totals per service month, with streaming de-duplication state for the
+  distinct claims.
 
-The stored tables are partitioned into hash buckets of their key.  A merge
+The stored current-lines tables are partitioned into hash buckets of their key.  A merge
 rewrites only the buckets its batch touches: the merged buckets are written
 to a staging folder first and then swapped in with a dynamic partition
 overwrite, so the table is never read and overwritten by the same write.
@@ -145,7 +146,7 @@ def run_stream_claims_ingest(spark: SparkSession, data_dir: str,
     return staged_current_lines(spark.read.parquet(table))
 
 
-def run_claims_upsert_daily(spark: SparkSession, data_dir: str, days_per_merge: int = 128) -> DataFrame:
+def run_claims_upsert_daily(spark: SparkSession, data_dir: str, days_per_merge: int = 256) -> DataFrame:
     """Merge the feed into a stored current-lines table one arrival day at a
     time, oldest first.  Consecutive days may share one merge
     (``days_per_merge``); since the newest version always wins the result does
@@ -166,8 +167,7 @@ def run_claims_upsert_daily(spark: SparkSession, data_dir: str, days_per_merge:
         batch = raw.where((F.col("received_at") >= start) & (F.col("received_at") < end)).drop("_day")
         merge_into_buckets(spark, table, f"{folder}/staging/through={group[-1]}",
                            raw_claim_versions(batch), "claim_line_id", latest_version_order())
-        spark.createDataFrame([(group[-1],)], "through date").write.mode("overwrite") \
-            .parquet(f"{progress}/through={group[-1]}")
+        _mark_committed(spark, f"{progress}/through={group[-1]}")
     return staged_current_lines(spark.read.parquet(table))
 
 
@@ -182,6 +182,7 @@ def _applied_through(spark: SparkSession, progress: str) -> _dt.date | None:
         name = st.getPath().getName()
         if name.startswith("through=") and table_exists(spark, st.getPath().toString()):
             done.append(_dt.date.fromisoformat(name.split("=", 1)[1]))
+    # Markers are written only after their merge has finished.
     return max(done) if done else None
 
 
@@ -190,36 +191,47 @@ def _applied_through(spark: SparkSession, progress: str) -> _dt.date | None:
 def run_stream_monthly_paid(spark: SparkSession, data_dir: str,
                             max_files_per_trigger: int = 1) -> DataFrame:
     """Running claim-line counts, distinct claims and paid cents per service
-    month, kept by a streaming aggregation with checkpointed state.
-
-    The state holds one running total per (service month, claim), so that
-    distinct claims per month stay exact; each micro-batch's updated totals
-    replace the stored ones (an idempotent upsert), and the monthly figures
-    are sums over the stored totals.  No watermark is set: lines arriving
-    years late still update their month.
+    month, kept up to date by two streaming queries over the staged feed.
+
+    One is stateless: each micro-batch adds its line counts and paid cents per
+    month.  The other keeps Spark's streaming de-duplication state on
+    (service month, claim), so each micro-batch sees only the claims new to a
+    month and adds their count.  Every micro-batch writes its monthly deltas to
+    a folder of its own batch id, replacing it if the batch is replayed, so a
+    restart neither loses nor double-counts rows; the monthly figures are the
+    sums of the deltas.  Per-batch work is proportional to the batch, not to
+    the history, and no watermark is set: lines arriving years late still
+    update their month.
     """
     folder = job_folder(spark, "stream_monthly_paid", data_dir)
-    table = f"{folder}/claim_month_totals"
-    source = claim_feed(spark, data_dir, max_files_per_trigger)
-    totals = (ST.stg_claims(source)
-              .groupBy(F.date_format("service_date", "yyyy-MM").alias("year_month"), "claim_id")
-              .agg(F.count(F.lit(1)).alias("claim_lines"),
-                   F.sum("paid_amount_cents").alias("paid_cents")))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.concat_ws("|", "year_month", "claim_id").alias("_key"), "year_month",
-                            "claim_id", "claim_lines", "paid_cents",
-                            F.lit(batch_id).alias("_batch"))
-        merge_into_buckets(spark, table, f"{folder}/staging/batch={batch_id}", rows, "_key",
-                           [-F.col("_batch")])
-
-    query = (totals.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", f"{folder}/checkpoint")
+    staged = ST.stg_claims(claim_feed(spark, data_dir, max_files_per_trigger)).select(
+        F.date_format("service_date", "yyyy-MM").alias("year_month"), "claim_id", "paid_amount_cents")
+
+    def deltas(name: str, measures: list[Column]):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            (batch.groupBy("year_month").agg(*measures)
+             .write.mode("overwrite").parquet(f"{folder}/deltas/{name}/batch={batch_id}"))
+        return write
+
+    lines = (staged.writeStream.foreachBatch(deltas("lines", [
+                 F.count(F.lit(1)).alias("claim_lines"),
+                 F.sum("paid_amount_cents").alias("paid_cents")]))
+             .option("checkpointLocation", f"{folder}/checkpoint/lines")
              .trigger(availableNow=True).start())
-    query.awaitTermination()
-    stored = spark.read.parquet(table)
-    return stored.groupBy("year_month").agg(
+    claims = (staged.select("year_month", "claim_id").dropDuplicates(["year_month", "claim_id"])
+              .writeStream.foreachBatch(deltas("claims", [F.count(F.lit(1)).alias("claims")]))
+              .option("checkpointLocation", f"{folder}/checkpoint/claims")
+              .trigger(availableNow=True).start())
+    lines.awaitTermination()
+    claims.awaitTermination()
+    line_deltas = spark.read.schema("year_month string, claim_lines long, paid_cents long") \
+        .parquet(f"{folder}/deltas/lines")
+    claim_deltas = spark.read.schema("year_month string, claims long").parquet(f"{folder}/deltas/claims")
+    per_month = (line_deltas.select("year_month", "claim_lines", "paid_cents", F.lit(0).alias("claims"))
+                 .unionByName(claim_deltas.select("year_month", F.lit(0).alias("claim_lines"),
+                                                  F.lit(None).cast("long").alias("paid_cents"),
+                                                  "claims")))
+    return per_month.groupBy("year_month").agg(
         F.sum("claim_lines").cast("bigint").alias("claim_lines"),
-        F.count("claim_id").cast("bigint").alias("claims"),
+        F.sum("claims").cast("bigint").alias("claims"),
         F.sum("paid_cents").cast("bigint").alias("paid_cents"))
-
