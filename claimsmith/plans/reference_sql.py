@@ -23,10 +23,6 @@ def round_div(num: str, den: str, places: int, out: str = "DECIMAL(18,2)") -> st
             f"CAST(CAST({signed} AS DECIMAL(38,0)) / {10 ** places} AS {out}) END)")
 
 
-def cents(c: str) -> str:
-    return f"CAST(({c}) * 100 AS HUGEINT)"
-
-
 def key(*parts: str) -> str:
     body = " || '-' || ".join(f"coalesce(CAST({p} AS VARCHAR), {NULL_PART})" for p in parts)
     return f"md5({body})"
