@@ -56,30 +56,38 @@ def _name_of(index: Column, names: list[str]) -> Column:
     return expr
 
 
+def calendar_parts(d: Column) -> dict[str, Column]:
+    """Year, quarter, month, day of month, weekday (Sunday = 0), ISO week,
+    fiscal copies (fiscal year = calendar year) and the weekend flag."""
+    dow = F.dayofweek(d) - 1
+    return {
+        "year": F.year(d), "quarter": F.quarter(d), "month": F.month(d),
+        "day_of_month": F.dayofmonth(d), "day_of_week": dow, "week_of_year": F.weekofyear(d),
+        "fiscal_year": F.year(d), "fiscal_quarter": F.quarter(d), "is_weekend": dow.isin(0, 6),
+    }
+
+
+def calendar_labels(d: Column) -> dict[str, Column]:
+    """Date key, English month and day names, 'yyyy-MM' and 'yyyy-Qn'."""
+    return {
+        "date_key": date_key(d),
+        "month_name": _name_of(F.month(d) - 1, MONTH_NAMES),
+        "day_name": _name_of(F.dayofweek(d) - 1, DAY_NAMES),
+        "year_month": F.date_format(d, "yyyy-MM"),
+        "year_quarter": F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string")),
+    }
+
+
 def dim_date(spark: SparkSession, start: _dt.date | str = CALENDAR_START,
              end: _dt.date | str = CALENDAR_END,
              as_of: _dt.date | str | None = None) -> DataFrame:
     """Calendar dimension: keys, calendar parts, names, fiscal copies (fiscal
     year = calendar year), weekend and today flags and period labels."""
     d = F.col("full_date")
-    dow = (F.dayofweek(d) - 1)
     today = as_date(as_of) if as_of is not None else F.current_date()
-    year, quarter, month = F.year(d), F.quarter(d), F.month(d)
-    return date_spine(spark, start, end).select(
-        date_key(d).alias("date_key"),
-        d.alias("full_date"),
-        year.alias("year"),
-        quarter.alias("quarter"),
-        month.alias("month"),
-        F.dayofmonth(d).alias("day_of_month"),
-        dow.alias("day_of_week"),
-        F.weekofyear(d).alias("week_of_year"),
-        _name_of(month - 1, MONTH_NAMES).alias("month_name"),
-        _name_of(dow, DAY_NAMES).alias("day_name"),
-        year.alias("fiscal_year"),
-        quarter.alias("fiscal_quarter"),
-        dow.isin(0, 6).alias("is_weekend"),
-        (d == today).alias("is_today"),
-        F.date_format(d, "yyyy-MM").alias("year_month"),
-        F.concat(year.cast("string"), F.lit("-Q"), quarter.cast("string")).alias("year_quarter"),
-    )
+    parts, labels = calendar_parts(d), calendar_labels(d)
+    order = ["date_key", "full_date", "year", "quarter", "month", "day_of_month", "day_of_week",
+             "week_of_year", "month_name", "day_name", "fiscal_year", "fiscal_quarter", "is_weekend",
+             "is_today", "year_month", "year_quarter"]
+    exprs = {**parts, **labels, "full_date": d, "is_today": d == today}
+    return date_spine(spark, start, end).select(*[exprs[c].alias(c) for c in order])

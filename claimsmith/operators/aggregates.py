@@ -18,6 +18,22 @@ from claimsmith.functions.columns import as_date
 MONEY_SUM = "decimal(28,2)"
 
 
+def cost_measures(money: str, names: dict[str, str], lines: str = "claim_line_id",
+                  dates: str = "service_date") -> list[Column]:
+    """Line count, sum and maximum of ``money``, first and last date, named by
+    ``names`` (keys ``lines``, ``total``, ``max``, ``first``, ``last``; any may be
+    left out), plus ``_<money>_sum`` and ``_<money>_n`` for an exact mean."""
+    parts = {
+        "lines": F.count(lines),
+        "total": F.sum(money).cast(MONEY_SUM),
+        "max": F.max(money),
+        "first": F.min(dates),
+        "last": F.max(dates),
+    }
+    out = [parts[k].alias(v) for k, v in names.items()]
+    return out + [F.sum(money).alias(f"_{money}_sum"), F.count(money).alias(f"_{money}_n")]
+
+
 def distinct_counts(columns: dict[str, str]) -> list[Column]:
     """Exact distinct counts, output name to column."""
     return [F.count_distinct(c).alias(name) for name, c in columns.items()]

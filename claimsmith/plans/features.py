@@ -28,7 +28,7 @@ def _money_sum(c: str) -> F.Column:
     return F.sum(c).cast(MONEY_SUM)
 
 
-def _paid_mean(sum_col: str = "_paid_sum", count_col: str = "_paid_n") -> F.Column:
+def _paid_mean(sum_col: str, count_col: str) -> F.Column:
     return C.exact_mean(F.col(sum_col), 2, F.col(count_col), 6, "decimal(22,6)")
 
 
@@ -108,18 +108,14 @@ def patient_risk_profile(fact: DataFrame, dim_patient_df: DataFrame, dim_diagnos
     come from a second, small grouping of the chronic lines only."""
     aggs = fact.groupBy("patient_key").agg(
         F.count_distinct("claim_id").alias("total_claims"),
-        F.count("claim_line_id").alias("total_claim_lines"),
+        *AG.cost_measures("paid_amount", {"lines": "total_claim_lines", "total": "total_paid_all_time",
+                                          "max": "max_single_service_cost",
+                                          "first": "first_claim_date", "last": "last_claim_date"}),
         *_risk_measures(as_of),
-        F.count_distinct("service_date").alias("distinct_visit_days"),
-        F.count_distinct("provider_key").alias("distinct_providers"),
-        _money_sum("paid_amount").alias("total_paid_all_time"),
-        F.sum("paid_amount").alias("_paid_sum"),
-        F.count("paid_amount").alias("_paid_n"),
-        F.max("paid_amount").alias("max_single_service_cost"),
-        F.count_if(F.col("is_surgical")).alias("surgical_procedure_count"),
-        F.min("service_date").alias("first_claim_date"),
-        F.max("service_date").alias("last_claim_date"),
-    ).withColumn("avg_cost_per_service", _paid_mean()).drop("_paid_sum", "_paid_n")
+        *AG.distinct_counts({"distinct_visit_days": "service_date", "distinct_providers": "provider_key"}),
+        *AG.flag_counts({"surgical_procedure_count": "is_surgical"}),
+    ).withColumn("avg_cost_per_service", _paid_mean("_paid_amount_sum", "_paid_amount_n")) \
+        .drop("_paid_amount_sum", "_paid_amount_n")
     patients = current_rows(dim_patient_df).select(
         "patient_id", "patient_key", "gender", "state", "zip_code", "plan_type")
     zero = ["total_claims", "total_claim_lines", "total_claims_12m", "total_claims_6m",
@@ -202,22 +198,19 @@ def provider_measures(fact: DataFrame) -> DataFrame:
     provider feature table and the percentile ranks need."""
     return fact.groupBy("provider_key").agg(
         F.count_distinct("claim_id").alias("total_claims"),
-        F.count("claim_line_id").alias("total_claim_lines"),
+        *AG.cost_measures("paid_amount", {"lines": "total_claim_lines", "total": "total_paid",
+                                          "first": "first_service_date", "last": "last_service_date"}),
         *AG.distinct_counts({"total_patients_served": "patient_key", "active_days": "service_date"}),
         _money_sum("billed_amount").alias("total_billed"),
         _money_sum("allowed_amount").alias("total_allowed"),
-        _money_sum("paid_amount").alias("total_paid"),
         F.sum("billed_amount").alias("_billed_sum"), F.count("billed_amount").alias("_billed_n"),
-        F.sum("paid_amount").alias("_paid_sum"), F.count("paid_amount").alias("_paid_n"),
         F.sum("payment_rate_pct").alias("_rate_sum"), F.count("payment_rate_pct").alias("_rate_n"),
         F.sum("days_to_payment").alias("_lag_sum"), F.count("days_to_payment").alias("_lag_n"),
         *AG.distinct_counts({"distinct_procedures_offered": "procedure_code",
                              "distinct_conditions_treated": "diagnosis_code"}),
         *AG.flag_counts({"surgical_procedure_count": "is_surgical",
                          "chronic_condition_visits": "is_chronic_condition"}),
-        F.min("service_date").alias("first_service_date"),
-        F.max("service_date").alias("last_service_date"),
-    ).withColumn(
+    ).withColumnsRenamed({"_paid_amount_sum": "_paid_sum", "_paid_amount_n": "_paid_n"}).withColumn(
         # Mean paid as a double of exact integer operands: equal means compare
         # equal, which is all the ranking needs.
         "_mean_paid_order",
