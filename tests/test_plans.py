@@ -38,3 +38,23 @@ def test_scan_reads_only_used_columns(spark, sf0001):
     assert claims_scan
     for line in claims_scan:
         assert "received_at" not in line and "patient_responsibility" not in line
+
+
+def test_latest_row_per_key_is_a_partial_aggregate(spark, sf0001):
+    plan = _plan(B.run_stg_patients(spark, sf0001))
+    assert "Window" not in plan
+    assert "partial_min" in plan
+
+
+def test_provider_counts_are_partial_before_the_provider_shuffle(spark, sf0001):
+    from claimsmith.plans import features as FT
+    fact = B.ClaimsBuild(spark, sf0001).fact_claims()
+    plan = _plan(FT.provider_measures(fact))
+    assert "partial_count(" in plan
+    assert "Expand" in plan
+
+
+def test_point_in_time_join_keeps_an_equality_key(spark, sf0001):
+    plan = _plan(HJ.run_claims_patient_point_in_time(spark, sf0001))
+    assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
+    assert "NestedLoop" not in plan
