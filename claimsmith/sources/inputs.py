@@ -18,11 +18,23 @@ def input_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def scan_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One named input table from a folder of ``<name>.parquet`` tables."""
+    """One named input table from a folder holding ``<name>.parquet`` (a
+    file or a folder of files) or, failing that, a header CSV ``<name>.csv``;
+    either way with the declared schema."""
     if name not in INPUT_SCHEMAS:
         raise ValueError(f"unknown input {name!r}; expected one of {sorted(INPUT_SCHEMAS)}")
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    parquet = input_path(data_dir, name)
+    csv = os.path.join(data_dir, f"{name}.csv")
+    if not _exists(spark, parquet) and _exists(spark, csv):
+        return load_csv(spark, csv, INPUT_SCHEMAS[name])
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(parquet)
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

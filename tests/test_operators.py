@@ -85,3 +85,21 @@ def test_published_view_and_fact_columns(spark, sf0001):
     assert fact.columns == FACT_COLUMNS
     publish_view(fact, "fact_claims_view_test")
     assert spark.sql("SELECT count(*) FROM fact_claims_view_test").first()[0] == fact.count()
+
+
+def test_inputs_load_from_csv_seeds(spark, scratch_dir):
+    from claimsmith.plans import build as B
+    # Made-up seed files for the test: two claim lines and one code.
+    with open(os.path.join(scratch_dir, "raw_claims.csv"), "w") as fh:
+        fh.write("claim_id,line_number,patient_id,provider_npi,diagnosis_code,procedure_code,service_date,"
+                 "paid_date,place_of_service,billed_amount,allowed_amount,paid_amount,"
+                 "patient_responsibility,units,claim_status,received_at\n")
+        fh.write("CLM1,1,P001,0123456789, e11.9 ,99213,2023-01-05,2023-02-01,11,150.00,120.00,96.00,"
+                 "24.00,1,Paid ,2023-01-06 10:00:00\n")
+        fh.write("CLM1,2,P001,0123456789,E11.9,80053,2023-01-05,,81,0.29,,0.29,,,PENDING,"
+                 "2023-01-06 10:00:00\n")
+    rows = B.run_stg_claims(spark, scratch_dir).orderBy("line_number").collect()
+    assert [r["claim_line_id"] for r in rows] == ["CLM1-1", "CLM1-2"]
+    assert rows[0]["provider_npi"] == "0123456789" and rows[0]["diagnosis_code"] == "E11.9"
+    assert rows[0]["claim_status"] == "PAID " and rows[1]["paid_amount_cents"] == 29
+    assert rows[1]["paid_date"] is None and rows[1]["allowed_amount_cents"] is None
