@@ -227,7 +227,7 @@ def replay(spark: SparkSession, changes: DataFrame, key: str, tracked: Sequence[
             publish_table(replay_batch(history, part, key, tracked, columns), target)
         history = spark.read.parquet(target)
     if history is None:
-        raise H.HistoryError("no dated change rows to replay")
+        return H.empty_history(changes.select(*columns))
     return history
 
 

@@ -345,5 +345,8 @@ def run_quarantine_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_claims(b.inputs.raw_claims).withColumn(
         "status", F.when(F.col("reasons").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined")))
     publish_table(split, f"{folder}/lines", partition_by=["status"])
-    quarantined = spark.read.parquet(f"{folder}/lines/status=quarantined")
-    return quarantined.select("claim_id", "line_number", "received_at", "reasons")
+    # Read with the declared schema so that a split with no quarantined (or no)
+    # lines still reads as an empty table; the status filter prunes partitions.
+    lines = spark.read.schema(split.schema).parquet(f"{folder}/lines")
+    return (lines.where(F.col("status") == "quarantined")
+            .select("claim_id", "line_number", "received_at", "reasons"))

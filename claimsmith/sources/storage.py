@@ -86,13 +86,15 @@ def publish_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list
     which makes a rerun after a stop resume where it stopped and never
     rewrites files that another DataFrame may be reading.  An incomplete
     table (no commit marker) is replaced in full."""
+    # Read back with the written schema: an empty result has no files to
+    # infer one from.
     if reuse and table_exists(df.sparkSession, path):
-        return df.sparkSession.read.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
