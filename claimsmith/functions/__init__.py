@@ -1,0 +1 @@
+"""Column expressions and the calendar dimension."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators shared by the jobs."""

@@ -1,0 +1 @@
+"""Reading the raw inputs and storing results."""

@@ -1,0 +1 @@
+"""Incremental loads of the claim-line feed."""
