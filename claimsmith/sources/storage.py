@@ -67,11 +67,18 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return "\n".join(sorted(entries))
 
 
-def job_folder(spark: SparkSession, job: str, data_dir: str, *params: object) -> str:
+def job_folder(spark: SparkSession, job: str, data_dir: str, *params: object,
+               track_inputs: bool = True) -> str:
     """Folder of one job run, keyed by the job, the input files, the
     parameters and the code: the same inputs and parameters always map to
-    the same folder, and anything else to a new one."""
-    identity = [CODE_FINGERPRINT, data_dir, input_fingerprint(spark, data_dir), *map(str, params)]
+    the same folder, and anything else to a new one.
+
+    Incremental jobs pass ``track_inputs=False``: their folder holds progress
+    (stream checkpoints, applied-batch markers) that must carry over when new
+    files arrive in the input folder, so only the folder's path identifies
+    it."""
+    inputs = input_fingerprint(spark, data_dir) if track_inputs else ""
+    identity = [CODE_FINGERPRINT, data_dir, inputs, *map(str, params)]
     digest = hashlib.sha1("\x1f".join(identity).encode()).hexdigest()[:20]
     return os.path.join(work_root(spark), STORE_FOLDER, job, digest)
 

@@ -129,7 +129,7 @@ def run_stream_claims_ingest(spark: SparkSession, data_dir: str,
     it, staged.  The stream reads the feed's files with their declared schema
     and stops when it has caught up; its checkpoint records progress, so a
     rerun continues after the last committed micro-batch."""
-    folder = job_folder(spark, "stream_claims_ingest", data_dir)
+    folder = job_folder(spark, "stream_claims_ingest", data_dir, track_inputs=False)
     table = f"{folder}/current_lines"
     source = claim_feed(spark, data_dir, max_files_per_trigger)
 
@@ -153,7 +153,7 @@ def run_claims_upsert_daily(spark: SparkSession, data_dir: str, days_per_merge:
     not depend on that grouping.  A progress marker is stored after each merge
     and a restart resumes at the first day not yet applied."""
     raw = scan_source(spark, data_dir, "raw_claims").withColumn("_day", F.to_date("received_at"))
-    folder = job_folder(spark, "claims_upsert_daily", data_dir)
+    folder = job_folder(spark, "claims_upsert_daily", data_dir, track_inputs=False)
     table, progress = f"{folder}/current_lines", f"{folder}/applied"
     # One row per arrival day: bounded by the calendar, not by the data.
     days = sorted(r[0] for r in raw.select("_day").distinct().collect())
@@ -205,7 +205,7 @@ def run_stream_monthly_paid(spark: SparkSession, data_dir: str,
     the history, and no watermark is set: lines arriving years late still
     update their month.
     """
-    folder = job_folder(spark, "stream_monthly_paid", data_dir)
+    folder = job_folder(spark, "stream_monthly_paid", data_dir, track_inputs=False)
     staged = ST.stg_claims(claim_feed(spark, data_dir, max_files_per_trigger)).select(
         F.date_format("service_date", "yyyy-MM").alias("year_month"), "claim_id", "paid_amount_cents")
 

@@ -81,3 +81,24 @@ def test_stream_monthly_paid_counts_every_line(spark, scratch_dir):
     # All keyed-by-claim rows count, repeats and corrections included.
     assert got == [("2024-01", 7, 3, 7 * 1000 + 200)]
     assert _rows(IN.run_stream_monthly_paid(spark, feed)) == got
+
+
+def test_new_feed_files_are_picked_up_incrementally(spark, scratch_dir):
+    feed = os.path.join(scratch_dir, "growing")
+    lines_dir = os.path.join(feed, "raw_claims.parquet")
+    # Arrivals up to February first, then a later file with the March correction.
+    early = [r for r in ROWS if r[-1] < dt.datetime(2024, 3, 1)]
+    late = [r for r in ROWS if r[-1] >= dt.datetime(2024, 3, 1)]
+    spark.createDataFrame(early, RAW_CLAIMS).coalesce(1).write.mode("append").parquet(lines_dir)
+    first = _rows(IN.run_stream_claims_ingest(spark, feed))
+    assert {r[0] for r in first} == {"CLM1-1", "CLM1-2", "CLM2-1"}
+    daily_first = _rows(IN.run_claims_upsert_daily(spark, feed, days_per_merge=1))
+    assert daily_first == first
+    # New arrivals land as a new file; the stream continues from its checkpoint.
+    spark.createDataFrame(late, RAW_CLAIMS).coalesce(1).write.mode("append").parquet(lines_dir)
+    second = _rows(IN.run_stream_claims_ingest(spark, feed))
+    assert second == _rows(IN.current_lines_from_batch(spark.read.parquet(lines_dir)))
+    assert {r[0] for r in second} == {"CLM1-1", "CLM1-2", "CLM2-1"}
+    assert _rows(IN.run_claims_upsert_daily(spark, feed, days_per_merge=1)) == second
+    monthly = _rows(IN.run_stream_monthly_paid(spark, feed))
+    assert monthly == [("2024-01", 7, 3, 7 * 1000 + 200)]
