@@ -295,6 +295,12 @@ def run_paid_by_diagnosis_category(spark: SparkSession, data_dir: str) -> DataFr
     return FT.paid_by_diagnosis_category(b.fact_claims(), b.dim_diagnosis)
 
 
+def run_denied_claims_by_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denial counts, rates and denied billed dollars per procedure code and
+    month; reads staged lines only, so no dimension join is needed."""
+    return FT.denied_claims_by_procedure(ClaimsBuild(spark, data_dir).stg_claims)
+
+
 def run_provider_cost_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     b = ClaimsBuild(spark, data_dir)
     return FT.provider_cost_efficiency(b.fact_claims(), b.dim_provider)

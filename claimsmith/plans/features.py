@@ -422,3 +422,28 @@ def provider_cost_efficiency(fact: DataFrame, dim_provider_df: DataFrame) -> Dat
         .alias("payment_rate_pct"),
     )
     return sort_report(out, F.col("total_paid").desc_nulls_last(), "provider_name", "specialty")
+
+
+def denied_claims_by_procedure(claims: DataFrame) -> DataFrame:
+    """Claim lines, denied lines, denial rate and denied billed dollars per
+    procedure code and service month, from staged claim lines, ordered by
+    month and code.  A line is denied when its status, trimmed and
+    upper-cased, is DENIED (staging upper-cases but keeps padding); lines
+    without a procedure code or service date form their own groups.  One
+    grouped aggregate whose counts and sums are taken map-side, so a code
+    holding most of the lines is reduced before the shuffle."""
+    denied = C.normalize_code("claim_status") == F.lit("DENIED")
+    g = claims.groupBy(
+        F.date_format("service_date", "yyyy-MM").alias("year_month"), "procedure_code",
+    ).agg(
+        F.count(F.lit(1)).alias("claim_line_count"),
+        F.count_if(denied).alias("denied_line_count"),
+        F.sum(F.when(denied, F.col("billed_amount_cents"))).alias("_denied_billed_cents"),
+    )
+    return sort_report(g.select(
+        "year_month", "procedure_code", "claim_line_count", "denied_line_count",
+        C.round_ratio(F.col("denied_line_count") * F.lit(100), F.col("claim_line_count"), 2)
+        .alias("denial_rate_pct"),
+        (F.coalesce("_denied_billed_cents", F.lit(0)).cast("decimal(38,0)") / F.lit(100))
+        .cast(MONEY_SUM).alias("denied_billed_amount"),
+    ), F.col("year_month").asc_nulls_last(), F.col("procedure_code").asc_nulls_last())

@@ -516,6 +516,18 @@ SELECT provider_name, specialty, CAST(total_claims AS BIGINT) AS total_claims, t
   {round_div('total_paid * 10000', 'total_billed * 100', 2)} AS payment_rate_pct
 FROM by_provider ORDER BY total_paid DESC NULLS LAST"""
 
+DENIED_CLAIMS_BY_PROCEDURE_SQL = _with(STG_CLAIMS) + f""",
+by_code_month AS (
+  SELECT strftime(service_date, '%Y-%m') AS year_month, procedure_code,
+    count(*) AS claim_line_count,
+    count(*) FILTER (WHERE upper(trim(claim_status, ' ')) = 'DENIED') AS denied_line_count,
+    sum(billed_amount_cents) FILTER (WHERE upper(trim(claim_status, ' ')) = 'DENIED') AS denied_cents
+  FROM stg_claims GROUP BY ALL)
+SELECT year_month, procedure_code, claim_line_count, denied_line_count,
+  {round_div('denied_line_count * 100', 'claim_line_count', 2)} AS denial_rate_pct,
+  CAST(CAST(coalesce(denied_cents, 0) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(28,2)) AS denied_billed_amount
+FROM by_code_month ORDER BY year_month NULLS LAST, procedure_code NULLS LAST"""
+
 RISK_PROFILE_BACKTEST_SQL = "WITH " + STAR_CTES + """,
 dates AS (SELECT CAST(d AS DATE) AS as_of FROM range(DATE '2023-07-01', DATE '2025-01-02', INTERVAL 1 MONTH) t(d)),
 per_date AS (

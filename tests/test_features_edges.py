@@ -77,3 +77,23 @@ def test_rounding_of_means_is_exact(spark):
                                "s decimal(28,2), n long")
     got = [r[0] for r in df.select(C.exact_mean(C.col("s"), 2, C.col("n"))).collect()]
     assert got == [Decimal("0.003333"), Decimal("-0.006667"), Decimal("0.666667")]
+
+
+def test_denials_per_procedure_and_month(spark):
+    # Made-up staged claim lines: padded and mixed-case statuses, a missing
+    # status, code and billed amount, and a month without denials.
+    lines = spark.createDataFrame([
+        ("C1", "99213", dt.date(2024, 1, 5), "DENIED", 12345),
+        ("C2", "99213", dt.date(2024, 1, 9), "DENIED ", 55),
+        ("C3", "99213", dt.date(2024, 1, 31), "PAID", 999),
+        ("C4", "99213", dt.date(2024, 2, 1), None, 100),
+        ("C5", None, dt.date(2024, 1, 2), " DENIED", None),
+        ("C6", None, dt.date(2024, 1, 3), "PENDING", 40),
+    ], "claim_id string, procedure_code string, service_date date, claim_status string, "
+       "billed_amount_cents bigint")
+    rows = [tuple(r) for r in FT.denied_claims_by_procedure(lines).collect()]
+    assert rows == [
+        ("2024-01", "99213", 3, 2, Decimal("66.67"), Decimal("124.00")),
+        ("2024-01", None, 2, 1, Decimal("50.00"), Decimal("0.00")),
+        ("2024-02", "99213", 1, 0, Decimal("0.00"), Decimal("0.00")),
+    ]

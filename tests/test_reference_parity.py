@@ -35,6 +35,7 @@ CASES = {
     "utilization_summary": (B.run_utilization_summary, R.UTILIZATION_SUMMARY_SQL),
     "paid_by_diagnosis_category": (B.run_paid_by_diagnosis_category, R.PAID_BY_DIAGNOSIS_CATEGORY_SQL),
     "provider_cost_efficiency": (B.run_provider_cost_efficiency, R.PROVIDER_COST_EFFICIENCY_SQL),
+    "denied_claims_by_procedure": (B.run_denied_claims_by_procedure, R.DENIED_CLAIMS_BY_PROCEDURE_SQL),
     "risk_profile_backtest": (B.run_risk_profile_backtest, R.RISK_PROFILE_BACKTEST_SQL),
 }
 
