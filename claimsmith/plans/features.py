@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsmith.functions import columns as C
@@ -447,3 +447,51 @@ def denied_claims_by_procedure(claims: DataFrame) -> DataFrame:
         (F.coalesce("_denied_billed_cents", F.lit(0)).cast("decimal(38,0)") / F.lit(100))
         .cast(MONEY_SUM).alias("denied_billed_amount"),
     ), F.col("year_month").asc_nulls_last(), F.col("procedure_code").asc_nulls_last())
+
+
+def payment_lag_by_plan_month(claims: DataFrame, patients: DataFrame,
+                              patient_rows_bound: int | None = None) -> DataFrame:
+    """Days from service to payment per service month and the patient's plan
+    type: paid lines, mean lag (exact, 2 places) and the median and 90th
+    percentile lag by nearest rank (the smallest lag whose running line count
+    reaches that share of the group).  Lines without a paid date drop out;
+    lines of unknown patients or without a plan form the NULL plan group.
+
+    Lines are first counted per (month, plan, lag) with map-side partial
+    counts, so no group's lines are ever gathered: the running counts are a
+    window over one group's distinct lag values, which the range of payment
+    delays bounds, not the number of lines.  ``patients`` must hold one row
+    per patient id; it is broadcast only behind ``patient_rows_bound`` or a
+    capped count."""
+    plans = broadcast_if_small(
+        patients.select(F.col("patient_id").alias("_plan_patient"), "plan_type"),
+        upper_bound=patient_rows_bound)
+    lag = C.days_between("service_date", "paid_date")
+    per_lag = (claims.where(lag.isNotNull())
+               .join(plans, F.col("patient_id") == F.col("_plan_patient"), "left")
+               .groupBy(F.date_format("service_date", "yyyy-MM").alias("year_month"), "plan_type",
+                        lag.alias("days_to_payment"))
+               .agg(F.count(F.lit(1)).alias("_lines")))
+    group = Window.partitionBy("year_month", "plan_type")
+    running = per_lag.select(
+        "year_month", "plan_type", "days_to_payment", "_lines",
+        F.sum("_lines").over(group.orderBy("days_to_payment")
+                             .rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
+        F.sum("_lines").over(group).alias("_total"),
+    )
+
+    def nearest_rank(share_num: int, share_den: int) -> F.Column:
+        reached = F.col("_upto") * F.lit(share_den) >= F.col("_total") * F.lit(share_num)
+        return F.min(F.when(reached, F.col("days_to_payment")))
+
+    g = running.groupBy("year_month", "plan_type").agg(
+        F.max("_total").alias("paid_line_count"),
+        F.sum(F.col("_lines") * F.col("days_to_payment")).alias("_lag_days"),
+        nearest_rank(1, 2).alias("median_days_to_payment"),
+        nearest_rank(9, 10).alias("p90_days_to_payment"),
+    )
+    return sort_report(g.select(
+        "year_month", "plan_type", "paid_line_count",
+        C.round_ratio(F.col("_lag_days"), F.col("paid_line_count"), 2).alias("avg_days_to_payment"),
+        "median_days_to_payment", "p90_days_to_payment",
+    ), F.col("year_month").asc_nulls_last(), F.col("plan_type").asc_nulls_last())

@@ -97,3 +97,20 @@ def test_denials_per_procedure_and_month(spark):
         ("2024-01", None, 2, 1, Decimal("50.00"), Decimal("0.00")),
         ("2024-02", "99213", 1, 0, Decimal("0.00"), Decimal("0.00")),
     ]
+
+
+def test_payment_lag_nearest_rank(spark):
+    # Made-up staged lines and patients: ten paid lags for one plan, an
+    # unpaid line, and a line of a patient missing from the patient table.
+    day = dt.date(2024, 3, 1)
+    lags = [5, 1, 3, 3, 9, 2, 30, 4, 3, 7]
+    rows = [("p1", day, day + dt.timedelta(days=d)) for d in lags]
+    rows += [("p1", day, None), ("p9", dt.date(2024, 4, 2), dt.date(2024, 4, 1))]
+    lines = spark.createDataFrame(rows, "patient_id string, service_date date, paid_date date")
+    patients = spark.createDataFrame([("p1", "HMO"), ("p2", "PPO")], "patient_id string, plan_type string")
+    got = [tuple(r) for r in FT.payment_lag_by_plan_month(lines, patients).collect()]
+    ordered = sorted(lags)
+    assert got == [
+        ("2024-03", "HMO", 10, Decimal("6.70"), ordered[4], ordered[8]),
+        ("2024-04", None, 1, Decimal("-1.00"), -1, -1),
+    ]
