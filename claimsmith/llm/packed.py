@@ -25,25 +25,31 @@ def packed_schema(names: list[str]) -> str:
 
 
 def pack(part: np.ndarray, columns: Columns) -> pa.RecordBatch:
-    """One row for each part that has entries."""
+    """One row for each part that has entries. Signed numbers are kept as steps from one entry to the next, which compress well."""
     order = np.argsort(part, kind="stable")
     part = part[order]
     first = np.flatnonzero(np.diff(part, prepend=-1))
     cuts = np.append(first, len(part))
     blobs = []
     for values in columns.values():
+        values = values[order]
+        if values.dtype.kind == "i" and len(values):
+            steps = np.diff(values, prepend=values[:1])
+            steps[first] = values[first]
+            values = steps
         offsets = pa.py_buffer((cuts * values.itemsize).astype(np.int32).tobytes())
-        blobs.append(pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(values[order].tobytes())]))
+        blobs.append(pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(values.tobytes())]))
     return pa.RecordBatch.from_arrays([pa.array(part[first].astype(np.int32)), *blobs], names=["part", *columns])
 
 
 def unpack(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> Columns:
     """All entries of a partition."""
-    found = {name: [] for name in types}
+    found = {name: [np.zeros(0, kind)] for name, kind in types.items()}
     for batch in batches:
-        for name in types:
-            found[name] += [x.as_buffer() for x in batch.column(name)]
-    return {name: np.concatenate([np.frombuffer(b, kind) for b in found[name]] or [np.zeros(0, kind)]) for name, kind in types.items()}
+        for name, kind in types.items():
+            blobs = [np.frombuffer(x.as_buffer(), kind) for x in batch.column(name)]
+            found[name] += [np.cumsum(b, dtype=kind) for b in blobs] if np.dtype(kind).kind == "i" else blobs
+    return {name: np.concatenate(blobs) for name, blobs in found.items()}
 
 
 def exchange(packed: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
