@@ -32,6 +32,7 @@ LOOKALIKES = str.maketrans("013457@$", "oieastas")
 MAX_TRAINING_TEXTS = 16_000
 MAX_TERMS = 4_000
 PREFIX_LENGTHS = (4, 5, 6)
+TREES, TREE_DEPTH = 8, 3
 THRESHOLD = 0.3
 NEAR_WORDS = 6
 N_FEATURES = 14
@@ -147,17 +148,18 @@ def train(examples: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityM
     drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
     few = cut_lineage(examples.where(drawn < 1_000_000 * min(1.0, max_texts / max(n, 1))).dropDuplicates(["text"]))
     part = F.pmod(F.xxhash64("text"), F.lit(10))
-    lexicon = learn_lexicon(few.where(part < 4))
-    rest = cut_lineage(with_features(few.where(part >= 4), lexicon).select("features", F.col("toxic").cast("double").alias("label"), part.alias("part")))
+    lexicon = learn_lexicon(few.where(part < 6))
+    rest = cut_lineage(with_features(few.where(part >= 6), lexicon).select("features", F.col("toxic").cast("double").alias("label"), part.alias("part")))
     kinds = {(r["fit"], r["label"]) for r in rest.select((F.col("part") < 8).alias("fit"), "label").distinct().collect()}
     if not {(True, 0.0), (True, 1.0)} <= kinds:
         return ToxicityModel(lexicon)
-    trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, subsamplingRate=0.8, seed=7).fit(rest.where("part < 8").coalesce(8))
+    trees = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, stepSize=0.4, minInstancesPerNode=5, seed=7).fit(rest.where("part < 8").coalesce(2))
     calibration = None
     if {(False, 0.0), (False, 1.0)} <= kinds:
         held = trees.transform(rest.where("part >= 8")).withColumn("raw", vector_to_array("probability")[1])
         calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="calibrated").fit(held.select("raw", "label"))
-    return ToxicityModel(lexicon, trees, calibration)
+    # Trees and calibration have learned how far to trust a lexicon on texts it has not seen; now it may learn from all.
+    return ToxicityModel(learn_lexicon(few), trees, calibration)
 
 
 def labelled_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
