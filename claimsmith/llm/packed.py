@@ -24,21 +24,30 @@ def packed_schema(names: list[str]) -> str:
     return ", ".join(["part int", *(f"{n} binary" for n in names)])
 
 
+def _by_byte(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: the many equal high bytes then compress to almost nothing."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_bytes(blob: memoryview, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def pack(part: np.ndarray, columns: Columns) -> pa.RecordBatch:
-    """One row for each part that has entries. Signed numbers are kept as steps from one entry to the next, which compress well."""
+    """One row for each part that has entries. Signed numbers are kept as steps from one entry to the next."""
     order = np.argsort(part, kind="stable")
     part = part[order]
     first = np.flatnonzero(np.diff(part, prepend=-1))
     cuts = np.append(first, len(part))
     blobs = []
     for values in columns.values():
-        values = values[order]
+        values = np.ascontiguousarray(values[order])
         if values.dtype.kind == "i" and len(values):
             steps = np.diff(values, prepend=values[:1])
             steps[first] = values[first]
             values = steps
-        offsets = pa.py_buffer((cuts * values.itemsize).astype(np.int32).tobytes())
-        blobs.append(pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(values.tobytes())]))
+        blobs.append(pa.array([_by_byte(values[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()))
     return pa.RecordBatch.from_arrays([pa.array(part[first].astype(np.int32)), *blobs], names=["part", *columns])
 
 
@@ -47,7 +56,7 @@ def unpack(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> Columns
     found = {name: [np.zeros(0, kind)] for name, kind in types.items()}
     for batch in batches:
         for name, kind in types.items():
-            blobs = [np.frombuffer(x.as_buffer(), kind) for x in batch.column(name)]
+            blobs = [_from_bytes(x.as_buffer(), kind) for x in batch.column(name)]
             found[name] += [np.cumsum(b, dtype=kind) for b in blobs] if np.dtype(kind).kind == "i" else blobs
     return {name: np.concatenate(blobs) for name, blobs in found.items()}
 
