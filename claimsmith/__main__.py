@@ -26,7 +26,7 @@ from claimsmith.operators.history import HistoryError
 from claimsmith.plans import approx_jobs, build, history_jobs, operations, quality_jobs
 from claimsmith.plans import staging as ST
 from claimsmith.sources.inputs import scan_source
-from claimsmith.sources.storage import publish_table
+from claimsmith.sources.storage import publish_table, table_exists
 from claimsmith.streaming import ingest
 
 JOB_MODULES = [build, history_jobs, quality_jobs, operations, ingest, approx_jobs]
@@ -74,6 +74,8 @@ def _snapshot(spark: SparkSession, args) -> None:
     else:
         source = history_jobs.provider_snapshot_source(scan_source(spark, args.data_dir, "raw_providers"))
         key, tracked = "npi", history_jobs.PROVIDER_TRACKED
+    if table_exists(spark, args.out):
+        raise HistoryError(f"{args.out} already holds a table; name a new folder")
     history = spark.read.parquet(args.history) if args.history else None
     result = history_jobs.snapshot_run(history, source, key, tracked, args.run_ts, args.out, args.strategy)
     print(f"{result.count()} versions stored at {args.out}")

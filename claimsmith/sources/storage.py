@@ -1,8 +1,8 @@
 """Where jobs store their tables, and how.
 
 Stored tables live under the session's checkpoint folder
-(``spark.checkpoint.dir``), which a cluster points at shared storage; when it
-is unset the SQL warehouse folder is used.  Paths are derived from the job
+(``spark.checkpoint.dir``), which a cluster must point at shared storage; a
+session on one machine may leave it unset and then uses the SQL warehouse folder.  Paths are derived from the job
 name, the input folder and the parameters, so a rerun with the same
 arguments replaces exactly the tables an earlier, possibly interrupted, run
 wrote.  Every write replaces its target in full.
@@ -14,6 +14,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STORE_FOLDER = "claimsmith"
 
@@ -28,6 +29,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     namespace = spark.conf.get(NAMESPACE_CONF, None)
     root = root.rstrip("/")
@@ -52,19 +55,12 @@ CODE_FINGERPRINT = _code_fingerprint()
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Names, sizes and modification times of the files under ``data_dir``
-    (one file listing, bounded by the number of files, not their size)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(data_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return data_dir
-    files = fs.listFiles(path, True)
-    entries = []
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "\n".join(sorted(entries))
+    """A digest of the paths, sizes and modification times of the files under
+    ``data_dir``.  Spark lists them and reduces the list to one row; no file is
+    opened."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(data_dir)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+    return ":".join(map(str, files.agg(F.count("*"), F.sum("file")).first()))
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str, *params: object,
@@ -75,10 +71,10 @@ def job_folder(spark: SparkSession, job: str, data_dir: str, *params: object,
 
     Incremental jobs pass ``track_inputs=False``: their folder holds progress
     (stream checkpoints, applied-batch markers) that must carry over when new
-    files arrive in the input folder, so only the folder's path identifies
-    it."""
-    inputs = input_fingerprint(spark, data_dir) if track_inputs else ""
-    identity = [CODE_FINGERPRINT, data_dir, inputs, *map(str, params)]
+    files arrive in the input folder or the library changes, so only the
+    folder's path identifies it."""
+    inputs = [CODE_FINGERPRINT, input_fingerprint(spark, data_dir)] if track_inputs else []
+    identity = [data_dir, *inputs, *map(str, params)]
     digest = hashlib.sha1("\x1f".join(identity).encode()).hexdigest()[:20]
     return os.path.join(work_root(spark), STORE_FOLDER, job, digest)
 

@@ -1,0 +1,83 @@
+"""Stored tables that grow batch by batch and survive a stop at any point.
+
+A table is a set of Parquet folders, its parts, and a log whose newest entry
+names the parts that count. A change first writes a new part and then adds one
+log entry, so readers see all of it or nothing, and no part that counts is ever
+touched. Each entry also names the input files applied so far, by path and
+modification time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_PARTS = 16
+FILE_SCHEMA = "file string, modified timestamp"
+
+def with_file(df: DataFrame) -> DataFrame:
+    """`df`, read from files, with the path (`file`) and modification time (`modified`) of each row's file."""
+    return df.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified"))
+
+
+class TableLog:
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._fs = self._hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _entries(self) -> list[str]:
+        found = self._fs.globStatus(self._hadoop.Path(f"{self.path}/log/*.json"))
+        return sorted(s.getPath().getName() for s in found or ())
+
+    def state(self) -> dict:
+        """The newest entry: `parts` and `files` are folders, further keys are the job's own progress."""
+        entries = self._entries()
+        if not entries:
+            return {"number": 0, "parts": [], "files": []}
+        stored = self.spark.read.text(f"{self.path}/log/{entries[-1]}", wholetext=True).first()[0]
+        return json.loads(stored) | {"number": int(entries[-1].removesuffix(".json"))}
+
+    def commit(self, state: dict) -> None:
+        """Adds an entry. Renaming makes it visible in one step, and fails if another run added the same one."""
+        number = state["number"] + 1
+        draft, final = (self._hadoop.Path(f"{self.path}/log/{name}") for name in (f"draft-{uuid.uuid4()}", f"{number:012d}.json"))
+        out = self._fs.create(draft, False)
+        out.write(bytearray(json.dumps({k: v for k, v in state.items() if k != "number"}).encode()))
+        out.close()
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise RuntimeError(f"{self.path} was changed by another run")
+
+    def _write(self, df: DataFrame, kind: str) -> str:
+        folder = f"{self.path}/{kind}-{uuid.uuid4()}"
+        df.write.parquet(folder)
+        return folder
+
+    def rows(self) -> DataFrame:
+        """All rows of the parts that count."""
+        parts = self.state()["parts"]
+        return self.spark.read.schema(self.schema).parquet(*parts) if parts else self.spark.createDataFrame([], self.schema)
+
+    def files(self) -> DataFrame:
+        """(file, modified) of the input files applied so far."""
+        folders = self.state()["files"]
+        return self.spark.read.schema(FILE_SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], FILE_SCHEMA)
+
+    def new_rows(self, df: DataFrame) -> DataFrame:
+        """Rows of `df` (with file and modified) whose file, in its present state, was not applied yet."""
+        return df.join(self.files(), ["file", "modified"], "left_anti")
+
+    def append(self, rows: DataFrame | None, files: DataFrame | None, reduce: Callable[[DataFrame], DataFrame], **progress: object) -> None:
+        """Adds a part with `rows`, and `files` to those applied. Many parts are first reduced to one new one."""
+        state = self.state()
+        parts = [*state["parts"], *([self._write(rows, "part")] if rows is not None else [])]
+        if len(parts) > MAX_PARTS:
+            parts = [self._write(reduce(self.spark.read.schema(self.schema).parquet(*parts)), "part")]
+        applied = [*state["files"], *([self._write(files.select("file", "modified").distinct(), "files")] if files is not None else [])]
+        if len(applied) > MAX_PARTS:
+            applied = [self._write(self.spark.read.schema(FILE_SCHEMA).parquet(*applied), "files")]
+        self.commit(state | {"parts": parts, "files": applied} | progress)

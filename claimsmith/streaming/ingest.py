@@ -8,16 +8,13 @@ Three jobs keep results current as claim lines arrive:
 * ``claims_upsert_daily`` merges the feed one arrival day at a time into the
   same kind of table, as a scheduled batch job would.
 * ``stream_monthly_paid`` keeps running line counts, distinct claims and paid
-  totals per service month, with streaming de-duplication state for the
-  distinct claims.
-
-The stored current-lines tables are partitioned into hash buckets of their key.  A merge
-rewrites only the buckets its batch touches: the merged buckets are written
-to a staging folder first and then swapped in with a dynamic partition
-overwrite, so the table is never read and overwritten by the same write.
-Merges keep the newest row per key, which makes re-applying a batch a no-op;
-together with the stream checkpoint (or the progress markers of the daily
-job) a restart after a stop neither loses nor repeats rows.
+  totals per service month.
+
+Every batch adds a part to a stored table and names the input files it came
+from, by path and modification time, in the same step. So a stop at any point
+loses nothing, a replayed batch adds nothing, and a feed file that is replaced
+by a newer one is read again. The current rows are resolved on reading; after
+some batches the parts are reduced to one.
 """
 
 from __future__ import annotations
@@ -33,51 +30,31 @@ from claimsmith.operators.relational import latest_per_key, newest_first
 from claimsmith.plans import staging as ST
 from claimsmith.schemas import RAW_CLAIMS
 from claimsmith.sources.inputs import input_path, scan_source
-from claimsmith.sources.storage import job_folder, table_exists
+from claimsmith.sources.storage import job_folder
+from claimsmith.sources.table_log import TableLog, with_file
 
-BUCKETS = 16
 RAW_CLAIM_COLUMNS = [f.name for f in RAW_CLAIMS.fields]
 # Columns that break ties between versions received at the same instant.
 CLAIM_TIE_COLUMNS = [c for c in RAW_CLAIM_COLUMNS if c != "received_at"]
+VERSION_SCHEMA = "claim_line_id string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_CLAIMS.fields)
+MONTHLY_SCHEMA = "file string, modified timestamp, year_month string, claim_id string, claim_lines long, paid_cents long"
 
 
-def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def merge_into_buckets(spark: SparkSession, table: str, staging: str, updates: DataFrame,
-                       key: str, order: Sequence[Column], buckets: int = BUCKETS) -> None:
-    """Merge ``updates`` into the bucketed table at ``table``, keeping one row
-    per ``key``: the one with the smallest ``order``.  Only touched buckets
-    are rewritten."""
-    updates = updates.withColumn("_bucket", bucket_of(F.col(key), buckets))
-    # At most ``buckets`` values: the list of partitions to rewrite.
-    touched = sorted(r[0] for r in updates.select("_bucket").distinct().collect())
-    if not touched:
-        return
-    if table_exists(spark, table):
-        current = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
-        rows = current.unionByName(updates.select(*current.columns))
-    else:
-        rows = updates
-    merged = latest_per_key(rows, [key, "_bucket"], order)
-    merged.write.mode("overwrite").partitionBy("_bucket").parquet(staging)
-    staged = spark.read.parquet(staging)
-    if table_exists(spark, table):
-        # Replace only the touched buckets.  This write leaves no commit
-        # marker of its own, so the marker is renewed once it has finished.
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(table))
-        _mark_committed(spark, table)
-    else:
-        staged.write.mode("overwrite").partitionBy("_bucket").parquet(table)
-
-
-def _mark_committed(spark: SparkSession, table: str) -> None:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(table, "_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(marker, True).close()
+def follow_feed(spark: SparkSession, data_dir: str, table: TableLog, apply, checkpoint: str,
+                max_files_per_trigger: int) -> None:
+    """Pass every feed file that ``table`` has not applied yet to ``apply``.
+
+    The stream finds new files. It knows files by path only, so files that were
+    replaced since are read afterwards."""
+    def batch_of(rows: DataFrame, batch_id: int | None = None) -> None:
+        rows = table.new_rows(rows)
+        if not rows.isEmpty():
+            apply(rows)
+
+    query = (with_file(claim_feed(spark, data_dir, max_files_per_trigger)).writeStream.foreachBatch(batch_of)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    batch_of(with_file(scan_source(spark, data_dir, "raw_claims")))
 
 
 def claim_feed(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -123,69 +100,53 @@ def current_lines_from_batch(raw: DataFrame) -> DataFrame:
                                                latest_version_order()))
 
 
+def latest_versions(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, ["claim_line_id"], latest_version_order()).select("claim_line_id", *RAW_CLAIM_COLUMNS)
+
+
 def run_stream_claims_ingest(spark: SparkSession, data_dir: str,
                              max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the claim-line feed into a stored current-lines table and return
     it, staged.  The stream reads the feed's files with their declared schema
-    and stops when it has caught up; its checkpoint records progress, so a
-    rerun continues after the last committed micro-batch."""
+    and stops when it has caught up; a rerun continues with the files not yet
+    applied."""
     folder = job_folder(spark, "stream_claims_ingest", data_dir, track_inputs=False)
-    table = f"{folder}/current_lines"
-    source = claim_feed(spark, data_dir, max_files_per_trigger)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_buckets(spark, table, f"{folder}/staging/batch={batch_id}",
-                           raw_claim_versions(batch), "claim_line_id", latest_version_order())
-
-    query = (source.writeStream.foreachBatch(upsert)
-             .option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if not table_exists(spark, table):
-        return current_lines_from_batch(spark.createDataFrame([], RAW_CLAIMS))
-    return staged_current_lines(spark.read.parquet(table))
+    table = TableLog(spark, f"{folder}/current_lines", VERSION_SCHEMA)
+    follow_feed(spark, data_dir, table,
+                lambda rows: table.append(latest_versions(raw_claim_versions(rows)), rows, latest_versions),
+                f"{folder}/checkpoint", max_files_per_trigger)
+    return staged_current_lines(latest_versions(table.rows()))
 
 
 def run_claims_upsert_daily(spark: SparkSession, data_dir: str, days_per_merge: int = 256) -> DataFrame:
     """Merge the feed into a stored current-lines table one arrival day at a
-    time, oldest first.  Consecutive days may share one merge
+    time, oldest first.  Only rows of files not yet applied are read, whatever
+    their arrival day.  Consecutive days may share one merge
     (``days_per_merge``); since the newest version always wins the result does
-    not depend on that grouping.  A progress marker is stored after each merge
-    and a restart resumes at the first day not yet applied."""
-    raw = scan_source(spark, data_dir, "raw_claims").withColumn("_day", F.to_date("received_at"))
+    not depend on that grouping.  A restart resumes at the first day of these
+    files that is not yet merged."""
     folder = job_folder(spark, "claims_upsert_daily", data_dir, track_inputs=False)
-    table, progress = f"{folder}/current_lines", f"{folder}/applied"
+    table = TableLog(spark, f"{folder}/current_lines", VERSION_SCHEMA)
+    rows = table.new_rows(with_file(scan_source(spark, data_dir, "raw_claims")))
+    day = F.to_date("received_at")
     # One row per arrival day: bounded by the calendar, not by the data.
-    days = sorted(r[0] for r in raw.select("_day").distinct().collect())
-    done = _applied_through(spark, progress)
-    pending = [d for d in days if done is None or d > done]
-    for i in range(0, len(pending), days_per_merge):
-        group = pending[i:i + days_per_merge]
-        # A range on the arrival stamp itself, so the filter reaches the scan.
-        start = C.as_timestamp(_dt.datetime.combine(group[0], _dt.time()))
-        end = C.as_timestamp(_dt.datetime.combine(group[-1] + _dt.timedelta(days=1), _dt.time()))
-        batch = raw.where((F.col("received_at") >= start) & (F.col("received_at") < end)).drop("_day")
-        merge_into_buckets(spark, table, f"{folder}/staging/through={group[-1]}",
-                           raw_claim_versions(batch), "claim_line_id", latest_version_order())
-        _mark_committed(spark, f"{progress}/through={group[-1]}")
-    if not table_exists(spark, table):
-        return current_lines_from_batch(spark.createDataFrame([], RAW_CLAIMS))
-    return staged_current_lines(spark.read.parquet(table))
-
-
-def _applied_through(spark: SparkSession, progress: str) -> _dt.date | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(progress)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    done = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("through=") and table_exists(spark, st.getPath().toString()):
-            done.append(_dt.date.fromisoformat(name.split("=", 1)[1]))
-    # Markers are written only after their merge has finished.
-    return max(done) if done else None
+    days = sorted(r[0] for r in rows.select(day).distinct().collect())
+    if days:
+        pending = rows.agg(F.count("*"), F.sum(F.xxhash64("file", "modified").cast("decimal(38,0)"))).first()
+        batch_name = f"{pending[0]}-{pending[1]}"
+        state = table.state()
+        if state.get("merging") == batch_name:
+            days = [d for d in days if d > _dt.date.fromisoformat(state["through"])]
+        for i in range(0, len(days), days_per_merge):
+            group = days[i:i + days_per_merge]
+            # A range on the arrival stamp itself, so the filter reaches the scan.
+            start = C.as_timestamp(_dt.datetime.combine(group[0], _dt.time()))
+            end = C.as_timestamp(_dt.datetime.combine(group[-1] + _dt.timedelta(days=1), _dt.time()))
+            batch = rows.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+            table.append(latest_versions(raw_claim_versions(batch)), None, latest_versions,
+                         merging=batch_name, through=group[-1].isoformat())
+        table.append(None, rows, latest_versions, merging=None, through=None)
+    return staged_current_lines(latest_versions(table.rows()))
 
 
 # ---------------------------------------------------------------- monthly paid
@@ -193,47 +154,29 @@ def _applied_through(spark: SparkSession, progress: str) -> _dt.date | None:
 def run_stream_monthly_paid(spark: SparkSession, data_dir: str,
                             max_files_per_trigger: int = 1) -> DataFrame:
     """Running claim-line counts, distinct claims and paid cents per service
-    month, kept up to date by two streaming queries over the staged feed.
-
-    One is stateless: each micro-batch adds its line counts and paid cents per
-    month.  The other keeps Spark's streaming de-duplication state on
-    (service month, claim), so each micro-batch sees only the claims new to a
-    month and adds their count.  Every micro-batch writes its monthly deltas to
-    a folder of its own batch id, replacing it if the batch is replayed, so a
-    restart neither loses nor double-counts rows; the monthly figures are the
-    sums of the deltas.  Per-batch work is proportional to the batch, not to
-    the history, and no watermark is set: lines arriving years late still
-    update their month.
+    month, kept up to date as the feed streams in.
+
+    Each micro-batch stores its lines and paid cents per feed file, month and
+    claim, so its work is proportional to the batch.  The months are summed on
+    reading, where a file that was replaced counts in its newest state only.
+    No watermark is set: lines arriving years late still update their month.
     """
     folder = job_folder(spark, "stream_monthly_paid", data_dir, track_inputs=False)
-    staged = ST.stg_claims(claim_feed(spark, data_dir, max_files_per_trigger)).select(
-        F.date_format("service_date", "yyyy-MM").alias("year_month"), "claim_id", "paid_amount_cents")
-
-    def deltas(name: str, measures: list[Column]):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            (batch.groupBy("year_month").agg(*measures)
-             .write.mode("overwrite").parquet(f"{folder}/deltas/{name}/batch={batch_id}"))
-        return write
-
-    lines = (staged.writeStream.foreachBatch(deltas("lines", [
-                 F.count(F.lit(1)).alias("claim_lines"),
-                 F.sum("paid_amount_cents").alias("paid_cents")]))
-             .option("checkpointLocation", f"{folder}/checkpoint/lines")
-             .trigger(availableNow=True).start())
-    claims = (staged.select("year_month", "claim_id").dropDuplicates(["year_month", "claim_id"])
-              .writeStream.foreachBatch(deltas("claims", [F.count(F.lit(1)).alias("claims")]))
-              .option("checkpointLocation", f"{folder}/checkpoint/claims")
-              .trigger(availableNow=True).start())
-    lines.awaitTermination()
-    claims.awaitTermination()
-    line_deltas = spark.read.schema("year_month string, claim_lines long, paid_cents long") \
-        .parquet(f"{folder}/deltas/lines")
-    claim_deltas = spark.read.schema("year_month string, claims long").parquet(f"{folder}/deltas/claims")
-    per_month = (line_deltas.select("year_month", "claim_lines", "paid_cents", F.lit(0).alias("claims"))
-                 .unionByName(claim_deltas.select("year_month", F.lit(0).alias("claim_lines"),
-                                                  F.lit(None).cast("long").alias("paid_cents"),
-                                                  "claims")))
-    return per_month.groupBy("year_month").agg(
+    table = TableLog(spark, f"{folder}/claim_months", MONTHLY_SCHEMA)
+
+    def apply(rows: DataFrame) -> None:
+        staged = rows.where(F.col("claim_id").isNotNull()).select(
+            "file", "modified", F.date_format("service_date", "yyyy-MM").alias("year_month"), "claim_id",
+            C.to_cents("paid_amount").alias("paid_cents"))
+        sums = staged.groupBy("file", "modified", "year_month", "claim_id").agg(
+            F.count(F.lit(1)).alias("claim_lines"), F.sum("paid_cents").alias("paid_cents"))
+        table.append(sums, rows, lambda df: df)
+
+    follow_feed(spark, data_dir, table, apply, f"{folder}/checkpoint", max_files_per_trigger)
+    newest = table.files().groupBy("file").agg(F.max("modified").alias("modified"))
+    per_claim = (table.rows().join(newest, ["file", "modified"]).groupBy("year_month", "claim_id")
+                 .agg(F.sum("claim_lines").alias("claim_lines"), F.sum("paid_cents").alias("paid_cents")))
+    return per_claim.groupBy("year_month").agg(
         F.sum("claim_lines").cast("bigint").alias("claim_lines"),
-        F.sum("claims").cast("bigint").alias("claims"),
+        F.count(F.lit(1)).cast("bigint").alias("claims"),
         F.sum("paid_cents").cast("bigint").alias("paid_cents"))

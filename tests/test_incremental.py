@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 from claimsmith.schemas import RAW_CLAIMS
+from claimsmith.sources.table_log import TableLog
 from claimsmith.streaming import ingest as IN
 
 
@@ -63,16 +64,69 @@ def test_stream_matches_batch_and_restarts_cleanly(spark, scratch_dir):
     assert _rows(IN.run_stream_claims_ingest(spark, feed)) == streamed
 
 
-def test_merge_is_idempotent(spark, scratch_dir):
-    raw = spark.createDataFrame(ROWS, RAW_CLAIMS)
-    table = os.path.join(scratch_dir, "t")
-    versions = IN.raw_claim_versions(raw)
-    IN.merge_into_buckets(spark, table, os.path.join(scratch_dir, "s1"), versions, "claim_line_id",
-                          IN.latest_version_order())
-    once = _rows(spark.read.parquet(table))
-    IN.merge_into_buckets(spark, table, os.path.join(scratch_dir, "s2"), versions, "claim_line_id",
-                          IN.latest_version_order())
-    assert _rows(spark.read.parquet(table)) == once
+def _append(spark, rows, path):
+    spark.createDataFrame(rows, RAW_CLAIMS).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_line_arriving_later_on_an_applied_day(spark, scratch_dir):
+    feed = os.path.join(scratch_dir, "late")
+    path = os.path.join(feed, "raw_claims.parquet")
+    _append(spark, [_line("CLM1", 1, dt.datetime(2024, 1, 10, 9))], path)
+    assert len(_rows(IN.run_claims_upsert_daily(spark, feed))) == 1
+    _append(spark, [_line("CLM9", 1, dt.datetime(2024, 1, 10, 15))], path)
+    assert {r[0] for r in _rows(IN.run_claims_upsert_daily(spark, feed))} == {"CLM1-1", "CLM9-1"}
+
+
+def test_single_feed_file_replaced_by_a_longer_one(spark, scratch_dir):
+    feed = os.path.join(scratch_dir, "single")
+    os.makedirs(feed)
+    for n, day in ((3, 1), (len(ROWS), 2)):
+        part = os.path.join(scratch_dir, f"part{n}")
+        _append(spark, ROWS[:n], part)
+        file = next(f for f in os.listdir(part) if f.startswith("part-"))
+        target = os.path.join(feed, "raw_claims.parquet")
+        os.replace(os.path.join(part, file), target)
+        os.utime(target, (day * 86400, day * 86400))
+        expected = _rows(IN.current_lines_from_batch(spark.createDataFrame(ROWS[:n], RAW_CLAIMS)))
+        assert _rows(IN.run_stream_claims_ingest(spark, feed)) == expected
+        assert _rows(IN.run_claims_upsert_daily(spark, feed)) == expected
+        keyed = [r for r in ROWS[:n] if r[0]]
+        assert _rows(IN.run_stream_monthly_paid(spark, feed)) == [
+            ("2024-01", len(keyed), len({r[0] for r in keyed}), int(sum(r[11] for r in keyed) * 100))]
+
+
+def test_stop_during_any_step_of_a_merge(spark, scratch_dir, monkeypatch):
+    feed = _write_feed(spark, os.path.join(scratch_dir, "stopped"))
+    expected = _rows(IN.current_lines_from_batch(spark.createDataFrame(ROWS, RAW_CLAIMS)))
+    write, commit = TableLog._write, TableLog.commit
+    for step in range(8):
+        left = [step]
+
+        def stopping(original):
+            def run(*args):
+                left[0] -= 1
+                if left[0] < 0:
+                    raise InterruptedError
+                return original(*args)
+            return run
+
+        monkeypatch.setattr(TableLog, "_write", stopping(write))
+        monkeypatch.setattr(TableLog, "commit", stopping(commit))
+        try:
+            IN.run_claims_upsert_daily(spark, feed, days_per_merge=2)
+        except InterruptedError:
+            pass
+    monkeypatch.undo()
+    assert _rows(IN.run_claims_upsert_daily(spark, feed, days_per_merge=2)) == expected
+
+
+def test_many_batches_are_reduced_to_few_parts(spark, scratch_dir):
+    table = TableLog(spark, os.path.join(scratch_dir, "t"), IN.VERSION_SCHEMA)
+    versions = IN.latest_versions(IN.raw_claim_versions(spark.createDataFrame(ROWS, RAW_CLAIMS)))
+    for _ in range(18):
+        table.append(versions, None, IN.latest_versions)
+    assert len(table.state()["parts"]) == 2
+    assert _rows(IN.latest_versions(table.rows())) == _rows(versions)
 
 
 def test_stream_monthly_paid_counts_every_line(spark, scratch_dir):
