@@ -301,13 +301,6 @@ def run_denied_claims_by_procedure(spark: SparkSession, data_dir: str) -> DataFr
     return FT.denied_claims_by_procedure(ClaimsBuild(spark, data_dir).stg_claims)
 
 
-def run_payment_lag_by_plan_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment lag per service month and plan type: paid lines, mean, median
-    and 90th percentile days from service to payment."""
-    b = ClaimsBuild(spark, data_dir)
-    return FT.payment_lag_by_plan_month(b.stg_claims, b.stg_patients, b.row_bounds["patients"])
-
-
 def run_provider_cost_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     b = ClaimsBuild(spark, data_dir)
     return FT.provider_cost_efficiency(b.fact_claims(), b.dim_provider)

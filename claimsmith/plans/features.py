@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimsmith.functions import columns as C
 from claimsmith.operators import aggregates as AG
 from claimsmith.functions.calendar import CALENDAR_END, CALENDAR_START
+from claimsmith.operators.history import join_point_in_time
 from claimsmith.operators.relational import (
     attach_features, broadcast_if_small, percentile_at_least, percentile_at_most,
     percentile_value, period_over_period, sort_report, with_percent_ranks,
@@ -449,26 +450,21 @@ def denied_claims_by_procedure(claims: DataFrame) -> DataFrame:
     ), F.col("year_month").asc_nulls_last(), F.col("procedure_code").asc_nulls_last())
 
 
-def payment_lag_by_plan_month(claims: DataFrame, patients: DataFrame,
-                              patient_rows_bound: int | None = None) -> DataFrame:
-    """Days from service to payment per service month and the patient's plan
-    type: paid lines, mean lag (exact, 2 places) and the median and 90th
+def payment_lag_by_plan_month(claims: DataFrame, patient_history: DataFrame) -> DataFrame:
+    """Days from service to payment per service month and the plan type the
+    patient had on the service date: paid lines, mean lag (exact, 2 places) and the median and 90th
     percentile lag by nearest rank (the smallest lag whose running line count
     reaches that share of the group).  Lines without a paid date drop out;
-    lines of unknown patients or without a plan form the NULL plan group.
+    lines without a known plan on that date form the NULL plan group.
 
     Lines are first counted per (month, plan, lag) with map-side partial
     counts, so no group's lines are ever gathered: the running counts are a
     window over one group's distinct lag values, which the range of payment
-    delays bounds, not the number of lines.  ``patients`` must hold one row
-    per patient id; it is broadcast only behind ``patient_rows_bound`` or a
-    capped count."""
-    plans = broadcast_if_small(
-        patients.select(F.col("patient_id").alias("_plan_patient"), "plan_type"),
-        upper_bound=patient_rows_bound)
+    delays bounds, not the number of lines."""
     lag = C.days_between("service_date", "paid_date")
-    per_lag = (claims.where(lag.isNotNull())
-               .join(plans, F.col("patient_id") == F.col("_plan_patient"), "left")
+    paid = claims.where(lag.isNotNull()).select("patient_id", "service_date", "paid_date")
+    per_lag = (join_point_in_time(paid, patient_history, "patient_id", "patient_id",
+                                  C.midnight("service_date"), ["plan_type"])
                .groupBy(F.date_format("service_date", "yyyy-MM").alias("year_month"), "plan_type",
                         lag.alias("days_to_payment"))
                .agg(F.count(F.lit(1)).alias("_lines")))

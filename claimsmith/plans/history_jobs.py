@@ -18,6 +18,7 @@ from claimsmith.plans import staging as ST
 from claimsmith.plans import star as SR
 from claimsmith.plans.build import DEFAULT_RUN_TS, ClaimsBuild
 from claimsmith.sources.inputs import Inputs
+from claimsmith.plans.features import payment_lag_by_plan_month
 from claimsmith.sources.storage import job_folder, publish_table, table_exists
 
 # Tracked columns: a change in any of them starts a new version.
@@ -305,6 +306,13 @@ def run_claims_patient_point_in_time(spark: SparkSession, data_dir: str) -> Data
                                 ["scd_id", "city", "state", "zip_code", "plan_type"])
 
 
+def run_payment_lag_by_plan_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment lag per service month and the plan type held at service: paid
+    lines, mean, median and 90th percentile days from service to payment."""
+    return payment_lag_by_plan_month(ClaimsBuild(spark, data_dir).stg_claims,
+                                     run_patient_history_from_changes(spark, data_dir))
+
+
 def run_claims_provider_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim line with the provider practice valid on its service date."""
     lines = ClaimsBuild(spark, data_dir).stg_claims.select(

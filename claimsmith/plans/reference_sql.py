@@ -528,23 +528,6 @@ SELECT year_month, procedure_code, claim_line_count, denied_line_count,
   CAST(CAST(coalesce(denied_cents, 0) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(28,2)) AS denied_billed_amount
 FROM by_code_month ORDER BY year_month NULLS LAST, procedure_code NULLS LAST"""
 
-PAYMENT_LAG_BY_PLAN_MONTH_SQL = _with(STG_CLAIMS, STG_PATIENTS) + f""",
-lags AS (
-  SELECT strftime(c.service_date, '%Y-%m') AS year_month, p.plan_type,
-    date_diff('day', c.service_date, c.paid_date) AS lag
-  FROM stg_claims c LEFT JOIN stg_patients p ON c.patient_id = p.patient_id
-  WHERE c.service_date IS NOT NULL AND c.paid_date IS NOT NULL),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY year_month, plan_type ORDER BY lag) AS rn,
-    count(*) OVER (PARTITION BY year_month, plan_type) AS n
-  FROM lags)
-SELECT year_month, plan_type, count(*) AS paid_line_count,
-  {round_div('sum(lag)', 'count(*)', 2)} AS avg_days_to_payment,
-  min(lag) FILTER (WHERE rn * 2 >= n) AS median_days_to_payment,
-  min(lag) FILTER (WHERE rn * 10 >= n * 9) AS p90_days_to_payment
-FROM ranked GROUP BY year_month, plan_type
-ORDER BY year_month NULLS LAST, plan_type NULLS LAST"""
-
 RISK_PROFILE_BACKTEST_SQL = "WITH " + STAR_CTES + """,
 dates AS (SELECT CAST(d AS DATE) AS as_of FROM range(DATE '2023-07-01', DATE '2025-01-02', INTERVAL 1 MONTH) t(d)),
 per_date AS (
@@ -682,6 +665,25 @@ FROM stg_claims c LEFT JOIN patient_versions v
   ON c.patient_id = v.patient_id AND v.valid_from <= CAST(c.service_date AS TIMESTAMP)
  AND (v.valid_to IS NULL OR CAST(c.service_date AS TIMESTAMP) < v.valid_to)"""
 
+PAYMENT_LAG_BY_PLAN_MONTH_SQL = "WITH" + PATIENT_VERSIONS_CTE + "," + STG_CLAIMS + f""",
+lags AS (
+  SELECT strftime(c.service_date, '%Y-%m') AS year_month, p.plan_type,
+    date_diff('day', c.service_date, c.paid_date) AS lag
+  FROM stg_claims c LEFT JOIN patient_versions p
+    ON c.patient_id = p.patient_id AND p.valid_from <= CAST(c.service_date AS TIMESTAMP)
+   AND (p.valid_to IS NULL OR CAST(c.service_date AS TIMESTAMP) < p.valid_to)
+  WHERE c.service_date IS NOT NULL AND c.paid_date IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year_month, plan_type ORDER BY lag) AS rn,
+    count(*) OVER (PARTITION BY year_month, plan_type) AS n
+  FROM lags)
+SELECT year_month, plan_type, count(*) AS paid_line_count,
+  {round_div('sum(lag)', 'count(*)', 2)} AS avg_days_to_payment,
+  min(lag) FILTER (WHERE rn * 2 >= n) AS median_days_to_payment,
+  min(lag) FILTER (WHERE rn * 10 >= n * 9) AS p90_days_to_payment
+FROM ranked GROUP BY year_month, plan_type
+ORDER BY year_month NULLS LAST, plan_type NULLS LAST"""
+
 CLAIMS_PROVIDER_POINT_IN_TIME_SQL = "WITH" + PROVIDER_VERSIONS_CTE + "," + STG_CLAIMS + """
 SELECT c.claim_line_id, c.provider_npi, c.service_date, c.paid_amount_cents,
   v.scd_id, v.practice_name, v.city, v.state, v.specialty_category

@@ -107,8 +107,12 @@ def test_payment_lag_nearest_rank(spark):
     rows = [("p1", day, day + dt.timedelta(days=d)) for d in lags]
     rows += [("p1", day, None), ("p9", dt.date(2024, 4, 2), dt.date(2024, 4, 1))]
     lines = spark.createDataFrame(rows, "patient_id string, service_date date, paid_date date")
-    patients = spark.createDataFrame([("p1", "HMO"), ("p2", "PPO")], "patient_id string, plan_type string")
-    got = [tuple(r) for r in FT.payment_lag_by_plan_month(lines, patients).collect()]
+    # p1 changed to another plan after these services.
+    start, change = dt.datetime(2020, 1, 1), dt.datetime(2024, 3, 2)
+    history = spark.createDataFrame(
+        [("p1", "HMO", start, change), ("p1", "PPO", change, None), ("p2", "PPO", start, None)],
+        "patient_id string, plan_type string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    got = [tuple(r) for r in FT.payment_lag_by_plan_month(lines, history).collect()]
     ordered = sorted(lags)
     assert got == [
         ("2024-03", "HMO", 10, Decimal("6.70"), ordered[4], ordered[8]),

@@ -17,6 +17,7 @@ CASES = {
     "providers_as_of": (HJ.run_providers_as_of, R.PROVIDERS_AS_OF_SQL),
     "patient_version_history": (HJ.run_patient_version_history, R.PATIENT_VERSION_HISTORY_SQL),
     "claims_patient_point_in_time": (HJ.run_claims_patient_point_in_time, R.CLAIMS_PATIENT_POINT_IN_TIME_SQL),
+    "payment_lag_by_plan_month": (HJ.run_payment_lag_by_plan_month, R.PAYMENT_LAG_BY_PLAN_MONTH_SQL),
     "claims_provider_point_in_time": (HJ.run_claims_provider_point_in_time, R.CLAIMS_PROVIDER_POINT_IN_TIME_SQL),
     "claims_current_patient": (HJ.run_claims_current_patient, R.CLAIMS_CURRENT_PATIENT_SQL),
     "fact_claims_versioned": (HJ.run_fact_claims_versioned, R.FACT_CLAIMS_VERSIONED_SQL),

@@ -36,7 +36,6 @@ CASES = {
     "paid_by_diagnosis_category": (B.run_paid_by_diagnosis_category, R.PAID_BY_DIAGNOSIS_CATEGORY_SQL),
     "provider_cost_efficiency": (B.run_provider_cost_efficiency, R.PROVIDER_COST_EFFICIENCY_SQL),
     "denied_claims_by_procedure": (B.run_denied_claims_by_procedure, R.DENIED_CLAIMS_BY_PROCEDURE_SQL),
-    "payment_lag_by_plan_month": (B.run_payment_lag_by_plan_month, R.PAYMENT_LAG_BY_PLAN_MONTH_SQL),
     "risk_profile_backtest": (B.run_risk_profile_backtest, R.RISK_PROFILE_BACKTEST_SQL),
 }
 
