@@ -930,3 +930,43 @@ SELECT strftime(d, '%Y-%m-%d') AS date_key, d AS full_date, CAST(year(d) AS INTE
   dayofweek(d) IN (0, 6) AS is_weekend, d = DATE '2025-01-01' AS is_today,
   strftime(d, '%Y-%m') AS year_month, CAST(year(d) AS VARCHAR) || '-Q' || CAST(quarter(d) AS VARCHAR) AS year_quarter
 FROM (SELECT CAST(t.d AS DATE) AS d FROM range(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY) t(d))"""
+
+# ---------------------------------------------------------------- trends
+
+PROVIDER_READMISSIONS_SQL = "WITH " + STAR_CTES + f""",
+inpatient AS (SELECT * FROM stg_claims WHERE place_of_service = 21 AND patient_id IS NOT NULL),
+stay_starts AS (
+  SELECT DISTINCT a.patient_id, a.service_date AS s FROM inpatient a
+  WHERE NOT EXISTS (SELECT 1 FROM inpatient b WHERE b.patient_id = a.patient_id AND b.service_date = a.service_date - 1)),
+placed AS (
+  SELECT i.patient_id, i.provider_npi, i.service_date,
+    (SELECT max(s) FROM stay_starts x WHERE x.patient_id = i.patient_id AND x.s <= i.service_date) AS s
+  FROM inpatient i),
+stays AS (SELECT patient_id, s, max(service_date) AS e FROM placed GROUP BY ALL),
+judged AS (
+  SELECT a.*, EXISTS (SELECT 1 FROM stays b WHERE b.patient_id = a.patient_id AND b.s > a.e AND b.s <= a.e + 30) AS again
+  FROM stays a WHERE e <= DATE '2024-12-01'),
+seen AS (SELECT DISTINCT p.provider_npi, j.patient_id, j.s, j.again FROM placed p JOIN judged j ON p.patient_id = j.patient_id AND p.s = j.s)
+SELECT d.npi, d.provider_full_name, d.specialty_category, count(*) AS stays,
+  CAST(count(*) FILTER (WHERE again) AS BIGINT) AS readmissions,
+  {round_div('100 * count(*) FILTER (WHERE again)', 'count(*)', 2)} AS readmission_rate_pct
+FROM seen JOIN dim_provider d ON d.npi = seen.provider_npi GROUP BY ALL"""
+
+QUALITY_REPORT_TREND_SQL = """
+WITH best AS (
+  SELECT site, build_date, test_name, failures FROM test_results
+  QUALIFY row_number() OVER (PARTITION BY site, build_date, test_name
+    ORDER BY finished_at DESC NULLS LAST, failures DESC NULLS LAST) = 1),
+nights AS (SELECT DISTINCT site, build_date FROM test_results),
+listed AS (
+  SELECT n.site, n.build_date, t.test_name FROM nights n
+  JOIN (SELECT site, test_name, min(build_date) AS d FROM test_results GROUP BY ALL) t ON t.site = n.site AND t.d <= n.build_date),
+judged AS (
+  SELECT l.*, b.failures, CASE WHEN b.failures > 0 THEN 'warn' WHEN b.failures IS NULL THEN 'not run' ELSE 'pass' END AS status
+  FROM listed l LEFT JOIN best b USING (site, build_date, test_name)),
+passed AS (
+  SELECT *, max(CASE WHEN status = 'pass' THEN build_date END) OVER (PARTITION BY site, test_name ORDER BY build_date) AS last_pass FROM judged)
+SELECT site, build_date, test_name, failures, status,
+  CASE WHEN status = 'warn' THEN min(CASE WHEN status = 'warn' THEN build_date END)
+    OVER (PARTITION BY site, test_name, last_pass) END AS failing_since
+FROM passed"""

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 INPUT_TABLES = ["raw_claims", "raw_patients", "raw_providers", "ref_icd10_codes",
-                "ref_cpt_codes", "authorized_patients"]
+                "ref_cpt_codes", "authorized_patients", "test_results"]
 
 
 def _norm(v):
