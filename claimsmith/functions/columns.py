@@ -151,10 +151,23 @@ def safe_ratio(num: Column, num_scale: int, den: Column, den_scale: int,
     return round_ratio(n, d, places, out_type)
 
 
+#: A billion dollars.
+ORDINARY_CENTS = 100_000_000_000
+
+
 def payment_rate(paid_cents: Column | str, billed_cents: Column | str) -> Column:
-    """Paid as a percentage of billed at 2 places; 0 unless billed > 0."""
+    """Paid as a percentage of billed at 2 places, rounded half away from
+    zero; 0 unless billed > 0.
+
+    Amounts below ORDINARY_CENTS fit 64-bit integers throughout, which take a
+    fraction of the time of exact decimals."""
     paid, billed = col(paid_cents), col(billed_cents)
-    rate = round_ratio(paid * F.lit(100), billed, 2, "decimal(18,2)")
+    exact = round_ratio(paid * F.lit(100), billed, 2, "decimal(18,2)")
+    hundredths = F.call_function("div", F.abs(paid) * F.lit(20_000) + billed, billed * F.lit(2))
+    signed = F.when(paid < 0, -hundredths).otherwise(hundredths)
+    quick = (signed.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
+    ordinary = (F.abs(paid) < ORDINARY_CENTS) & (billed < ORDINARY_CENTS)
+    rate = F.when(ordinary, quick).otherwise(exact)
     return F.when(billed > 0, rate).otherwise(F.lit(Decimal("0.00")).cast("decimal(18,2)"))
 
 

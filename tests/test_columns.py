@@ -118,3 +118,12 @@ def test_mask_keeps_last_four_code_points(spark):
     rows = [("MBR12345678",), ("abc",), ("MBRé1234",), (None,)]
     assert _one(spark, C.mask_text("m"), "m string", rows) == ["XXX-XX-5678", "XXX-XX-abc",
                                                                 "XXX-XX-1234", None]
+
+
+def test_payment_rate_of_ordinary_and_very_large_amounts(spark):
+    # 1/32 is 3.125 %, half-way between two hundredths.
+    rows = [(1, 32, "3.13"), (-1, 32, "-3.13"), (1, 3, "33.33"), (-2, 3, "-66.67"), (5, 0, "0.00"), (5, -10, "0.00"), (None, 10, None), (5, None, "0.00"),
+            (0, 7, "0.00"), (2 * 10**12, 3 * 10**12, "66.67"), (-10**12, 32 * 10**12, "-3.13"), (99_999_999_999, 1, "9999999999900.00")]
+    df = spark.createDataFrame([r[:2] for r in rows], "paid long, billed long")
+    got = [r[0] for r in df.select(C.payment_rate("paid", "billed")).collect()]
+    assert got == [None if r[2] is None else Decimal(r[2]) for r in rows]
