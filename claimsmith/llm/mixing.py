@@ -51,37 +51,39 @@ def fill_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFra
 
 
 def mix(df: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, max_epochs: float = 2.0, seed: int = SEED) -> DataFrame:
-    """(doc_id, source, size, source_size, target, taken) for every row of `df` (doc_id, source, size).
+    """Every row of `df` (doc_id, source, size, ...) with columns source_size, target and taken.
 
     The mix has `share` times the words of all sources. `taken` counts the words
     it takes from a row, repeats included: whole repetitions for all rows of a
     source, one more for a seeded choice of them, and a part of one row that
     meets the target exactly. No row gives more than max_epochs times its size,
-    and a rerun takes the same. Rows without words give none.
+    and a rerun takes the same. Rows without words give none. Each row is planned
+    by itself, so doc_id may be null or repeated; a column `text` helps to tell such rows apart.
     """
-    sizes = cut_lineage(df.select("doc_id", "source", "size"))
-    n_bins = math.isqrt(sizes.count()) + 1
-    sizes = sizes.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).withColumn("bin", F.pmod("draw", F.lit(n_bins)))
-    plan = (fill_targets(cyclic_weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights), share, max_epochs)
+    n_bins = math.isqrt(df.count()) + 1
+    told_apart = [c for c in ("doc_id", "size", "text") if c in df.columns]
+    rows = df.withColumn("draw", F.xxhash64(F.lit(seed), *told_apart)).withColumn("bin", F.pmod("draw", F.lit(n_bins)))
+    # Running totals in two steps, over bins and then inside the one bin where the extra words run out: no source is ever sorted whole.
+    bins = cut_lineage(rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size")))
+    plan = (fill_targets(cyclic_weights(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")), weights), share, max_epochs)
             .withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
             .withColumn("extra", F.round("target").cast("long") - F.col("epochs") * F.col("source_size")))
-    # Running totals in two steps, over bins and then inside the one bin where the extra words run out: no source is ever sorted whole.
     before = W.orderBy("bin").rowsBetween(W.unboundedPreceding, -1)
-    bins = sizes.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
     bins = bins.withColumn("before", F.coalesce(F.sum("bin_size").over(before.partitionBy("source")), F.lit(0)))
     cut = (bins.alias("b").join(plan.alias("p"), F.expr("b.source <=> p.source and b.before <= p.extra and p.extra < b.before + b.bin_size"))
            .select(F.col("b.source").alias("source"), F.col("bin").alias("last_bin"), (F.col("extra") - F.col("before")).alias("room")))
     plan = cut_lineage(plan.alias("p").join(cut.alias("c"), F.expr("p.source <=> c.source"), "left").select("p.*", "last_bin", "room"))
-    rows = sizes.alias("s").join(plan.alias("p"), F.expr("s.source <=> p.source")).select("s.*", *(f"p.{c}" for c in plan.columns if c != "source"))
-    last = F.sum("size").over(W.partitionBy("source").orderBy("draw", "doc_id").rowsBetween(W.unboundedPreceding, -1))
+    # One row per source: sent to all tasks, so that the rows themselves stay where they are.
+    rows = rows.alias("s").join(F.broadcast(plan).alias("p"), F.expr("s.source <=> p.source")).select("s.*", *(f"p.{c}" for c in plan.columns if c != "source"))
+    last = F.sum("size").over(W.partitionBy("source").orderBy("draw", *told_apart).rowsBetween(W.unboundedPreceding, -1))
     within = rows.where("bin = last_bin").withColumn("more", F.greatest(F.lit(0), F.least("size", F.col("room") - F.coalesce(last, F.lit(0)))))
     whole = rows.where("last_bin is null or bin <> last_bin").withColumn("more", F.when(F.col("bin") < F.col("last_bin"), F.col("size")).otherwise(0))
     return within.unionByName(whole).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("epochs") * F.col("size") + F.col("more")).cast("long").alias("taken"))
+        *df.columns, "source_size", "target", (F.col("epochs") * F.col("size") + F.col("more")).cast("long").alias("taken"))
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    mixed = mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    mixed = mix(docs.select("doc_id", "source", "text", word_count(F.col("text")).alias("size")))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")

@@ -35,12 +35,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: one row per whole repetition, and one with its first words for a part."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    taken = mix(sized).where("taken > 0").select("doc_id", "size", "taken").distinct()
+    """Each document as often as the mix takes it: one row per whole repetition, and one with its first words for a part.
+
+    Documents without an id, or that share one, are taken each by itself.
+    """
+    taken = mix(docs.withColumn("size", word_count(F.col("text")))).where("taken > 0")
     part = F.col("taken") % F.col("size")
     copies = F.concat(F.array_repeat(F.lit(0).cast("long"), F.floor(F.col("taken") / F.col("size")).cast("int")), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<bigint>")))
-    rows = docs.join(taken, "doc_id").withColumn("words", F.explode(copies))
+    rows = taken.withColumn("words", F.explode(copies))
     beginning = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.greatest(F.col("words"), F.lit(1)).cast("int")), " ")
     return rows.withColumn("text", F.when(F.col("words") > 0, beginning).otherwise(F.col("text"))).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

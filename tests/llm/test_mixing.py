@@ -1,6 +1,9 @@
 """Targets and words taken by the source mix."""
 
+from collections import Counter
+
 from claimsmith.llm.mixing import mix, word_count
+from corpus_pipeline import mix_sources
 
 
 def filled(sizes, weights, total, most):
@@ -43,3 +46,17 @@ def test_without_words_or_rows(spark):
 def test_word_count(spark):
     texts = spark.createDataFrame([(None,), ("",), (" \t",), ("a  b\n\x1c c　d",)], "text string")
     assert [r[0] for r in texts.select(word_count(texts["text"])).collect()] == [0, 0, 0, 4]
+
+
+def test_documents_without_an_id_or_with_a_shared_one(spark):
+    rows = [([None, 7, i][i % 3], " ".join([f"w{i}"] * (i % 9 + 1)), "en", "ab"[i % 2], 0) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = mix_sources(spark, docs, "").collect()
+    words = Counter(w for r in found for w in r["text"].split())
+    sizes = {f"w{i}": i % 9 + 1 for i in range(120)}
+    ids = {f"w{i}": r[0] for i, r in enumerate(rows)}
+    assert abs(words.total() - 1.5 * sum(sizes.values())) <= 2
+    assert all(words[w] <= 2 * n for w, n in sizes.items())
+    assert all(r["doc_id"] == ids[r["text"].split()[0]] for r in found)
+    # Source "a" is taken twice as a whole.
+    assert all(words[f"w{i}"] == 2 * sizes[f"w{i}"] for i in range(0, 120, 2))
