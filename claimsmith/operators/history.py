@@ -44,8 +44,7 @@ def empty_history(source: DataFrame) -> DataFrame:
 
 def validate_snapshot_input(history: DataFrame, source: DataFrame, key: str,
                             run_ts: _dt.datetime | str | None) -> None:
-    """Refuse NULL or repeated source keys, and a run time that is not after
-    every open version's start (the version key hashes the start)."""
+    """Refuse NULL or repeated source keys, and a run time before an open version's start."""
     src = source.agg(F.count_if(F.col(key).isNull()).alias("nulls"),
                      (F.count(F.col(key)) - F.count_distinct(F.col(key))).alias("repeats")).first()
     if src["nulls"]:
@@ -55,8 +54,22 @@ def validate_snapshot_input(history: DataFrame, source: DataFrame, key: str,
     if run_ts is not None:
         latest = history.where(F.col("valid_to").isNull()).agg(F.max("valid_from").alias("m")).first()["m"]
         ts = run_ts if isinstance(run_ts, _dt.datetime) else _dt.datetime.fromisoformat(str(run_ts))
-        if latest is not None and ts <= latest:
-            raise HistoryError(f"run time {ts} is not after the open version started {latest}")
+        if latest is not None and ts < latest:
+            raise HistoryError(f"run time {ts} is before the start of an open version, {latest}")
+
+
+def refuse_changes_at(history: DataFrame, following: DataFrame, run_ts: _dt.datetime | str) -> None:
+    """Refuse a run that changes a history in which versions already start at its own time.
+
+    A repeated run finds the same source and changes nothing. Other changes would
+    give an entity two versions with the same start, and so the same id. Every change
+    adds a version or closes one, which shows in the counts."""
+    ts = C.as_timestamp(run_ts)
+    counts = [F.count("*"), F.count("valid_to")]
+    if history.where(F.col("valid_to").isNull() & (F.col("valid_from") == ts)).isEmpty():
+        return
+    if history.agg(*counts).first() != following.agg(*counts).first():
+        raise HistoryError(f"versions that start at {run_ts} exist already, and this run at the same time would change them")
 
 
 def scd2_check(history: DataFrame, source: DataFrame, key: str, tracked: Sequence[str],

@@ -3,8 +3,8 @@ feature tables, for one input folder and one pair of as-of date and run time.
 
 ``ClaimsBuild`` composes the DataFrame functions of :mod:`staging`,
 :mod:`star` and :mod:`features` lazily; only ``stored_*`` members write.
-Stored tables go to a folder derived from the input files, the parameters
-and the code, so a rerun with the same arguments finds and reuses what an
+Each stored table has one lasting place per input folder and is replaced there
+in full. A rerun with the same inputs, parameters and code keeps what an
 earlier, possibly interrupted, run completed and writes only the rest.
 """
 
@@ -22,10 +22,10 @@ from claimsmith.plans import staging as ST
 from claimsmith.operators.relational import spread
 from claimsmith.plans import star as SR
 from claimsmith.sources.inputs import Inputs
-from claimsmith.sources.storage import input_fingerprint, job_folder, publish_table
+from claimsmith.sources.storage import made_from, publish_table, table_path
 
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
-# Input row counts by fingerprint of the input files.
+# Input row counts by what a build is made from.
 _ROW_BOUNDS: dict[str, dict[str, int]] = {}
 DEFAULT_RUN_TS = _dt.datetime(2025, 1, 1, 0, 0, 0)
 
@@ -46,12 +46,16 @@ class ClaimsBuild:
 
     # ------------------------------------------------------------ storage
 
-    def folder(self, job: str) -> str:
-        return job_folder(self.spark, job, self.data_dir, self.as_of, self.run_ts,
-                          self.calendar_start, self.calendar_end)
+    @cached_property
+    def made_from(self) -> str:
+        """What the build's tables are made from; the inputs are listed once per build."""
+        return made_from(self.spark, self.data_dir, self.as_of, self.run_ts,
+                         self.calendar_start, self.calendar_end)
 
-    def store(self, df: DataFrame, job: str, table: str) -> DataFrame:
-        return publish_table(df, f"{self.folder(job)}/{table}")
+    def store(self, df: DataFrame, job: str, table: str, *also_from: object) -> DataFrame:
+        """Replace a job's table; ``also_from`` names what it is made from besides the build's inputs."""
+        identity = "\x1f".join([self.made_from, *map(str, also_from)])
+        return publish_table(df, table_path(self.spark, job, self.data_dir, table), identity)
 
     @cached_property
     def row_bounds(self) -> dict[str, int]:
@@ -59,7 +63,7 @@ class ClaimsBuild:
         from one input and never has more rows.  Counting a Parquet scan reads
         only file footers, and the counts are kept for as long as the input
         files stay the same."""
-        key = input_fingerprint(self.spark, self.data_dir)
+        key = self.made_from
         if key not in _ROW_BOUNDS:
             counts = (self.inputs.raw_patients.select(F.lit("patients").alias("t"))
                       .unionByName(self.inputs.raw_providers.select(F.lit("providers").alias("t")))

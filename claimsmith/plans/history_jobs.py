@@ -19,7 +19,7 @@ from claimsmith.plans import star as SR
 from claimsmith.plans.build import DEFAULT_RUN_TS, ClaimsBuild
 from claimsmith.sources.inputs import Inputs
 from claimsmith.plans.features import payment_lag_by_plan_month
-from claimsmith.sources.storage import job_folder, publish_table, table_exists
+from claimsmith.sources.storage import job_folder, publish_table, read_table, table_exists
 
 # Tracked columns: a change in any of them starts a new version.
 PATIENT_TRACKED = ["address_line_1", "city", "state", "zip_code", "plan_type", "plan_name"]
@@ -105,18 +105,19 @@ def snapshot_run(history: DataFrame | None, source: DataFrame, key: str, tracked
                  updated_at: str = "source_updated_at") -> DataFrame:
     """One snapshot run: compare ``source`` with ``history`` (none on the
     first run), store the next history at ``target`` and return it as
-    stored.  Rerunning with the same history and run time rewrites the same
-    table."""
+    stored.  A target that is complete already is kept.  Repeating a run on the
+    history it stored changes nothing."""
     previous = history if history is not None else H.empty_history(source)
     if strategy == "check":
         H.validate_snapshot_input(previous, source, key, run_ts)
         nxt = H.scd2_check(previous, source, key, tracked, run_ts)
+        H.refuse_changes_at(previous, nxt, run_ts)
     elif strategy == "timestamp":
         H.validate_snapshot_input(previous, source, key, None)
         nxt = H.scd2_timestamp(previous, source, key, updated_at, run_ts)
     else:
         raise ValueError(f"unknown snapshot strategy {strategy!r}")
-    return publish_table(nxt, target)
+    return publish_table(nxt, target, target)
 
 
 def _two_runs(spark: SparkSession, folder: str, source_at, key: str, tracked: Sequence[str],
@@ -152,6 +153,17 @@ def run_provider_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
                      "npi", PROVIDER_TRACKED)
 
 
+SNAPSHOT_JOBS = {"patient_snapshot": run_patient_snapshot, "provider_snapshot": run_provider_snapshot}
+
+
+def captured_history(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where the latest run of a snapshot job stored its history; takes the snapshots if there are none."""
+    place = f"{job_folder(spark, job, data_dir)}/run={_stamp(SNAPSHOT_RUN_2)}"
+    if not table_exists(spark, place):
+        SNAPSHOT_JOBS[job](spark, data_dir)
+    return place
+
+
 def run_patient_snapshot_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient history over two runs where a version changes when the source
     update date advances, whatever the values."""
@@ -225,8 +237,8 @@ def replay(spark: SparkSession, changes: DataFrame, key: str, tracked: Sequence[
         if not table_exists(spark, target):
             lo, hi = C.as_timestamp(batch[0]), C.as_timestamp(batch[-1])
             part = changes.where((F.col("changed_at") >= lo) & (F.col("changed_at") <= hi))
-            publish_table(replay_batch(history, part, key, tracked, columns), target)
-        history = spark.read.parquet(target)
+            publish_table(replay_batch(history, part, key, tracked, columns), target, target)
+        history = read_table(spark, target)
     if history is None:
         return H.empty_history(changes.select(*columns))
     return history

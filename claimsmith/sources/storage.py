@@ -1,17 +1,18 @@
 """Where jobs store their tables, and how.
 
-Stored tables live under the session's checkpoint folder
-(``spark.checkpoint.dir``), which a cluster must point at shared storage; a
-session on one machine may leave it unset and then uses the SQL warehouse folder.  Paths are derived from the job
-name, the input folder and the parameters, so a rerun with the same
-arguments replaces exactly the tables an earlier, possibly interrupted, run
-wrote.  Every write replaces its target in full.
+A stored table has a lasting place: a folder under the session's checkpoint
+folder (``spark.checkpoint.dir``, which a cluster must point at shared storage; a
+session on one machine may leave it unset and then uses the SQL warehouse folder).
+Each time a table is replaced, Spark writes a new version beside the old one. The
+marker that Spark puts into a folder once all its files are there makes that version
+the current one, so readers find the old table or the new one, never a part of either.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,14 +64,31 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return ":".join(map(str, files.agg(F.count("*"), F.sum("file")).first()))
 
 
+def made_from(spark: SparkSession, data_dir: str, *params: object) -> str:
+    """What a stored table depends on: the input files, the parameters and the
+    code.  Lists the inputs, so a build asks once and passes the answer on."""
+    return "\x1f".join([CODE_FINGERPRINT, input_fingerprint(spark, data_dir), *map(str, params)])
+
+
+def data_set(data_dir: str) -> str:
+    """A name for the tables made from one input folder."""
+    data_dir = data_dir.rstrip("/")
+    return f"{os.path.basename(data_dir)}-{hashlib.sha1(data_dir.encode()).hexdigest()[:8]}"
+
+
+def table_path(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
+    """The lasting place of a job's table for one input folder."""
+    return f"{work_root(spark)}/{STORE_FOLDER}/{data_set(data_dir)}/{job}/{table}"
+
+
 def job_folder(spark: SparkSession, job: str, data_dir: str, *params: object,
                track_inputs: bool = True) -> str:
-    """Folder of one job run, keyed by the job, the input files, the
-    parameters and the code: the same inputs and parameters always map to
-    the same folder, and anything else to a new one.
+    """Folder of one run of a job whose earlier runs are kept, such as
+    snapshots: the same input files, parameters and code map to the same folder,
+    anything else to a new one.
 
     Incremental jobs pass ``track_inputs=False``: their folder holds progress
-    (stream checkpoints, applied-batch markers) that must carry over when new
+    (stream checkpoints, applied batches) that must carry over when new
     files arrive in the input folder or the library changes, so only the
     folder's path identifies it."""
     inputs = [CODE_FINGERPRINT, input_fingerprint(spark, data_dir)] if track_inputs else []
@@ -79,36 +97,88 @@ def job_folder(spark: SparkSession, job: str, data_dir: str, *params: object,
     return os.path.join(work_root(spark), STORE_FOLDER, job, digest)
 
 
-def publish_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
-                  reuse: bool = True) -> DataFrame:
-    """Store ``df`` as Parquet at ``path`` and return the stored table read
-    back (which also cuts the lineage).
+# ---------------------------------------------------------------- tables under a lasting name
 
-    Paths come from :func:`job_folder`, so a completely written table at
-    ``path`` already holds exactly this result: with ``reuse`` it is kept,
-    which makes a rerun after a stop resume where it stopped and never
-    rewrites files that another DataFrame may be reading.  An incomplete
-    table (no commit marker) is replaced in full."""
-    # Read back with the written schema: an empty result has no files to
-    # infer one from.
-    if reuse and table_exists(df.sparkSession, path):
-        return df.sparkSession.read.schema(df.schema).parquet(path)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+# Versions of a table that stay when newer ones are written: the current one and
+# those that a reader may still be busy with.
+KEPT_VERSIONS = 3
+# Versions written by this process, by table.  No others are ever removed.
+_WRITTEN: dict[str, list[str]] = {}
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` to SQL under ``name`` without storing it."""
-    df.createOrReplaceTempView(name)
-    return df
+def _folder(spark: SparkSession, path: str):
+    """The file system of ``path`` and ``path`` as it knows it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def _versions(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """(folder name, whether it is complete) of a table's versions, oldest first."""
+    fs, place = _folder(spark, path)
+    if not fs.exists(place):
+        return []
+    names = sorted(f.getPath().getName() for f in fs.listStatus(place) if f.isDirectory())
+    marker = spark._jvm.org.apache.hadoop.fs.Path
+    return [(n, bool(fs.exists(marker(f"{path}/{n}/_SUCCESS")))) for n in names if n.startswith("version-")]
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the table's newest complete version, or None."""
+    complete = [name for name, whole in _versions(spark, path) if whole]
+    return f"{path}/{complete[-1]}" if complete else None
+
+
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of a table that its readers no longer use: older versions, and
+    what stopped runs left behind.  A run removes only versions that it wrote
+    itself, so the others are yours to delete when no reader needs them."""
+    current = current_version(spark, path)
+    return [f"{path}/{name}" for name, _ in _versions(spark, path) if f"{path}/{name}" != current]
+
+
+def publish_table(df: DataFrame, path: str, identity: str = "",
+                  partition_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` in full and return it as stored, which
+    also cuts the lineage.
+
+    ``identity`` tells what the table is made from (:func:`made_from`).  When the
+    current version was made from the same, it is kept, so a rerun after a stop
+    resumes where it stopped.  An empty ``identity`` always writes."""
+    spark = df.sparkSession
+    # Read back with the written schema: an empty result has no files to infer one from.
+    read = spark.read.schema(df.schema)
+    digest = hashlib.sha1(identity.encode()).hexdigest()[:12] if identity else "new"
+    current = current_version(spark, path)
+    if identity and current and current.split("-")[-2] == digest:
+        return read.parquet(current)
+    versions = _versions(spark, path)
+    number = 1 + (int(versions[-1][0].split("-")[1]) if versions else 0)
+    target = f"{path}/version-{number:08d}-{digest}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(*partition_by).parquet(target)
+    _remove_superseded(spark, path, target)
+    return read.parquet(target)
+
+
+def _remove_superseded(spark: SparkSession, path: str, written: str) -> None:
+    own = _WRITTEN.setdefault(path, [])
+    own.append(written)
+    while len(own) > KEPT_VERSIONS:
+        fs, place = _folder(spark, own.pop(0))
+        fs.delete(place, True)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the table at ``path``; plain Parquet files are read as they are."""
+    return spark.read.parquet(current_version(spark, path) or path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completely written table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+    fs, place = _folder(spark, f"{path}/_SUCCESS")
+    return bool(fs.exists(place)) or current_version(spark, path) is not None
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` to SQL under ``name`` without storing it."""
+    df.createOrReplaceTempView(name)
+    return df

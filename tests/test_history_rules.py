@@ -55,12 +55,28 @@ def test_rerun_of_same_history_is_identical(spark, scratch_dir):
     assert first == again
 
 
+def test_repeated_run_changes_nothing(spark, scratch_dir):
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+
+    def run(history, rows, ts, name):
+        return HJ.snapshot_run(history, spark.createDataFrame(rows, SRC), "id", ["city"], ts, os.path.join(scratch_dir, name))
+
+    h1 = run(None, [("a", "X", "1"), ("b", "Y", "1")], t1, "first")
+    after = [("a", "Z", "1"), ("c", "V", "1")]
+    h2 = run(h1, after, t2, "second")
+    assert sorted(map(str, run(h2, after, t2, "again").collect())) == sorted(map(str, h2.collect()))
+    # A changed, a deleted and a new row at the time of the last run.
+    for i, changed in enumerate(([("a", "W", "1"), ("c", "V", "1")], [("a", "Z", "1")], [*after, ("d", "U", "1")])):
+        with pytest.raises(H.HistoryError):
+            run(h2, changed, t2, f"changed{i}")
+
+
 def test_rejects_bad_runs(spark, scratch_dir):
     t1 = dt.datetime(2024, 1, 1)
     h1 = _run(spark, scratch_dir, None, [("a", "X", "1")], t1)
     src = spark.createDataFrame([("a", "X", "1")], SRC)
     with pytest.raises(H.HistoryError):
-        H.validate_snapshot_input(h1, src, "id", t1)
+        H.validate_snapshot_input(h1, src, "id", t1 - dt.timedelta(days=1))
     with pytest.raises(H.HistoryError):
         H.validate_snapshot_input(h1, spark.createDataFrame([(None, "X", "1")], SRC), "id",
                                   dt.datetime(2024, 2, 1))
