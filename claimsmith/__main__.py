@@ -23,13 +23,13 @@ import sys
 from pyspark.sql import SparkSession
 
 from claimsmith.operators.history import HistoryError
-from claimsmith.plans import approx_jobs, build, history_jobs, operations, quality_jobs
+from claimsmith.plans import approx_jobs, build, forecasts, history_jobs, operations, quality_jobs, trends
 from claimsmith.plans import staging as ST
 from claimsmith.sources.inputs import scan_source
-from claimsmith.sources.storage import publish_table, table_exists
+from claimsmith.sources.storage import publish_table, read_table, table_exists
 from claimsmith.streaming import ingest
 
-JOB_MODULES = [build, history_jobs, quality_jobs, operations, ingest, approx_jobs]
+JOB_MODULES = [build, history_jobs, quality_jobs, operations, forecasts, trends, ingest, approx_jobs]
 
 
 def jobs() -> dict:
@@ -76,7 +76,7 @@ def _snapshot(spark: SparkSession, args) -> None:
         key, tracked = "npi", history_jobs.PROVIDER_TRACKED
     if table_exists(spark, args.out):
         raise HistoryError(f"{args.out} already holds a table; name a new folder")
-    history = spark.read.parquet(args.history) if args.history else None
+    history = read_table(spark, args.history) if args.history else None
     result = history_jobs.snapshot_run(history, source, key, tracked, args.run_ts, args.out, args.strategy)
     print(f"{result.count()} versions stored at {args.out}")
 
@@ -102,7 +102,7 @@ def main(argv: list[str] | None = None) -> int:
                 return 2
             df = registry[args.name](spark, args.data_dir)
             if args.out:
-                df = publish_table(df, args.out, reuse=False)
+                df = publish_table(df, args.out)
                 print(f"stored at {args.out}")
             df.show(args.show, truncate=False)
     except HistoryError as err:

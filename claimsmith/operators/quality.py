@@ -50,6 +50,13 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
             .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
 
 
+def mark_missing(child: DataFrame, column: str, parent: DataFrame, field: str, mark: str) -> DataFrame:
+    """All child rows with a flag ``mark``: whether their non-NULL ``column`` has no ``field`` in the parent."""
+    keys = broadcast_if_small(parent.select(F.col(field).alias("_parent_key")).where("_parent_key is not null").distinct())
+    return (child.join(keys, F.col(column) == F.col("_parent_key"), "left")
+            .withColumn(mark, F.col(column).isNotNull() & F.col("_parent_key").isNull()).drop("_parent_key"))
+
+
 def check_accepted_range(df: DataFrame, column: str, min_value=None, max_value=None,
                          inclusive: bool = True) -> DataFrame:
     """Rows whose value lies outside the bounds; NULL passes."""
@@ -63,13 +70,11 @@ def check_accepted_range(df: DataFrame, column: str, min_value=None, max_value=N
 
 
 def check_claim_amounts(fact: DataFrame) -> DataFrame:
-    """Fact lines with a negative paid or billed amount, one row per failure;
-    zero and NULL pass."""
-    cols = ["claim_key", "claim_id", "line_number", "paid_amount", "billed_amount"]
-    return union_violations([
-        (fact.where(F.col("paid_amount") < 0).select(*cols), "Negative paid amount detected"),
-        (fact.where(F.col("billed_amount") < 0).select(*cols), "Negative billed amount detected"),
-    ])
+    """Fact lines with a negative paid or billed amount, one row per failure,
+    from one pass; zero and NULL pass."""
+    return union_violations(fact.select("claim_key", "claim_id", "line_number", "paid_amount", "billed_amount"), {
+        "Negative paid amount detected": F.col("paid_amount") < 0,
+        "Negative billed amount detected": F.col("billed_amount") < 0})
 
 
 def npi_is_malformed(c: Column) -> Column:

@@ -209,13 +209,11 @@ def period_over_period(df: DataFrame, partition: Sequence[str], order: str,
 
 # ---------------------------------------------------------------- sets and order
 
-def union_violations(labelled: Sequence[tuple[DataFrame, str]], reason_col: str = "failure_reason") -> DataFrame:
-    """Stack row sets, each tagged with a reason; duplicates are kept."""
-    parts = [df.withColumn(reason_col, F.lit(reason)) for df, reason in labelled]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def union_violations(df: DataFrame, violations: dict[str, Column], reason_col: str = "failure_reason") -> DataFrame:
+    """The rows that meet any of the conditions, once per condition met and
+    tagged with its reason, from one pass over ``df``."""
+    reasons = F.array_compact(F.array(*[F.when(met, reason) for reason, met in violations.items()]))
+    return df.select("*", F.explode(reasons).alias(reason_col))
 
 
 def sort_report(df: DataFrame, *keys: Column | str) -> DataFrame:

@@ -4,14 +4,17 @@ them, and the quarantine of claim lines that fail the claim checks.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsmith.functions.columns import surrogate_key
 from claimsmith.operators import quality as Q
 from claimsmith.plans.build import ClaimsBuild
-from claimsmith.sources.storage import job_folder, publish_table
 
 # Columns declared NOT NULL on the inputs and the staged tables.
 NOT_NULL_CHECKS = [
@@ -39,23 +42,7 @@ UNIQUE_KEY_CHECKS = [
 ACCEPTED_GENDERS = ["M", "F", "U"]
 
 
-def _tables(b: ClaimsBuild, fact: DataFrame | None = None) -> dict[str, DataFrame]:
-    return {
-        "raw_claims": b.inputs.raw_claims,
-        "raw_patients": b.inputs.raw_patients,
-        "raw_providers": b.inputs.raw_providers,
-        "ref_icd10_codes": b.inputs.ref_icd10_codes,
-        "ref_cpt_codes": b.inputs.ref_cpt_codes,
-        "stg_claims": b.stg_claims,
-        "stg_patients": b.stg_patients,
-        "stg_providers": b.stg_providers,
-        "stg_diagnoses": b.stg_diagnoses,
-        "stg_procedures": b.stg_procedures,
-        "fact_claims": fact if fact is not None else b.fact_claims(),
-    }
-
-
-def not_null_report(tables: dict[str, DataFrame]) -> DataFrame:
+def not_null_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = [Q.null_counts(tables[t], t, cols) for t, cols in NOT_NULL_CHECKS]
     out = parts[0]
     for p in parts[1:]:
@@ -63,24 +50,31 @@ def not_null_report(tables: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("warn")))
 
 
-def unique_key_report(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [Q.check_unique(tables[t], c).select(
-        F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-        F.col(c).cast("string").alias("value"), "occurrences") for t, c in UNIQUE_KEY_CHECKS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def unique_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Repeated values of all declared unique columns.  Each table is read once:
+    its rows give one (table, column, value) row per column."""
+    columns: dict[str, list[str]] = {}
+    for table, column in UNIQUE_KEY_CHECKS:
+        columns.setdefault(table, []).append(column)
+    values = reduce(DataFrame.unionByName, [
+        tables[table].select(F.lit(table).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in names])))
+        for table, names in columns.items()])
+    return (values.where("value is not null").groupBy("table_name", "column_name", "value")
+            .agg(F.count("*").alias("occurrences")).where("occurrences > 1"))
 
 
 def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of the thirteen declared NOT NULL columns, one row each."""
-    return not_null_report(_tables(ClaimsBuild(spark, data_dir)))
+    return not_null_report(build_tables(ClaimsBuild(spark, data_dir)))
 
 
 def run_check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values repeated in the seven declared unique columns, with counts."""
-    return unique_key_report(_tables(ClaimsBuild(spark, data_dir)))
+    b = ClaimsBuild(spark, data_dir)
+    # The fact's keys are those of the staged lines: no dimension is needed for them.
+    keys = b.stg_claims.select(surrogate_key("claim_line_id").alias("claim_key"), "claim_line_id")
+    return unique_key_report(build_tables(b, {"fact_claims": keys}))
 
 
 def run_check_gender_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +85,15 @@ def run_check_gender_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_relationship_failures(fact: DataFrame, dim_patient: DataFrame,
                                dim_provider: DataFrame) -> DataFrame:
-    def failed(column: str, dim: DataFrame) -> DataFrame:
-        return Q.check_relationship(fact, column, dim, column).select(
-            "claim_key", "claim_line_id", F.lit(column).alias("column_name"),
-            F.col(column).alias("key_value"))
-    return failed("patient_key", dim_patient).unionByName(failed("provider_key", dim_provider))
+    """One row per missing key, from one pass over the fact."""
+    failing = fact.select("claim_key", "claim_line_id", "patient_key", "provider_key")
+    missing = []
+    for column, dim in (("patient_key", dim_patient), ("provider_key", dim_provider)):
+        failing = Q.mark_missing(failing, column, dim, column, f"_no_{column}")
+        missing.append(F.when(F.col(f"_no_{column}"), F.struct(F.lit(column).alias("column_name"),
+                                                               F.col(column).alias("key_value"))))
+    return (failing.select("claim_key", "claim_line_id", F.explode(F.array_compact(F.array(*missing))).alias("failure"))
+            .select("claim_key", "claim_line_id", "failure.*"))
 
 
 def run_check_fact_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +129,14 @@ class DeclaredTest:
     test: str          # not_null, unique, accepted_values, relationships, accepted_range, custom
     argument: object = None
 
+    @property
+    def test_type(self) -> str:
+        return "singular" if self.test == "custom" else "generic"
+
+    @property
+    def name(self) -> str:
+        return f"assert_{self.argument}" if self.test == "custom" else f"{self.test}_{self.table}_{self.column}"
+
 
 def _declared_tests() -> list[DeclaredTest]:
     t: list[DeclaredTest] = []
@@ -195,27 +201,34 @@ def _declared_tests() -> list[DeclaredTest]:
 DECLARED_TESTS = _declared_tests()
 
 
-def build_tables(b: ClaimsBuild, stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Every table the declared tests look at; ``stored`` replaces the lazily
-    computed ones with stored copies."""
-    tables = _tables(b, None)
-    tables.update({
-        "claims_enriched": b.claims_enriched,
-        "patient_demographics": b.patient_demographics,
-        "provider_details": b.provider_details,
-        "dim_date": b.dim_date, "dim_patient": b.dim_patient, "dim_provider": b.dim_provider,
-        "dim_procedure": b.dim_procedure, "dim_diagnosis": b.dim_diagnosis,
-    })
-    if stored:
-        tables.update(stored)
-    if "fact_claims" not in (stored or {}):
-        tables["fact_claims"] = b.stored_fact
-    for name, make in [("patient_risk_profile", b.patient_risk_profile),
-                       ("provider_quality_metrics", b.provider_quality_metrics),
-                       ("utilization_summary", b.utilization_summary)]:
-        if name not in tables:
-            tables[name] = make()
-    return tables
+class BuildTables(Mapping):
+    """Every table the declared tests look at, made when it is first asked for;
+    ``stored`` replaces computed ones with stored copies."""
+
+    def __init__(self, build: ClaimsBuild, stored: Mapping[str, DataFrame] | None = None):
+        self.build, self.known = build, dict(stored or {})
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.known:
+            b = self.build
+            if name.startswith(("raw_", "ref_")):
+                self.known[name] = getattr(b.inputs, name)
+            elif name == "fact_claims":
+                self.known[name] = b.stored_fact
+            else:
+                made = getattr(b, name)
+                self.known[name] = made if isinstance(made, DataFrame) else made()
+        return self.known[name]
+
+    def __iter__(self):
+        return iter(dict.fromkeys(t.table for t in DECLARED_TESTS))
+
+    def __len__(self) -> int:
+        return len(list(iter(self)))
+
+
+def build_tables(b: ClaimsBuild, stored: Mapping[str, DataFrame] | None = None) -> BuildTables:
+    return BuildTables(b, stored)
 
 
 def _row_level_failures(t: DeclaredTest, df: DataFrame):
@@ -236,67 +249,90 @@ def _row_level_failures(t: DeclaredTest, df: DataFrame):
     return None
 
 
-def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per declared test: where it is declared, the table, column and
-    kind of test, the number of failures and a status ('pass' or 'warn').
-    Failures only warn.
+def failures_per_test(tables: Mapping[str, DataFrame], tests: Collection[int]) -> DataFrame:
+    """(test_id, failures) of the chosen tests, named by their place in ``DECLARED_TESTS``.
 
-    Tests that look at one row at a time are folded into a single aggregation
-    pass per table; every uniqueness test shares one shuffle of (test, value)
-    pairs; only the relationship tests need their own (anti) joins.
+    Only tables that a chosen test needs are asked for.  Tests that look at one row
+    at a time are folded into a single aggregation pass per table, with the
+    relationship tests' keys marked in that pass; all uniqueness tests share one
+    shuffle of (test, value) pairs, to which each table gives its columns at once.
     """
-    tests = list(enumerate(DECLARED_TESTS))
+    by_table: dict[str, list[int]] = {}
+    for i in tests:
+        by_table.setdefault(DECLARED_TESTS[i].table, []).append(i)
     parts: list[DataFrame] = []
+    values: list[DataFrame] = []
+    for table, chosen in by_table.items():
+        rows, counts = tables[table], {}
+        for i in chosen:
+            t = DECLARED_TESTS[i]
+            if t.test == "relationships":
+                parent, field = t.argument
+                rows = Q.mark_missing(rows, t.column, tables[parent], field, f"_missing{i}")
+                counts[i] = F.count_if(F.col(f"_missing{i}"))
+            elif t.test != "unique":
+                counts[i] = _row_level_failures(t, rows)
+        if counts:
+            totals = rows.agg(*[c.alias(f"_f{i}") for i, c in counts.items()])
+            parts.append(totals.select(F.inline(F.array(*[
+                F.struct(F.lit(i).alias("test_id"), F.col(f"_f{i}").cast("bigint").alias("failures")) for i in counts]))))
+        if unique := [i for i in chosen if DECLARED_TESTS[i].test == "unique"]:
+            values.append(tables[table].select(F.inline(F.array(*[
+                F.struct(F.lit(i).alias("test_id"), F.col(DECLARED_TESTS[i].column).cast("string").alias("value")) for i in unique]))))
+    if values:
+        # A test without rows or repeated values must still be reported: a NULL value stands for each test.
+        unique = [i for i in tests if DECLARED_TESTS[i].test == "unique"]
+        every = values[0].sparkSession.range(1).select(
+            F.explode(F.array(*map(F.lit, unique))).alias("test_id"), F.lit(None).cast("string").alias("value"))
+        parts.append(reduce(DataFrame.unionByName, values, every).groupBy("test_id", "value").count()
+                     .groupBy("test_id").agg(F.count_if(F.col("value").isNotNull() & (F.col("count") > 1)).alias("failures")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _labels(of, tests: Collection[int]) -> F.Column:
+    """A text per test, looked up by test_id."""
+    return F.create_map(*[x for i in tests for x in (F.lit(i), F.lit(of(DECLARED_TESTS[i])).cast("string"))])[F.col("test_id")]
+
+
+def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per declared test: where it is declared, the table, column and
+    kind of test, the number of failures and a status ('pass' or 'warn').
+    Failures only warn."""
+    tests = range(len(DECLARED_TESTS))
+    return failures_per_test(tables, tests).orderBy("test_id").select(
+        _labels(lambda t: t.declared_on, tests).alias("declared_on"),
+        _labels(lambda t: t.table, tests).alias("table_name"),
+        _labels(lambda t: t.column, tests).alias("column_name"),
+        _labels(lambda t: t.test, tests).alias("test"), "failures",
+        F.lit("warn").alias("severity"), _status().alias("status"))
 
-    def labelled(i: int, failures) -> list:
-        t = DECLARED_TESTS[i]
-        return [F.lit(i).alias("test_id"), F.lit(t.declared_on).alias("declared_on"),
-                F.lit(t.table).alias("table_name"), F.lit(t.column).cast("string").alias("column_name"),
-                F.lit(t.test).alias("test"), failures.cast("bigint").alias("failures")]
-
-    by_table: dict[str, list[tuple[int, object]]] = {}
-    for i, t in tests:
-        expr = _row_level_failures(t, tables[t.table])
-        if expr is not None:
-            by_table.setdefault(t.table, []).append((i, expr))
-    for table, exprs in by_table.items():
-        agg = tables[table].agg(*[e.alias(f"_f{i}") for i, e in exprs])
-        rows = F.array(*[F.struct(*labelled(i, F.col(f"_f{i}"))) for i, _ in exprs])
-        parts.append(agg.select(F.inline(rows)))
-
-    unique = [(i, t) for i, t in tests if t.test == "unique"]
-    if unique:
-        values = None
-        for i, t in unique:
-            v = tables[t.table].select(F.lit(i).alias("_t"), F.col(t.column).cast("string").alias("_v")) \
-                .where(F.col("_v").isNotNull())
-            values = v if values is None else values.unionByName(v)
-        repeated = (values.groupBy("_t", "_v").agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.col("_n") > 1).groupBy("_t").agg(F.count(F.lit(1)).alias("_dups")))
-        ids = F.array(*[F.lit(i) for i, _ in unique])
-        spark = next(iter(tables.values())).sparkSession
-        labels = spark.range(1).select(F.explode(ids).alias("_t"))
-        joined = labels.join(repeated, "_t", "left")
-        cases = None
-        for i, t in unique:
-            cond = F.col("_t") == i
-            struct = F.struct(*labelled(i, F.coalesce(F.col("_dups"), F.lit(0))))
-            cases = F.when(cond, struct) if cases is None else cases.when(cond, struct)
-        parts.append(joined.select(cases.alias("r")).select("r.*"))
-
-    for i, t in tests:
-        if t.test == "relationships":
-            parent, field = t.argument
-            failing = Q.check_relationship(tables[t.table], t.column, tables[parent], field)
-            parts.append(failing.agg(F.count(F.lit(1)).alias("n")).select(*labelled(i, F.col("n"))))
 
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("test_id").select(
-        "declared_on", "table_name", "column_name", "test", "failures",
-        F.lit("warn").alias("severity"),
-        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("warn")).alias("status"))
+def _status() -> F.Column:
+    return F.when(F.col("failures") == 0, "pass").otherwise("warn")
+
+
+def select_tests(tables: Collection[str] | None = None, test_type: str | None = None) -> list[int]:
+    """Places in ``DECLARED_TESTS`` of the tests on ``tables`` (all if None) of
+    one type: 'generic' (a rule for a column), 'singular' (a query of its own) or None for both."""
+    if test_type not in (None, "generic", "singular"):
+        raise ValueError(f"unknown test type {test_type!r}")
+    return [i for i, t in enumerate(DECLARED_TESTS)
+            if (tables is None or t.table in tables) and test_type in (None, t.test_type)]
+
+
+def selected_report(tables: Mapping[str, DataFrame], tests: Collection[int]) -> DataFrame:
+    """One row per chosen test, failing or not: its name and type, failures and status."""
+    if not tests:
+        raise ValueError("no declared test fits the selection")
+    return failures_per_test(tables, tests).select(
+        _labels(lambda t: t.name, tests).alias("test_name"),
+        _labels(lambda t: t.test_type, tests).alias("test_type"), "failures", _status().alias("status"))
+
+
+def run_selected_data_tests(spark: SparkSession, data_dir: str, tables: Collection[str] = ("fact_claims",),
+                            test_type: str | None = None) -> DataFrame:
+    """Only the declared data tests of some tables or of one type; others are not run."""
+    return selected_report(build_tables(ClaimsBuild(spark, data_dir)), select_tests(tables, test_type))
 
 
 def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,16 +373,13 @@ def split_claims(raw_claims: DataFrame) -> DataFrame:
 
 
 def run_quarantine_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split raw claim lines into accepted lines and quarantined lines with
-    their reasons, written in one pass to their own folders
-    (``status=accepted`` and ``status=quarantined``); returns the quarantine."""
+    """Split raw claim lines into accepted and quarantined lines, each kind
+    stored as a table of its own; returns the quarantined lines' ids and reasons."""
     b = ClaimsBuild(spark, data_dir)
-    folder = job_folder(spark, "quarantine_claims", data_dir)
-    split = split_claims(b.inputs.raw_claims).withColumn(
-        "status", F.when(F.col("reasons").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined")))
-    publish_table(split, f"{folder}/lines", partition_by=["status"])
-    # Read with the declared schema so that a split with no quarantined (or no)
-    # lines still reads as an empty table; the status filter prunes partitions.
-    lines = spark.read.schema(split.schema).parquet(f"{folder}/lines")
-    return (lines.where(F.col("status") == "quarantined")
-            .select("claim_id", "line_number", "received_at", "reasons"))
+    lines = split_claims(b.inputs.raw_claims)
+    # Both tables come from one computation of the split.
+    lines.persist(StorageLevel.DISK_ONLY)
+    b.store(lines.where("reasons is null").drop("reasons"), "quarantine_claims", "accepted_lines")
+    quarantined = b.store(lines.where("reasons is not null"), "quarantine_claims", "quarantined_lines")
+    lines.unpersist()
+    return quarantined.select("claim_id", "line_number", "received_at", "reasons")

@@ -824,6 +824,28 @@ FROM latest"""
 STREAM_CLAIMS_INGEST_SQL = CURRENT_CLAIM_LINES_SQL
 CLAIMS_UPSERT_DAILY_SQL = CURRENT_CLAIM_LINES_SQL
 
+# Every month end on its own: the lines as then known, their months' totals, growth from age to age.
+PAID_COMPLETION_ESTIMATE_SQL = f"""WITH months AS (
+  SELECT i, CAST(DATE '2023-01-01' + to_months(CAST(i AS INTEGER)) AS DATE) AS month FROM range(24) t(i)),
+known AS (
+  SELECT e.i AS e, service_date, paid_amount, row_number() OVER (
+    PARTITION BY e.i, claim_id, line_number ORDER BY received_at DESC NULLS LAST, {CLAIM_RAW_TIE_ORDER}) AS rn
+  FROM raw_claims JOIN months e ON received_at < e.month + INTERVAL 1 MONTH
+  WHERE claim_id IS NOT NULL AND line_number IS NOT NULL),
+cells AS (
+  SELECT m.i AS m, e.i - m.i AS k, coalesce(sum(paid_amount), 0) AS c
+  FROM months m JOIN months e ON e.i >= m.i
+  LEFT JOIN known ON known.e = e.i AND rn = 1 AND date_trunc('month', service_date) = m.month
+  GROUP BY m.i, e.i),
+growth AS (
+  SELECT a.k, CASE WHEN sum(a.c) <= 0 THEN 1 ELSE CAST(sum(b.c) AS DOUBLE) / CAST(sum(a.c) AS DOUBLE) END AS g
+  FROM cells a JOIN cells b ON b.m = a.m AND b.k = a.k + 1 GROUP BY a.k),
+totals AS (
+  SELECT month, c, coalesce((SELECT product(g) FROM growth WHERE growth.k >= 23 - m.i), 1) AS g
+  FROM months m JOIN cells ON cells.m = m.i AND cells.k = 23 - m.i)
+SELECT strftime(month, '%Y-%m') AS year_month, CAST(c AS DECIMAL(28,2)) AS paid_to_date, g AS growth_to_come,
+  CAST(c AS DOUBLE) * g AS estimated_total FROM totals"""
+
 STREAM_MONTHLY_PAID_SQL = _with(STG_CLAIMS) + """
 SELECT strftime(service_date, '%Y-%m') AS year_month, CAST(count(*) AS BIGINT) AS claim_lines,
   CAST(count(DISTINCT claim_id) AS BIGINT) AS claims,

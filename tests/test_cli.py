@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from claimsmith.__main__ import jobs, main
+from claimsmith.sources.storage import read_table
 
 
 def test_every_job_is_reachable():
@@ -16,7 +17,7 @@ def test_every_job_is_reachable():
 def test_job_and_snapshot_commands(spark, sf0001, scratch_dir, capsys):
     assert main(["job", "stg_claims", "--data-dir", sf0001, "--show", "2",
                  "--out", os.path.join(scratch_dir, "stg")]) == 0
-    assert spark.read.parquet(os.path.join(scratch_dir, "stg")).count() > 0
+    assert read_table(spark, os.path.join(scratch_dir, "stg")).count() > 0
     first = os.path.join(scratch_dir, "h1")
     assert main(["snapshot", "--data-dir", sf0001, "--run-ts", "2024-01-01T00:00:00", "--out", first]) == 0
     second = os.path.join(scratch_dir, "h2")
