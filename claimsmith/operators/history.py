@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsmith.functions import columns as C
-from claimsmith.operators.relational import broadcast_if_small
 
 HISTORY_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
 
@@ -181,18 +180,26 @@ def entity_history(history: DataFrame, key: str, columns: Sequence[str]) -> Data
 
 
 def join_point_in_time(events: DataFrame, history: DataFrame, event_key: str, history_key: str,
-                       event_time: Column, keep: Sequence[str], how: str = "left") -> DataFrame:
+                       event_time: Column, keep: Sequence[str]) -> DataFrame:
     """Attach to each event the version of its entity valid at ``event_time``
-    (``valid_from <= t < valid_to``, open versions unbounded).
+    (``valid_from <= t < valid_to``, open versions unbounded), NULLs if there is none.
 
-    The join keeps the equality on the entity key, so it is a hash join with a
-    range residual, never a nested loop; the history is broadcast when a row
-    count shows it is small and shuffled otherwise.
+    An entity's versions travel as one row, ordered by start, and each event finds
+    its version by halving them.  So an event meets one row, not every version of its
+    entity.  An entity has at most one version per snapshot or extract date, which bounds that row.
     """
-    h = history.select(F.col(history_key).alias("_pit_key"), F.col("valid_from").alias("_pit_from"),
-                       F.col("valid_to").alias("_pit_to"), *[F.col(c).alias(f"_pit_{c}") for c in keep])
-    h = broadcast_if_small(h)
-    cond = ((F.col(event_key) == F.col("_pit_key")) & (F.col("_pit_from") <= event_time)
-            & (F.col("_pit_to").isNull() | (event_time < F.col("_pit_to"))))
-    joined = events.join(h, cond, how)
-    return joined.select(*events.columns, *[F.col(f"_pit_{c}").alias(c) for c in keep])
+    versions = (history.where(F.col(history_key).isNotNull()).groupBy(F.col(history_key).alias("_pit_key"))
+                .agg(F.array_sort(F.collect_list(F.struct("valid_from", "valid_to", F.struct(*keep).alias("kept")))).alias("_pit_versions")))
+    joined = events.withColumn("_pit_time", event_time).join(versions, F.col(event_key) == F.col("_pit_key"), "left")
+    started = _started_versions(F.col("_pit_versions"), F.col("_pit_time"))
+    joined = joined.withColumn("_pit_last", F.get("_pit_versions", started - 1))
+    ended = F.col("_pit_last.valid_to") <= F.col("_pit_time")
+    found = F.when(F.coalesce(ended, F.lit(False)), F.lit(None)).otherwise(F.col("_pit_last.kept"))
+    return joined.withColumn("_pit_found", found).select(*events.columns, *[F.col(f"_pit_found.{c}").alias(c) for c in keep])
+
+
+def _started_versions(versions: Column, at: Column) -> Column:
+    """How many of the versions, ordered by start, have started by ``at``."""
+    steps = F.sequence(F.floor(F.log2(F.size(versions))).cast("int"), F.lit(0), F.lit(-1))
+    return F.aggregate(steps, F.lit(0), lambda n, step: n + F.when(
+        F.get(versions, n + F.pow(F.lit(2), step).cast("int") - 1)["valid_from"] <= at, F.pow(F.lit(2), step).cast("int")).otherwise(0))

@@ -17,7 +17,7 @@ from claimsmith.functions.columns import col, round_ratio, unknown_member_key
 
 # Largest dimension (in rows) that lookups broadcast; bigger ones are left to
 # a shuffled join, where adaptive execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 200_000_000
 
 
 # ---------------------------------------------------------------- latest row per key
@@ -63,27 +63,27 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 # ---------------------------------------------------------------- lookups
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       upper_bound: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only when it provably has at most ``max_rows`` rows;
-    larger inputs are returned as they are and joined by shuffle.
+def row_bytes(df: DataFrame) -> int:
+    """A rough size of one row of ``df`` in memory."""
+    return 16 + sum(40 if f.dataType.typeName() in ("string", "binary") else 16 for f in df.schema.fields)
 
-    ``upper_bound`` is a known bound on the row count (for example the row
-    count of the input a dimension is staged from, read from file footers);
-    when it is missing or too large, ``df`` is counted, stopping after
-    ``max_rows + 1`` rows so that checking a large input stays cheap."""
-    if upper_bound is not None and upper_bound <= max_rows:
+
+def broadcast_if_small(df: DataFrame, upper_bound: int | None = None, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` when a known bound on its row count (for example that
+    of the input a dimension is staged from, read from file footers) shows that
+    it fits into ``max_bytes``.  Otherwise ``df`` is returned as it is, and Spark
+    chooses by its own estimate, then by the size found at run time."""
+    if upper_bound is not None and upper_bound * row_bytes(df) <= max_bytes:
         return F.broadcast(df)
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return df
 
 
 def lookup_key(facts: DataFrame, dim: DataFrame, fact_col: str, dim_col: str,
-               key_col: str, out_col: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-               dim_rows_bound: int | None = None) -> DataFrame:
+               key_col: str, out_col: str, dim_rows_bound: int | None = None) -> DataFrame:
     """Natural key to surrogate key by a left join; a miss or a NULL natural
     key gets the unknown-member key.  ``dim`` must be unique on ``dim_col``."""
     small = dim.select(F.col(dim_col).alias("_lk_nat"), F.col(key_col).alias("_lk_key"))
-    small = broadcast_if_small(small, max_broadcast_rows, dim_rows_bound)
+    small = broadcast_if_small(small, dim_rows_bound)
     joined = facts.join(small, F.col(fact_col) == F.col("_lk_nat"), "left")
     return (joined.withColumn(out_col, F.coalesce(F.col("_lk_key"), unknown_member_key()))
             .drop("_lk_nat", "_lk_key"))

@@ -8,6 +8,7 @@ exact and rounded half away from zero.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,63 +133,60 @@ def patient_risk_profile(fact: DataFrame, dim_patient_df: DataFrame, dim_diagnos
     return out.select(*PATIENT_PROFILE_COLUMNS)
 
 
+def _month_start(d: _dt.date | str) -> int:
+    """Months since year 0 of a first day of a month."""
+    d = d if isinstance(d, _dt.date) else _dt.date.fromisoformat(d)
+    if d.day != 1:
+        raise ValueError(f"{d} is not the first day of a month")
+    return d.year * 12 + d.month
+
+
 def risk_profile_backtest(fact: DataFrame, dim_patient_df: DataFrame,
                           first_as_of: _dt.date | str, last_as_of: _dt.date | str) -> DataFrame:
     """Risk flags recomputed at every month start from ``first_as_of`` to
     ``last_as_of`` using only lines served before each date.
 
-    Lines are first reduced to (patient, claim, service month) and (patient,
-    month) totals; each reduced row is then copied to the at most twelve
-    month starts whose trailing window holds it, so the fact is never
-    multiplied by the number of dates.  Chronic codes count from their first
-    month onward.
+    Each measure is kept as changes: a claim adds one when it enters a trailing
+    window and takes one away when it leaves, money likewise, and a chronic code
+    adds one for good.  Running totals over a patient's dates then give every
+    date's values, so no line or claim is copied to the dates whose window holds it.
+    Both dates have to be first days of a month.
     """
-    start, end = C.as_date(first_as_of), C.as_date(last_as_of)
-    unknown = C.unknown_member_key()
-    lines = (fact.where(F.col("patient_key") != unknown)
-             .withColumn("_month", F.trunc("service_date", "month")))
-
-    def following_month_starts(month: F.Column, months: int) -> F.Column:
-        seq = F.sequence(F.add_months(month, 1), F.add_months(month, months), F.expr("interval 1 month"))
-        return F.filter(seq, lambda d: (d >= start) & (d <= end))
-
-    claim_months = (lines.where(F.col("claim_id").isNotNull())
-                    .select("patient_key", "claim_id", "_month").distinct())
-    claims = (claim_months
-              .select("patient_key", "claim_id", "_month",
-                      F.explode(following_month_starts(F.col("_month"), 12)).alias("as_of"))
-              .withColumn("_in6", F.col("_month") >= F.add_months("as_of", -6))
-              .groupBy("as_of", "patient_key", "claim_id").agg(F.max("_in6").alias("_in6"))
-              .groupBy("as_of", "patient_key")
-              .agg(F.count(F.lit(1)).alias("total_claims_12m"),
-                   F.count_if(F.col("_in6")).alias("total_claims_6m")))
-
-    paid = (lines.groupBy("patient_key", "_month").agg(F.sum("paid_amount").alias("_paid"))
-            .select("patient_key", "_paid",
-                    F.explode(following_month_starts(F.col("_month"), 12)).alias("as_of"))
-            .groupBy("as_of", "patient_key")
-            .agg(F.sum("_paid").cast(MONEY_SUM).alias("total_paid_12m")))
-
-    chronic_first = (lines.where(F.col("is_chronic_condition") & F.col("diagnosis_code").isNotNull())
-                     .groupBy("patient_key", "diagnosis_code").agg(F.min("_month").alias("_first")))
-    all_dates = F.sequence(start, end, F.expr("interval 1 month"))
-    chronic = (chronic_first
-               .select("patient_key",
-                       F.explode(F.filter(all_dates, lambda d: d > F.col("_first"))).alias("as_of"))
-               .groupBy("as_of", "patient_key").agg(F.count(F.lit(1)).alias("chronic_condition_count")))
-
-    grid = (current_rows(dim_patient_df).select("patient_id", "patient_key")
-            .select("patient_id", "patient_key", F.explode(all_dates).alias("as_of")))
-    out = (grid.join(claims, ["as_of", "patient_key"], "left")
-           .join(paid, ["as_of", "patient_key"], "left")
-           .join(chronic, ["as_of", "patient_key"], "left"))
-    out = out.select(
-        "as_of", "patient_id",
-        F.coalesce("total_claims_12m", F.lit(0).cast("bigint")).alias("total_claims_12m"),
-        F.coalesce("total_claims_6m", F.lit(0).cast("bigint")).alias("total_claims_6m"),
-        F.coalesce("total_paid_12m", F.lit(0).cast(MONEY_SUM)).alias("total_paid_12m"),
-        F.coalesce("chronic_condition_count", F.lit(0).cast("bigint")).alias("chronic_condition_count"),
-    )
+    start, end = _month_start(first_as_of), _month_start(last_as_of)
+    month = F.year("service_date") * 12 + F.month("service_date")
+    lines = fact.where(F.col("patient_key") != C.unknown_member_key()).withColumn("_month", month)
+    nothing = {"total_claims_12m": "bigint", "total_claims_6m": "bigint", "total_paid_12m": MONEY_SUM, "chronic_condition_count": "bigint"}
+
+    def change(at: F.Column, **by: F.Column) -> F.Column:
+        return F.struct(at.cast("int").alias("_at"), *[by.get(m, F.lit(0)).cast(kind).alias(m) for m, kind in nothing.items()])
+
+    # The months of a claim are few; a window left and entered again at once is one stay.
+    claims = lines.where("claim_id is not null").groupBy("patient_key", "claim_id").agg(F.array_sort(F.collect_set("_month")).alias("_months"))
+
+    def stays(months: int, measure: str) -> list[F.Column]:
+        entered = lambda m, i: F.greatest(m + 1, F.coalesce(F.get("_months", i - 1), F.lit(0)) + months + 1)
+        return [F.transform("_months", lambda m, i: change(entered(m, i), **{measure: F.lit(1)})),
+                F.transform("_months", lambda m: change(m + months + 1, **{measure: F.lit(-1)}))]
+
+    paid = lines.groupBy("patient_key", "_month").agg(F.sum("paid_amount").alias("_paid"))
+    chronic = (lines.where(F.col("is_chronic_condition") & F.col("diagnosis_code").isNotNull())
+               .groupBy("patient_key", "diagnosis_code").agg(F.min("_month").alias("_first")))
+    patients = current_rows(dim_patient_df).select("patient_id", "patient_key")
+    changes = reduce(DataFrame.unionByName, [
+        claims.select("patient_key", F.inline(F.concat(*stays(12, "total_claims_12m"), *stays(6, "total_claims_6m")))),
+        paid.select("patient_key", F.inline(F.array(change(F.col("_month") + 1, total_paid_12m=F.col("_paid")),
+                                                    change(F.col("_month") + 13, total_paid_12m=-F.col("_paid"))))),
+        chronic.select("patient_key", F.inline(F.array(change(F.col("_first") + 1, chronic_condition_count=F.lit(1))))),
+        patients.select("patient_key", F.inline(F.transform(F.sequence(F.lit(start), F.lit(end)), lambda at: change(at))))])
+    # Changes before the first date count from there on.
+    every = changes.where(F.col("_at") <= end).withColumn("_at", F.greatest("_at", F.lit(start)))
+    # One row per patient and date, so a patient's window is bounded by the calendar.
+    so_far = Window.partitionBy("patient_key").orderBy("_at")
+    totals = every.groupBy("patient_key", "_at").agg(*[F.sum(m).alias(m) for m in nothing])
+    out = totals.select("patient_key", "_at", *[F.sum(m).over(so_far).cast(kind).alias(m) for m, kind in nothing.items()])
+    before = F.col("_at") - 1
+    out = out.join(patients, "patient_key").select(
+        F.make_date(F.floor(before / 12).cast("int"), (before % 12 + 1).cast("int"), F.lit(1)).alias("as_of"), "patient_id", *nothing)
     return _with_risk_flags(out)
 
 

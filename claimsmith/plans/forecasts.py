@@ -76,15 +76,15 @@ def completion_estimate(triangle: DataFrame) -> DataFrame:
     older = triangle.select("served", (F.col("age") - 1).alias("age"), F.col("cents").alias("next"))
     factors = (triangle.join(older, ["served", "age"]).groupBy("age").agg(F.sum("cents").alias("cents"), F.sum("next").alias("next"))
                .select("age", F.when(F.col("cents") > 0, F.col("next").cast("double") / F.col("cents")).otherwise(1.0).alias("growth")))
-    # One row: a factor per month of age.
-    growth = factors.agg(F.array_sort(F.collect_list(F.struct("age", "growth"))).alias("factors"))
+    # A row per month of age, so the window is small.
+    onward = Window.orderBy("age").rowsBetween(0, Window.unboundedFollowing)
+    to_come = factors.select("age", F.aggregate(F.collect_list("growth").over(onward), F.lit(1.0), lambda product, g: product * g).alias("growth"))
     latest = triangle.groupBy("served").agg(F.max_by("cents", "age").alias("cents"), F.max("age").alias("age"))
-    to_come = F.aggregate(F.filter("factors", lambda f: f["age"] >= F.col("age")), F.lit(1.0), lambda product, f: product * f["growth"])
     dollars = C.cents_to_dollars("cents").cast("decimal(28,2)")
     month = F.col("served") - 1
-    return latest.join(F.broadcast(growth), F.lit(True), "left").select(
+    return latest.join(to_come, "age", "left").select(
         F.format_string("%04d-%02d", F.floor(month / 12), month % 12 + 1).alias("year_month"),
-        dollars.alias("paid_to_date"), F.coalesce(to_come, F.lit(1.0)).alias("growth_to_come")).withColumn(
+        dollars.alias("paid_to_date"), F.coalesce("growth", F.lit(1.0)).alias("growth_to_come")).withColumn(
         "estimated_total", F.col("paid_to_date").cast("double") * F.col("growth_to_come"))
 
 
