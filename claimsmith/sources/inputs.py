@@ -18,7 +18,7 @@ def input_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
@@ -32,7 +32,7 @@ def scan_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise ValueError(f"unknown input {name!r}; expected one of {sorted(INPUT_SCHEMAS)}")
     parquet = input_path(data_dir, name)
     csv = os.path.join(data_dir, f"{name}.csv")
-    if not _exists(spark, parquet) and _exists(spark, csv):
+    if not path_exists(spark, parquet) and path_exists(spark, csv):
         return load_csv(spark, csv, INPUT_SCHEMAS[name])
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(parquet)
 

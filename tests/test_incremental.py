@@ -3,12 +3,15 @@ same current lines."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import os
 from decimal import Decimal
 
+from pyspark.errors import StreamingQueryException
+
 from claimsmith.schemas import RAW_CLAIMS
-from claimsmith.sources.table_log import TableLog
+from claimsmith.sources.storage import job_folder
 from claimsmith.streaming import ingest as IN
 
 
@@ -98,35 +101,53 @@ def test_single_feed_file_replaced_by_a_longer_one(spark, scratch_dir):
 def test_stop_during_any_step_of_a_merge(spark, scratch_dir, monkeypatch):
     feed = _write_feed(spark, os.path.join(scratch_dir, "stopped"))
     expected = _rows(IN.current_lines_from_batch(spark.createDataFrame(ROWS, RAW_CLAIMS)))
-    write, commit = TableLog._write, TableLog.commit
-    for step in range(8):
-        left = [step]
+    add = IN.add_partitions
+    for run in (IN.run_claims_upsert_daily, IN.run_stream_claims_ingest):
+        for step in range(4):
+            left = [step]
 
-        def stopping(original):
-            def run(*args):
+            def stopping(*args):
                 left[0] -= 1
                 if left[0] < 0:
                     raise InterruptedError
-                return original(*args)
-            return run
-
-        monkeypatch.setattr(TableLog, "_write", stopping(write))
-        monkeypatch.setattr(TableLog, "commit", stopping(commit))
-        try:
-            IN.run_claims_upsert_daily(spark, feed, days_per_merge=2)
-        except InterruptedError:
-            pass
-    monkeypatch.undo()
-    assert _rows(IN.run_claims_upsert_daily(spark, feed, days_per_merge=2)) == expected
-
-
-def test_many_batches_are_reduced_to_few_parts(spark, scratch_dir):
-    table = TableLog(spark, os.path.join(scratch_dir, "t"), IN.VERSION_SCHEMA)
-    versions = IN.latest_versions(IN.raw_claim_versions(spark.createDataFrame(ROWS, RAW_CLAIMS)))
-    for _ in range(18):
-        table.append(versions, None, IN.latest_versions)
-    assert len(table.state()["parts"]) == 2
-    assert _rows(IN.latest_versions(table.rows())) == _rows(versions)
+                add(*args)
+                if left[0] == 0:
+                    raise InterruptedError
+
+            monkeypatch.setattr(IN, "add_partitions", stopping)
+            with contextlib.suppress(InterruptedError, StreamingQueryException):
+                run(spark, feed)
+        monkeypatch.undo()
+        assert _rows(run(spark, feed)) == expected
+
+
+def test_stored_batches_are_never_rewritten(spark, scratch_dir):
+    feed = os.path.join(scratch_dir, "kept")
+    path = os.path.join(feed, "raw_claims.parquet")
+    seen = {}
+    for month in (1, 2, 3):
+        _append(spark, [_line(f"CLM{month}", 1, dt.datetime(2024, month, 10)), _line("CLM0", 1, dt.datetime(2024, month, 11), paid=f"{month}.00")], path)
+        assert len(_rows(IN.run_claims_upsert_daily(spark, feed))) == month + 1
+        folder = os.path.join(job_folder(spark, "claims_upsert_daily", feed, track_inputs=False), "claim_lines").removeprefix("file:")
+        now = {f: os.stat(f).st_mtime_ns for d, _, names in os.walk(folder) for n in names if n.endswith(".parquet") for f in [os.path.join(d, n)]}
+        assert len(now) == month and seen.items() <= now.items()
+        seen = now
+
+
+def test_lines_gone_from_a_replaced_file(spark, scratch_dir):
+    """All three jobs count a replaced file in its newest state only."""
+    feed = os.path.join(scratch_dir, "shorter")
+    os.makedirs(feed)
+    jobs = (IN.run_stream_claims_ingest, IN.run_claims_upsert_daily, IN.run_stream_monthly_paid)
+    for kept, day in ((["CLM1", "CLM2"], 1), (["CLM2"], 2)):
+        part = os.path.join(scratch_dir, f"state{day}")
+        _append(spark, [_line(c, 1, dt.datetime(2024, 1, 10)) for c in kept], part)
+        file = next(f for f in os.listdir(part) if f.startswith("part-"))
+        os.replace(os.path.join(part, file), os.path.join(feed, "raw_claims.parquet"))
+        os.utime(os.path.join(feed, "raw_claims.parquet"), (day * 86400, day * 86400))
+        ingested, merged, months = (_rows(job(spark, feed)) for job in jobs)
+        assert [r[0] for r in ingested] == [f"{c}-1" for c in kept] and merged == ingested
+        assert months[0][1] == len(kept)
 
 
 def test_stream_monthly_paid_counts_every_line(spark, scratch_dir):
