@@ -72,7 +72,7 @@ class WordCodec:
         order = np.argsort(keys)
         self.pair_keys, self.pair_ranks = keys[order], np.array([r for r, _ in self.merges.values()])[order]
         self._index_reachable()
-        self.cache: dict[bytes, tuple[int, ...]] = {}
+        self.cache: dict[bytes, tuple[tuple[int, ...], str]] = {}
 
     def _index_reachable(self) -> None:
         """Greedy matching may only propose tokens that merging can produce."""
@@ -198,16 +198,25 @@ class WordCodec:
         words = list({w for s in split for w in s if isinstance(w, str)})
         known = dict(zip(words, self.encoded_words(words), strict=True))
         for chunk, parts in zip(chunks, split, strict=True):
-            self.cache[chunk] = tuple(chain.from_iterable(known[p] if isinstance(p, str) else (p,) for p in parts))
+            ids = tuple(chain.from_iterable(known[p] if isinstance(p, str) else (p,) for p in parts))
+            self.cache[chunk] = ids, self.decode(ids)
 
     def encode(self, texts: Iterable[str]) -> list[array]:
-        """Token ids of each text. Runs without white space are encoded once and remembered."""
+        """Token ids of each text."""
+        return [ids for ids, _ in self.encode_and_decode(texts)]
+
+    def encode_and_decode(self, texts: Iterable[str]) -> list[tuple[array, str]]:
+        """(ids, text decoded from them) of each text. Runs without white space are encoded and decoded once and remembered."""
         split = [t.encode().split() for t in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
         if missing := set(chain.from_iterable(split)) - self.cache.keys():
             self.learn(missing)
-        return [array("i", chain.from_iterable(map(self.cache.__getitem__, s))) for s in split]
+        out = []
+        for runs in split:
+            found = list(map(self.cache.__getitem__, runs))
+            out.append((array("i", chain.from_iterable([ids for ids, _ in found])), " ".join([text for _, text in found if text])))
+        return out
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' texts, end marks included, joined by one space."""
@@ -233,11 +242,12 @@ def encode_and_decode(df: DataFrame, spec: str, key: str = "doc_id", text: str =
             codec = _codecs[hash(shared.value)] = WordCodec(shared.value)
         for batch in batches:
             for at, texts in text_slices(batch.column(1)):
-                ids = codec.encode(texts.to_pylist())
+                coded = codec.encode_and_decode(texts.to_pylist())
+                ids = [x for x, _ in coded]
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 flat = np.concatenate([np.frombuffer(x, np.int32) for x in ids])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), pa.ListArray.from_arrays(offsets, flat), pa.array(map(codec.decode, ids), pa.string())],
+                    [batch.column(0).slice(at, len(texts)), pa.ListArray.from_arrays(offsets, flat), pa.array([t for _, t in coded], pa.string())],
                     names=[key, "ids", "decoded"])
 
     return df.select(key, text).mapInArrow(run, schema)

@@ -59,14 +59,16 @@ def mix(df: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: floa
     meets the target exactly. No row gives more than max_epochs times its size,
     and a rerun takes the same. Rows without words give none. Each row is planned
     by itself, so doc_id may be null or repeated; a column `text` helps to tell such rows apart.
+    Columns of `df` keep their values, but for those named source_size, target or taken.
     """
     n_bins = math.isqrt(df.count()) + 1
     told_apart = [c for c in ("doc_id", "size", "text") if c in df.columns]
-    rows = df.withColumn("draw", F.xxhash64(F.lit(seed), *told_apart)).withColumn("bin", F.pmod("draw", F.lit(n_bins)))
+    rows = (df.select(F.struct("*").alias("row"), "source", F.col("size").cast("long").alias("size"), F.xxhash64(F.lit(seed), *told_apart).alias("draw"))
+            .withColumn("bin", F.pmod("draw", F.lit(n_bins))))
     # Running totals in two steps, over bins and then inside the one bin where the extra words run out: no source is ever sorted whole.
     bins = cut_lineage(rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size")))
     plan = (fill_targets(cyclic_weights(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")), weights), share, max_epochs)
-            .withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
+            .withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.round("target") / F.col("source_size"))).otherwise(0))
             .withColumn("extra", F.round("target").cast("long") - F.col("epochs") * F.col("source_size")))
     before = W.orderBy("bin").rowsBetween(W.unboundedPreceding, -1)
     bins = bins.withColumn("before", F.coalesce(F.sum("bin_size").over(before.partitionBy("source")), F.lit(0)))
@@ -75,11 +77,12 @@ def mix(df: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: floa
     plan = cut_lineage(plan.alias("p").join(cut.alias("c"), F.expr("p.source <=> c.source"), "left").select("p.*", "last_bin", "room"))
     # One row per source: sent to all tasks, so that the rows themselves stay where they are.
     rows = rows.alias("s").join(F.broadcast(plan).alias("p"), F.expr("s.source <=> p.source")).select("s.*", *(f"p.{c}" for c in plan.columns if c != "source"))
-    last = F.sum("size").over(W.partitionBy("source").orderBy("draw", *told_apart).rowsBetween(W.unboundedPreceding, -1))
+    last = F.sum("size").over(W.partitionBy("source").orderBy("draw", *(f"row.{c}" for c in told_apart)).rowsBetween(W.unboundedPreceding, -1))
     within = rows.where("bin = last_bin").withColumn("more", F.greatest(F.lit(0), F.least("size", F.col("room") - F.coalesce(last, F.lit(0)))))
     whole = rows.where("last_bin is null or bin <> last_bin").withColumn("more", F.when(F.col("bin") < F.col("last_bin"), F.col("size")).otherwise(0))
+    own = [F.col("row")[c].alias(c) for c in df.columns if c not in ("source_size", "target", "taken")]
     return within.unionByName(whole).select(
-        *df.columns, "source_size", "target", (F.col("epochs") * F.col("size") + F.col("more")).cast("long").alias("taken"))
+        *own, "source_size", "target", (F.col("epochs") * F.col("size") + F.col("more")).cast("long").alias("taken"))
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,8 +125,8 @@ class ToxicityModel:
 
     def score(self, df: DataFrame, text: str = "text") -> DataFrame:
         """`df` with a column `score` from 0 to 1; all other columns and rows stay as they are."""
-        keep = [f"`{c}`" for c in df.columns if c != "score"]
-        scored = with_features(df, self.lexicon, text)
+        keep = [F.col("row")[c].alias(c) for c in df.columns if c != "score"]
+        scored = with_features(df.select(F.struct("*").alias("row"), F.col(text).alias("text")), self.lexicon)
         if self.trees is None:
             hits = vector_to_array("features")[2]
             return scored.select(*keep, F.least(F.lit(1.0), hits / 2).alias("score"))

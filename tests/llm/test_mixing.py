@@ -37,6 +37,25 @@ def test_targets_and_words_taken(spark):
     assert sorted(map(str, mix(df.repartition(3)).collect())) == sorted(map(str, found))
 
 
+def test_targets_just_below_whole_repetitions(spark):
+    """A source whose target lies less than half a word below one or two times its size is still taken."""
+    for share in (0.995, 0.996, 1.0, 1.995, 1.999, 2.0):
+        rows = [(i, "a", 10) for i in range(10)]
+        found = mix(spark.createDataFrame(rows, "doc_id long, source string, size long"), share=share).collect()
+        assert abs(sum(r["taken"] for r in found) - 100 * share) <= 1
+        assert all(r["taken"] <= 20 for r in found)
+
+
+def test_clashing_columns_keep_their_values(spark):
+    names = ["weight", "room", "bin", "draw", "more", "row", "epochs", "extra", "last_bin", "level", "target"]
+    rows = [(i, "ab"[i % 2], i, *range(len(names))) for i in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long, " + ", ".join(f"{n} int" for n in names))
+    plain = {r["doc_id"]: r["taken"] for r in mix(df.select("doc_id", "source", "size")).collect()}
+    for r in mix(df).collect():
+        assert r["taken"] == plain[r["doc_id"]]
+        assert [r[n] for n in names[:-1]] == list(range(len(names) - 1))
+
+
 def test_without_words_or_rows(spark):
     schema = "doc_id long, source string, size long"
     assert [r["taken"] for r in mix(spark.createDataFrame([(1, "a", 0), (2, None, 0)], schema)).collect()] == [0, 0]

@@ -37,3 +37,13 @@ def test_without_examples_the_word_list_decides(spark):
     scores = {r["doc_id"]: r["score"] for r in model.score(table(spark, rows)).collect()}
     assert scores[1] >= THRESHOLD and scores[2] == scores[3] == scores[4] == 0
     assert model.score(empty(spark)).count() == 0
+
+
+def test_other_columns_stay(spark):
+    """Also those named like columns that the model uses itself."""
+    names = ["prediction", "probability", "rawPrediction", "features", "raw", "calibrated", "row"]
+    model = train(spark.createDataFrame(labelled(800, 1), "doc_id long, text string, toxic int"))
+    df = spark.createDataFrame([(1, "a fine day", *range(len(names)))], "doc_id long, text string, " + ", ".join(f"{n} int" for n in names))
+    found = model.score(df)
+    assert found.columns == [*df.columns, "score"]
+    assert found.select(names).first() == tuple(range(len(names)))
