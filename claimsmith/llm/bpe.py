@@ -73,6 +73,7 @@ class WordCodec:
         self.pair_keys, self.pair_ranks = keys[order], np.array([r for r, _ in self.merges.values()])[order]
         self._index_reachable()
         self.cache: dict[bytes, tuple[tuple[int, ...], str]] = {}
+        self.words: dict[str, list[int]] = {}
 
     def _index_reachable(self) -> None:
         """Greedy matching may only propose tokens that merging can produce."""
@@ -195,8 +196,9 @@ class WordCodec:
         """Adds the encodings of `chunks` to the cache, all their words checked together."""
         chunks = list(chunks)
         split = [self.split_words(c.decode()) for c in chunks]
-        words = list({w for s in split for w in s if isinstance(w, str)})
-        known = dict(zip(words, self.encoded_words(words), strict=True))
+        known = self.words
+        words = list({w for s in split for w in s if isinstance(w, str)} - known.keys())
+        known.update(zip(words, self.encoded_words(words), strict=True))
         for chunk, parts in zip(chunks, split, strict=True):
             ids = tuple(chain.from_iterable(known[p] if isinstance(p, str) else (p,) for p in parts))
             self.cache[chunk] = ids, self.decode(ids)
@@ -210,6 +212,7 @@ class WordCodec:
         split = [t.encode().split() for t in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
+            self.words.clear()
         if missing := set(chain.from_iterable(split)) - self.cache.keys():
             self.learn(missing)
         out = []
