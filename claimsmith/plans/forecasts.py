@@ -154,7 +154,7 @@ def run_high_cost_forecast(spark: SparkSession, data_dir: str, train_as_of: _dt.
     The model learns from lines before ``train_as_of`` who was high-cost six months
     later, is stored, read back and applied to lines before ``score_as_of``.  The
     stored table ``quality`` compares the ranking with one by past cost, and the mean
-    score with the share of high-cost patients.
+    score with the share of high-cost patients.  Without patients there is nothing to learn or forecast.
     """
     b = ClaimsBuild(spark, data_dir)
     lines = b.stored_fact.select("patient_key", "service_date", "paid_amount", "is_chronic_condition")
@@ -165,6 +165,8 @@ def run_high_cost_forecast(spark: SparkSession, data_dir: str, train_as_of: _dt.
         later = high_cost_at(lines, _add_months(as_of, FORECAST_MONTHS)).select("patient_key", "is_high_cost")
         return known.join(later, "patient_key", "left").withColumn("is_high_cost", F.coalesce("is_high_cost", F.lit(False)))
 
+    if patients.isEmpty():
+        return patients.select("patient_id", F.lit(None).cast("double").alias("score"), F.lit(None).cast("boolean").alias("is_high_cost"))
     training = known_at(train_as_of).withColumn("label", F.col("is_high_cost").cast("double"))
     stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=1e-4, maxIter=200)]
     place = f"{job_folder(spark, 'high_cost_forecast', data_dir, train_as_of)}/model-{uuid.uuid4().hex[:8]}"
