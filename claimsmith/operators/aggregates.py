@@ -10,10 +10,10 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsmith.functions.columns import as_date
+from claimsmith.functions.columns import as_date, col
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -34,9 +34,25 @@ def cost_measures(money: str, names: dict[str, str], lines: str = "claim_line_id
     return out + [F.sum(money).alias(f"_{money}_sum"), F.count(money).alias(f"_{money}_n")]
 
 
-def distinct_counts(columns: dict[str, str]) -> list[Column]:
-    """Exact distinct counts, output name to column."""
-    return [F.count_distinct(c).alias(name) for name, c in columns.items()]
+def distinct_per_key(df: DataFrame, key: str, columns: dict[str, Column | str]) -> DataFrame:
+    """Exact distinct counts of several columns for each value of ``key``,
+    output name to column; every key has a row.
+
+    Several ``count_distinct`` in one aggregation make Spark copy each row per
+    count, as wide as all measures together.  Here a copy holds the key and one
+    value as text, so tasks stay in memory and little is shuffled.  Pairs are
+    reduced first, so a key with very many rows is counted in parallel."""
+    values = [F.struct(F.lit(i).cast("tinyint").alias("_of"), col(c).cast("string").alias("_value"))
+              for i, c in enumerate(columns.values())]
+    pairs = df.select(key, F.inline(F.array(*values))).distinct()
+    return pairs.groupBy(key).agg(*[F.count(F.when(F.col("_of") == i, F.col("_value"))).alias(name)
+                                    for i, name in enumerate(columns)])
+
+
+def join_groups(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Two groupings of the same rows by ``key`` side by side; NULL is a group too."""
+    right = right.withColumnRenamed(key, "_key")
+    return left.join(right, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def flag_counts(flags: dict[str, str]) -> list[Column]:
@@ -44,19 +60,16 @@ def flag_counts(flags: dict[str, str]) -> list[Column]:
     return [F.count_if(F.col(flag)).alias(name) for name, flag in flags.items()]
 
 
-def conditional_distinct(name: str, cond: Column, column: str) -> Column:
-    """Distinct non-NULL values of ``column`` among rows meeting ``cond``."""
-    return F.count_distinct(F.when(cond, F.col(column))).alias(name)
+def trailing_claims(as_of: _dt.date | str, months: Sequence[int], claims: str = "claim_id",
+                    dates: str = "service_date") -> dict[str, Column]:
+    """For :func:`distinct_per_key`: claims with a date on or after ``as_of``
+    less each number of calendar months; nothing bounds the dates above."""
+    return {f"total_claims_{m}m": F.when(F.col(dates) >= F.add_months(as_date(as_of), -m), F.col(claims))
+            for m in months}
 
 
-def trailing_measures(as_of: _dt.date | str, months: Sequence[int], claims: str = "claim_id",
-                      money: str = "paid_amount", dates: str = "service_date",
-                      money_months: Sequence[int] = (12,)) -> list[Column]:
-    """Distinct claims (and spend) with a date on or after ``as_of`` less each
-    number of calendar months; nothing bounds the dates above."""
-    d = F.col(dates)
-    out = [conditional_distinct(f"total_claims_{m}m", d >= F.add_months(as_date(as_of), -m), claims)
-           for m in months]
-    out += [F.sum(F.when(d >= F.add_months(as_date(as_of), -m), F.col(money))).cast(MONEY_SUM)
-            .alias(f"total_paid_{m}m") for m in money_months]
-    return out
+def trailing_spend(as_of: _dt.date | str, months: Sequence[int], money: str = "paid_amount",
+                   dates: str = "service_date") -> list[Column]:
+    """Sums of ``money`` over the same windows as :func:`trailing_claims`."""
+    return [F.sum(F.when(F.col(dates) >= F.add_months(as_date(as_of), -m), F.col(money))).cast(MONEY_SUM)
+            .alias(f"total_paid_{m}m") for m in months]

@@ -41,12 +41,10 @@ RISK_COLUMNS = ["total_claims_12m", "total_claims_6m", "total_paid_12m",
                 "is_high_utilizer", "is_high_cost"]
 
 
-def _risk_measures(as_of: _dt.date | str) -> list:
-    return [
-        *AG.trailing_measures(as_of, [12, 6]),
-        AG.conditional_distinct("chronic_condition_count", F.col("is_chronic_condition"),
-                                "diagnosis_code"),
-    ]
+def _risk_counts(as_of: _dt.date | str) -> dict[str, F.Column]:
+    """What the distinct counts behind the risk flags count."""
+    return {**AG.trailing_claims(as_of, [12, 6]),
+            "chronic_condition_count": F.when(F.col("is_chronic_condition"), F.col("diagnosis_code"))}
 
 
 def _with_risk_flags(df: DataFrame) -> DataFrame:
@@ -57,7 +55,9 @@ def _with_risk_flags(df: DataFrame) -> DataFrame:
 def patient_risk_flags(fact: DataFrame, dim_patient_df: DataFrame, as_of: _dt.date | str) -> DataFrame:
     """Trailing 6- and 12-month claims, 12-month spend, chronic code count and
     the three risk flags for every current patient."""
-    aggs = fact.groupBy("patient_key").agg(*_risk_measures(as_of))
+    aggs = fact.groupBy("patient_key").agg(
+        *AG.trailing_spend(as_of, [12]),
+        *[F.count_distinct(c).alias(name) for name, c in _risk_counts(as_of).items()])
     patients = current_rows(dim_patient_df).select("patient_id", "patient_key")
     out = attach_features(patients, aggs, "patient_key",
                           ["total_claims_12m", "total_claims_6m", "total_paid_12m",
@@ -106,18 +106,20 @@ PATIENT_PROFILE_COLUMNS = [
 def patient_risk_profile(fact: DataFrame, dim_patient_df: DataFrame, dim_diagnosis_df: DataFrame,
                          as_of: _dt.date | str, run_ts: _dt.datetime | str | None = None) -> DataFrame:
     """Use, cost and chronic-disease features plus the risk flags for every
-    current patient, from one grouping of the fact; the chronic categories
-    come from a second, small grouping of the chronic lines only."""
-    aggs = fact.groupBy("patient_key").agg(
-        F.count_distinct("claim_id").alias("total_claims"),
+    current patient.  Sums and distinct counts are grouped apart, which keeps
+    rows narrow; the chronic categories come from a small grouping of the
+    chronic lines only."""
+    sums = fact.groupBy("patient_key").agg(
         *AG.cost_measures("paid_amount", {"lines": "total_claim_lines", "total": "total_paid_all_time",
                                           "max": "max_single_service_cost",
                                           "first": "first_claim_date", "last": "last_claim_date"}),
-        *_risk_measures(as_of),
-        *AG.distinct_counts({"distinct_visit_days": "service_date", "distinct_providers": "provider_key"}),
+        *AG.trailing_spend(as_of, [12]),
         *AG.flag_counts({"surgical_procedure_count": "is_surgical"}),
     ).withColumn("avg_cost_per_service", _paid_mean("_paid_amount_sum", "_paid_amount_n")) \
         .drop("_paid_amount_sum", "_paid_amount_n")
+    aggs = AG.join_groups(sums, AG.distinct_per_key(fact, "patient_key", {
+        "total_claims": "claim_id", **_risk_counts(as_of),
+        "distinct_visit_days": "service_date", "distinct_providers": "provider_key"}), "patient_key")
     patients = current_rows(dim_patient_df).select(
         "patient_id", "patient_key", "gender", "state", "zip_code", "plan_type")
     zero = ["total_claims", "total_claim_lines", "total_claims_12m", "total_claims_6m",
@@ -195,21 +197,22 @@ def risk_profile_backtest(fact: DataFrame, dim_patient_df: DataFrame,
 def provider_measures(fact: DataFrame) -> DataFrame:
     """Per provider key (the unknown key is one group): every measure the
     provider feature table and the percentile ranks need."""
-    return fact.groupBy("provider_key").agg(
-        F.count_distinct("claim_id").alias("total_claims"),
+    sums = fact.groupBy("provider_key").agg(
         *AG.cost_measures("paid_amount", {"lines": "total_claim_lines", "total": "total_paid",
                                           "first": "first_service_date", "last": "last_service_date"}),
-        *AG.distinct_counts({"total_patients_served": "patient_key", "active_days": "service_date"}),
         _money_sum("billed_amount").alias("total_billed"),
         _money_sum("allowed_amount").alias("total_allowed"),
         F.sum("billed_amount").alias("_billed_sum"), F.count("billed_amount").alias("_billed_n"),
         F.sum("payment_rate_pct").alias("_rate_sum"), F.count("payment_rate_pct").alias("_rate_n"),
         F.sum("days_to_payment").alias("_lag_sum"), F.count("days_to_payment").alias("_lag_n"),
-        *AG.distinct_counts({"distinct_procedures_offered": "procedure_code",
-                             "distinct_conditions_treated": "diagnosis_code"}),
         *AG.flag_counts({"surgical_procedure_count": "is_surgical",
                          "chronic_condition_visits": "is_chronic_condition"}),
-    ).withColumnsRenamed({"_paid_amount_sum": "_paid_sum", "_paid_amount_n": "_paid_n"}).withColumn(
+    )
+    distinct = AG.distinct_per_key(fact, "provider_key", {
+        "total_claims": "claim_id", "total_patients_served": "patient_key", "active_days": "service_date",
+        "distinct_procedures_offered": "procedure_code", "distinct_conditions_treated": "diagnosis_code"})
+    measures = AG.join_groups(sums, distinct, "provider_key")
+    return measures.withColumnsRenamed({"_paid_amount_sum": "_paid_sum", "_paid_amount_n": "_paid_n"}).withColumn(
         # Mean paid as a double of exact integer operands: equal means compare
         # equal, which is all the ranking needs.
         "_mean_paid_order",

@@ -6,9 +6,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from claimsmith.functions import columns as C
+from claimsmith.operators import aggregates as AG
 from claimsmith.operators.relational import period_over_period
 from claimsmith.plans import features as FT
+from claimsmith.plans.build import ClaimsBuild
 
 FACT = ("claim_key string, claim_line_id string, claim_id string, patient_key string, "
         "provider_key string, diagnosis_key string, diagnosis_code string, procedure_code string, "
@@ -118,3 +122,18 @@ def test_payment_lag_nearest_rank(spark):
         ("2024-03", "HMO", 10, Decimal("6.70"), ordered[4], ordered[8]),
         ("2024-04", None, 1, Decimal("-1.00"), -1, -1),
     ]
+
+
+def test_distinct_counts_keep_rows_narrow(spark):
+    rows = [("p", "a", 1), ("p", "a", 2), ("p", None, 2), (None, "b", None), (None, "c", None), ("q", None, None)]
+    df = spark.createDataFrame(rows, "k string, x string, y int")
+    counted = AG.distinct_per_key(df, "k", {"xs": "x", "ys": "y", "late": F.when(F.col("y") > 1, F.col("x"))})
+    assert {tuple(r) for r in counted.collect()} == {("p", 1, 2, 1), (None, 2, 0, 0), ("q", 0, 0, 0)}
+    sums = df.groupBy("k").agg(F.count("*").alias("n"))
+    assert {(r.k, r.n, r.xs) for r in AG.join_groups(sums, counted, "k").collect()} == {("p", 3, 1), (None, 2, 2), ("q", 1, 0)}
+
+
+def test_feature_tables_do_not_copy_whole_rows_to_count(spark, sf0001):
+    b = ClaimsBuild(spark, sf0001)
+    for table in (FT.provider_measures(b.fact_claims()), b.patient_risk_profile()):
+        assert "Expand" not in table._jdf.queryExecution().optimizedPlan().toString()
