@@ -59,3 +59,9 @@ def test_old_versions_are_removed(spark, scratch_dir, monkeypatch):
 def test_empty_table_keeps_its_columns(spark, scratch_dir):
     place = os.path.join(scratch_dir, "t")
     assert ST.publish_table(spark.range(0), place).columns == ["id"]
+
+
+def test_stored_files_are_packed_well(spark, scratch_dir):
+    place = os.path.join(scratch_dir, "t")
+    files = ST.publish_table(spark.range(3), place).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
