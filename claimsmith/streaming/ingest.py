@@ -31,7 +31,7 @@ from claimsmith.operators.relational import latest_per_key, newest_first
 from claimsmith.plans import staging as ST
 from claimsmith.schemas import RAW_CLAIMS
 from claimsmith.sources.inputs import input_path, path_exists
-from claimsmith.sources.storage import job_folder
+from claimsmith.sources.storage import COMPRESSION, job_folder
 
 RAW_CLAIM_COLUMNS = [f.name for f in RAW_CLAIMS.fields]
 # Columns that break ties between versions received at the same instant.
@@ -64,7 +64,7 @@ def stored_rows(spark: SparkSession, place: str, schema: str, partitions: Sequen
 def add_partitions(rows: DataFrame, place: str, partitions: Sequence[str] = FILE) -> None:
     """Adds ``rows`` as new partitions, each visible once it is complete.
     Spark first brings each partition's rows together, large ones in several tasks."""
-    rows.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(place)
+    rows.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).option("compression", COMPRESSION).parquet(place)
 
 
 def newest_files(rows: DataFrame) -> DataFrame:
