@@ -4,6 +4,8 @@ used."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from claimsmith.plans import build as B
@@ -51,7 +53,8 @@ def test_provider_counts_are_partial_before_the_provider_shuffle(spark, sf0001):
     fact = B.ClaimsBuild(spark, sf0001).fact_claims()
     plan = _plan(FT.provider_measures(fact))
     assert "partial_count(" in plan
-    assert "Expand" in plan
+    assert re.search(r"hashpartitioning\(provider_key#\d+, _of#\d+, _value#\d+", plan)
+    assert "Expand" not in plan
 
 
 def test_point_in_time_join_keeps_an_equality_key(spark, sf0001):
