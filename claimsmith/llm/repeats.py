@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsmith.llm.id_filter import maybe_listed
 from claimsmith.llm.packed import Columns, exchange, pack, packed_schema, part_count, unpack
+from claimsmith.llm.stored import cut_lineage
 from claimsmith.llm.words import mixed, text_bytes, text_slices, window_hashes, word_bounds, word_hashes
 
 WINDOW = 20
@@ -27,14 +29,15 @@ BATCH_BYTES = 6 << 20
 OPEN, DONE, STAND_IN = 0, 1, 2
 
 #: An entry's place: document and word. The word number is sent as two columns, since its high part repeats and so packs well.
-PLACE = {"doc": np.int64, "high": np.int32, "low": np.uint8}
+#: It is unsigned, since steps up and down would fill all its bytes.
+PLACE = {"doc": np.int64, "high": np.uint32, "low": np.uint8}
 PROBES = {"bits": np.uint32, "origin": np.uint32, "kind": np.uint8, **PLACE}
 RECURRING = {"bits": np.uint32, "origin": np.uint32, "hit": np.uint8, **PLACE}
 WINDOWS = {"hash": np.uint64, "kind": np.uint8, **PLACE}
 
 
 def place(doc: np.ndarray, word: np.ndarray) -> Columns:
-    return {"doc": doc, "high": (word >> 8).astype(np.int32), "low": (word & 255).astype(np.uint8)}
+    return {"doc": doc, "high": (word >> 8).astype(np.uint32), "low": (word & 255).astype(np.uint8)}
 
 
 def word_number(entries: Columns) -> np.ndarray:
@@ -156,7 +159,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     without a doc_id keep their whole text and are no earlier text for others;
     doc_id should be unique.
     """
-    spans = repeated_spans(docs, window)
+    spans = cut_lineage(repeated_spans(docs, window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,8 +176,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     [batch.column(0).slice(at, len(texts)), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                     names=["doc_id", "n_words", "n_removed", "text"])
 
-    joined = docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left")
-    return joined.select("doc_id", "text", "starts", "ends").mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    # Most texts lose nothing and need not be moved to the spans.
+    marked, may_lose = maybe_listed(docs.select(F.col("doc_id").cast("long"), "text"), spans)
+    whole = marked.where(~may_lose).select("doc_id", "text", *[F.lit(None).cast("array<int>").alias(c) for c in ("starts", "ends")])
+    joined = marked.where(may_lose).join(spans, "doc_id", "left").select("doc_id", "text", "starts", "ends")
+    return joined.union(whole).mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

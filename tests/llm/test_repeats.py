@@ -1,8 +1,12 @@
 """Removed passages against a walk through all windows in corpus order."""
 
+import zlib
+
+import numpy as np
 import pytest
 
-from claimsmith.llm.repeats import remove_repeats
+from claimsmith.llm.packed import pack, unpack
+from claimsmith.llm.repeats import PLACE, place, remove_repeats, word_number
 from tests.llm.made_up import corpus, empty, table
 
 
@@ -27,6 +31,13 @@ def test_same_as_walking_all_windows(spark, window):
     assert {r["doc_id"]: tuple(r)[1:] for r in found} == without_repeats(rows, window)
 
 
+def test_word_numbers_pack_well():
+    words = np.tile(np.arange(700), 500)[np.sort(np.random.default_rng(1).choice(350_000, 20_000, False))]
+    packed = pack(np.zeros(len(words), int), place(np.zeros(len(words), int), words))
+    assert len(zlib.compress(packed["high"][0].as_py(), 1)) < len(words) / 5
+    assert (word_number(unpack(iter([packed]), PLACE)) == words).all()
+
+
 def test_missing_ids_keep_their_text(spark):
     text = " ".join(map(str, range(25)))
     found = remove_repeats(table(spark, [(None, text), (3, text), (4, text)])).collect()
