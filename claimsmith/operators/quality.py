@@ -36,6 +36,14 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1))
 
 
+def count_each(values: DataFrame) -> DataFrame:
+    """The distinct rows of ``values``, most of which occur once, with their ``count``.
+
+    Rows are dealt by value before they are counted.  Counting them in part first
+    would hardly make them fewer, and would keep every value of a large input file in one task's memory."""
+    return values.repartition(*values.columns).groupBy(*values.columns).count()
+
+
 def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """Non-NULL values outside ``values``, with the number of rows of each."""
     c = F.col(column)

@@ -60,8 +60,7 @@ def unique_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         tables[table].select(F.lit(table).alias("table_name"), F.inline(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in names])))
         for table, names in columns.items()])
-    return (values.where("value is not null").groupBy("table_name", "column_name", "value")
-            .agg(F.count("*").alias("occurrences")).where("occurrences > 1"))
+    return Q.count_each(values.where("value is not null")).withColumnRenamed("count", "occurrences").where("occurrences > 1")
 
 
 def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,12 +279,13 @@ def failures_per_test(tables: Mapping[str, DataFrame], tests: Collection[int]) -
             values.append(tables[table].select(F.inline(F.array(*[
                 F.struct(F.lit(i).alias("test_id"), F.col(DECLARED_TESTS[i].column).cast("string").alias("value")) for i in unique]))))
     if values:
-        # A test without rows or repeated values must still be reported: a NULL value stands for each test.
+        # A test without rows or repeated values must still be reported: a row without a count stands for each test.
         unique = [i for i in tests if DECLARED_TESTS[i].test == "unique"]
         every = values[0].sparkSession.range(1).select(
-            F.explode(F.array(*map(F.lit, unique))).alias("test_id"), F.lit(None).cast("string").alias("value"))
-        parts.append(reduce(DataFrame.unionByName, values, every).groupBy("test_id", "value").count()
-                     .groupBy("test_id").agg(F.count_if(F.col("value").isNotNull() & (F.col("count") > 1)).alias("failures")))
+            F.explode(F.array(*map(F.lit, unique))).alias("test_id"), F.lit(0).cast("bigint").alias("count"))
+        counted = Q.count_each(reduce(DataFrame.unionByName, values).where("value is not null"))
+        parts.append(counted.select("test_id", "count").unionByName(every)
+                     .groupBy("test_id").agg(F.count_if(F.col("count") > 1).alias("failures")))
     return reduce(DataFrame.unionByName, parts)
 
 

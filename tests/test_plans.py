@@ -61,3 +61,12 @@ def test_point_in_time_join_keeps_an_equality_key(spark, sf0001):
     plan = _plan(HJ.run_claims_patient_point_in_time(spark, sf0001))
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
     assert "NestedLoop" not in plan
+
+
+def test_values_of_unique_columns_are_counted_once_they_are_dealt(spark):
+    from claimsmith.operators import quality as Q
+    values = spark.sql("select * from values (1, 'a'), (1, 'a'), (2, 'a') as v(test_id, value)")
+    counted = Q.count_each(values)
+    assert {tuple(r) for r in counted.collect()} == {(1, "a", 2), (2, "a", 1)}
+    plan = _plan(Q.count_each(spark.range(10))).split("Exchange hashpartitioning")
+    assert len(plan) == 2 and "HashAggregate" in plan[0] and "HashAggregate" not in plan[1]
