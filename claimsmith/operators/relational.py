@@ -31,21 +31,24 @@ def newest_first(c: Column | str) -> list[Column]:
     return [c.isNull(), -micros]
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                    columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per key: the one with the smallest ``order`` tuple
     (ascending, NULL first in each term).
 
     Implemented as a ``min`` over a struct instead of a ``row_number`` window,
     so each task reduces its rows before the shuffle and a key with millions of
-    rows never has to be buffered and sorted in one task.
+    rows never has to be buffered and sorted in one task.  Columns that ``order``
+    names are taken from there, so no row carries them twice.
     """
     columns = list(columns or [c for c in df.columns if c not in keys])
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                      F.struct(*[F.col(c) for c in columns]).alias("_row"))
+    place = {o: f"_o{i}" for i, o in enumerate(order) if isinstance(o, str)}
+    rest = {c: f"_c{i}" for i, c in enumerate(columns) if c not in place}
+    packed = F.struct(*[col(o).alias(f"_o{i}") for i, o in enumerate(order)],
+                      *[F.col(c).alias(name) for c, name in rest.items()])
     return (df.groupBy(*keys)
             .agg(F.min(packed).alias("_best"))
-            .select(*keys, *[F.col("_best._row")[c].alias(c) for c in columns]))
+            .select(*keys, *[F.col("_best")[{**place, **rest}[c]].alias(c) for c in columns]))
 
 
 # ---------------------------------------------------------------- parallelism

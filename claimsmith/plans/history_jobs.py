@@ -49,15 +49,13 @@ def patient_change_rows(raw_patients: DataFrame) -> DataFrame:
     (the staging tie rule), with the date as ``changed_at`` at midnight.
     Rows without a date are left out."""
     dated = raw_patients.where(F.col("updated_at").isNotNull())
-    best = latest_per_key(dated, ["patient_id", "updated_at"],
-                          [F.col(c) for c in ST.PATIENT_TIE_COLUMNS])
+    best = latest_per_key(dated, ["patient_id", "updated_at"], ST.PATIENT_TIE_COLUMNS)
     return best.select(*ST.clean_patient_columns(), C.midnight("updated_at").alias("changed_at"))
 
 
 def provider_change_rows(raw_providers: DataFrame) -> DataFrame:
     dated = raw_providers.where(F.col("updated_at").isNotNull())
-    best = latest_per_key(dated, ["npi", "updated_at"],
-                          [F.col(c) for c in ST.PROVIDER_TIE_COLUMNS])
+    best = latest_per_key(dated, ["npi", "updated_at"], ST.PROVIDER_TIE_COLUMNS)
     cleaned = best.select(*ST.clean_provider_columns(), C.midnight("updated_at").alias("changed_at"))
     return ST.with_specialty_category(cleaned)
 

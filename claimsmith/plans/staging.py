@@ -61,7 +61,7 @@ def stg_claims(raw_claims: DataFrame) -> DataFrame:
 def latest_patient_rows(raw_patients: DataFrame) -> DataFrame:
     """The newest raw row per patient (NULL update date oldest; ties go to the
     row that sorts first on the other raw columns, NULL first)."""
-    order = newest_first("updated_at") + [F.col(c) for c in PATIENT_TIE_COLUMNS]
+    order = [*newest_first("updated_at"), *PATIENT_TIE_COLUMNS]
     return latest_per_key(raw_patients, ["patient_id"], order)
 
 
@@ -95,7 +95,7 @@ def stg_patients(raw_patients: DataFrame, keep_dates: bool = False) -> DataFrame
 
 
 def latest_provider_rows(raw_providers: DataFrame) -> DataFrame:
-    order = newest_first("updated_at") + [F.col(c) for c in PROVIDER_TIE_COLUMNS]
+    order = [*newest_first("updated_at"), *PROVIDER_TIE_COLUMNS]
     return latest_per_key(raw_providers, ["npi"], order)
 
 

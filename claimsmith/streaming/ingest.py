@@ -68,9 +68,9 @@ def add_partitions(rows: DataFrame, place: str, partitions: Sequence[str] = FILE
 
 
 def newest_files(rows: DataFrame) -> DataFrame:
-    """The rows of each feed file's newest state."""
+    """The rows of each feed file's newest state.  The list of files goes to the rows, which so stay where they are."""
     newest = rows.groupBy("file").agg(F.max("modified").alias("modified"))
-    return rows.join(newest, FILE)
+    return rows.join(F.broadcast(newest), FILE)
 
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def follow_feed(spark: SparkSession, data_dir: str, place: str, schema: str, red
     The stream finds new files. It knows files by path only, so files that were
     replaced since are read afterwards. ``reduce`` keeps a row for every file."""
     def apply(rows: DataFrame, batch_id: int | None = None) -> None:
-        new = rows.join(stored_rows(spark, place, schema).select(FILE).distinct(), FILE, "left_anti")
+        new = rows.join(F.broadcast(stored_rows(spark, place, schema).select(FILE).distinct()), FILE, "left_anti")
         if not new.isEmpty():
             add_partitions(reduce(new), place)
 
@@ -131,10 +131,10 @@ def raw_claim_versions(raw: DataFrame) -> DataFrame:
                     *RAW_CLAIM_COLUMNS))
 
 
-def latest_version_order() -> list[Column]:
+def latest_version_order() -> list[Column | str]:
     """Newest arrival first; ties go to the row sorting first on the other raw
     columns (NULL first)."""
-    return newest_first("received_at") + [F.col(c) for c in CLAIM_TIE_COLUMNS]
+    return [*newest_first("received_at"), *CLAIM_TIE_COLUMNS]
 
 
 def staged_current_lines(table: DataFrame) -> DataFrame:
@@ -150,7 +150,10 @@ def current_lines_from_batch(raw: DataFrame) -> DataFrame:
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions.where("claim_line_id is not null"), ["claim_line_id"], latest_version_order(), RAW_CLAIM_COLUMNS)
+    """The newest version of every claim line.  Most lines have one version, so rows
+    are dealt by line first: reducing them before would sort them once more and hardly make them fewer."""
+    dealt = versions.where("claim_line_id is not null").select("claim_line_id", *RAW_CLAIM_COLUMNS).repartition("claim_line_id")
+    return latest_per_key(dealt, ["claim_line_id"], latest_version_order(), RAW_CLAIM_COLUMNS)
 
 
 def versions_per_file(rows: DataFrame) -> DataFrame:
@@ -186,7 +189,7 @@ def run_claims_upsert_daily(spark: SparkSession, data_dir: str, days_per_merge:
     if new is not None:
         merged = stored_rows(spark, place, VERSION_SCHEMA, by_days).select(by_days).distinct().alias("merged")
         day = F.to_date("received_at")
-        rows = new.alias("new").join(merged, (F.col("new.file") == F.col("merged.file")) & (F.col("new.modified") == F.col("merged.modified"))
+        rows = new.alias("new").join(F.broadcast(merged), (F.col("new.file") == F.col("merged.file")) & (F.col("new.modified") == F.col("merged.modified"))
                                       & day.between(F.col("first_day"), F.col("last_day")), "left_anti")
         # One row per arrival day: bounded by the calendar, not by the data.
         days = sorted(r[0] for r in rows.select(day).distinct().collect())

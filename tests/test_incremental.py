@@ -177,3 +177,11 @@ def test_new_feed_files_are_picked_up_incrementally(spark, scratch_dir):
     assert _rows(IN.run_claims_upsert_daily(spark, feed, days_per_merge=1)) == second
     monthly = _rows(IN.run_stream_monthly_paid(spark, feed))
     assert monthly == [("2024-01", 7, 3, 7 * 1000 + 200)]
+
+
+def test_lines_are_not_moved_to_find_the_newest_files(spark, scratch_dir):
+    feed = _write_feed(spark, os.path.join(scratch_dir, "feed"))
+    plan = IN.run_claims_upsert_daily(spark, feed)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # One exchange for the lines, one for the list of files.
+    assert plan.count("Exchange hashpartitioning") == 2

@@ -103,3 +103,11 @@ def test_inputs_load_from_csv_seeds(spark, scratch_dir):
     assert rows[0]["provider_npi"] == "0123456789" and rows[0]["diagnosis_code"] == "E11.9"
     assert rows[0]["claim_status"] == "PAID " and rows[1]["paid_amount_cents"] == 29
     assert rows[1]["paid_date"] is None and rows[1]["allowed_amount_cents"] is None
+
+
+def test_latest_per_key_carries_each_column_once(spark):
+    df = spark.createDataFrame([("k", 2, "b", 1), ("k", 1, "z", 2), ("k", 1, "c", 3)], "k string, n int, c string, d int")
+    latest = RL.latest_per_key(df, ["k"], ["n", "c"])
+    assert [tuple(r) for r in latest.collect()] == [("k", 1, "c", 3)]
+    packed = latest._jdf.queryExecution().optimizedPlan().toString().split("min(struct(")[1].split("))")[0]
+    assert packed.count("c#") == 1
