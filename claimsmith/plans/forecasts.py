@@ -40,10 +40,11 @@ def changes_by_month_known(raw_claims: DataFrame, valued: _dt.date) -> DataFrame
     A claim line counts in its newest version.  A correction takes the old amount
     from the old version's service month and adds the new one to its own.  Lines are
     first reduced to one version per arrival month, so the ordered versions of one
-    line are bounded by the calendar.
+    line are bounded by the calendar.  Rows are dealt by line once, for all steps;
+    a task so sorts its share of the lines, not a whole piece of an input file.
     """
     end = C.as_date(valued) + F.expr("interval 1 month")
-    rows = raw_claim_versions(raw_claims.where(F.col("received_at") < end.cast("timestamp_ntz")))
+    rows = raw_claim_versions(raw_claims.where(F.col("received_at") < end.cast("timestamp_ntz"))).repartition("claim_line_id")
     monthly = latest_per_key(rows.withColumn("known", month_number(F.col("received_at"))),
                              ["claim_line_id", "known"], latest_version_order(), ["service_date", "paid_amount"])
     versions = monthly.select("claim_line_id", "known", month_number(F.col("service_date")).alias("served"),

@@ -14,6 +14,7 @@ from claimsmith.plans import build
 from claimsmith.plans import forecasts as FC
 from claimsmith.plans import reference_sql as R
 from claimsmith.schemas import RAW_CLAIMS
+from claimsmith.sources.inputs import Inputs
 from claimsmith.sources.storage import read_table, table_path
 from tests.compare import assert_same_rows
 
@@ -74,3 +75,10 @@ def test_later_lines_do_not_count(spark):
     lines = spark.createDataFrame(rows, "patient_key string, service_date date, paid_amount double, is_chronic_condition boolean")
     known = lines.where("service_date < date'2024-07-01'")
     assert FC.cost_features(lines, FC.SCORE_AS_OF).collect() == FC.cost_features(known, FC.SCORE_AS_OF).collect()
+
+
+def test_versions_of_a_line_are_dealt_once(spark, sf001):
+    changes = FC.changes_by_month_known(Inputs(spark, sf001).raw_claims, FC.VALUED_MONTH)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    # One exchange by line for reducing and ordering its versions, one by month for the sums.
+    assert plan.count("Exchange hashpartitioning") == 2
