@@ -78,6 +78,25 @@ def unknown_member_key() -> Column:
     return F.md5(F.lit(UNKNOWN_MEMBER))
 
 
+def packed_text(c: Column | str) -> Column:
+    """Text in a shorter form for grouping and joining, different for different texts.
+
+    A hash key of 32 hex digits, which nothing else makes shorter, takes 16 bytes.
+    No other text does: those of 16 bytes and more get one byte in addition."""
+    c = col(c).cast("string")
+    return (F.when(c.rlike(r"\A[0-9a-f]{32}\z"), F.unhex(c))
+            .when(F.octet_length(c) >= 16, F.concat(c.cast("binary"), F.lit(b"=")))
+            .otherwise(c.cast("binary")))
+
+
+def unpacked_text(c: Column | str) -> Column:
+    """The text that :func:`packed_text` was given."""
+    c = col(c)
+    return (F.when(F.octet_length(c) == 16, F.lower(F.hex(c)))
+            .when(F.octet_length(c) > 16, F.substring(c, 1, F.octet_length(c) - 1).cast("string"))
+            .otherwise(c.cast("string")))
+
+
 def version_id(key: Column | str, valid_from: Column | str) -> Column:
     """History row id: MD5 of the natural key and version start joined by '|'."""
     return F.md5(F.concat_ws("|", col(key).cast("string"), timestamp_text(valid_from)))

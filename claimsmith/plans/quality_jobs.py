@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsmith.functions.columns import surrogate_key
+from claimsmith.functions.columns import packed_text, surrogate_key
 from claimsmith.operators import quality as Q
 from claimsmith.plans.build import ClaimsBuild
 
@@ -277,7 +277,7 @@ def failures_per_test(tables: Mapping[str, DataFrame], tests: Collection[int]) -
                 F.struct(F.lit(i).alias("test_id"), F.col(f"_f{i}").cast("bigint").alias("failures")) for i in counts]))))
         if unique := [i for i in chosen if DECLARED_TESTS[i].test == "unique"]:
             values.append(tables[table].select(F.inline(F.array(*[
-                F.struct(F.lit(i).alias("test_id"), F.col(DECLARED_TESTS[i].column).cast("string").alias("value")) for i in unique]))))
+                F.struct(F.lit(i).alias("test_id"), packed_text(DECLARED_TESTS[i].column).alias("value")) for i in unique]))))
     if values:
         # A test without rows or repeated values must still be reported: a row without a count stands for each test.
         unique = [i for i in tests if DECLARED_TESTS[i].test == "unique"]

@@ -127,3 +127,13 @@ def test_payment_rate_of_ordinary_and_very_large_amounts(spark):
     df = spark.createDataFrame([r[:2] for r in rows], "paid long, billed long")
     got = [r[0] for r in df.select(C.payment_rate("paid", "billed")).collect()]
     assert got == [None if r[2] is None else Decimal(r[2]) for r in rows]
+
+
+def test_packed_text_is_short_and_exact(spark):
+    key = "0123456789abcdef" * 2
+    texts = [key, key.upper(), key + "\n", key[:16], key[:16] + "=", key[:15], "", "é" * 8, "0123456789ABCDEF", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", C.packed_text("t").alias("p"))
+    found = df.select("t", "p", C.unpacked_text("p").alias("back")).collect()
+    assert [r["back"] for r in found] == texts
+    assert len({r["p"] and bytes(r["p"]) for r in found if r["t"] is not None}) == len(texts) - 1
+    assert len(found[0]["p"]) == 16
