@@ -156,7 +156,8 @@ def risk_profile_backtest(fact: DataFrame, dim_patient_df: DataFrame,
     """
     start, end = _month_start(first_as_of), _month_start(last_as_of)
     month = F.year("service_date") * 12 + F.month("service_date")
-    lines = fact.where(F.col("patient_key") != C.unknown_member_key()).withColumn("_month", month)
+    lines = (fact.where(F.col("patient_key") != C.unknown_member_key())
+             .withColumns({"_month": month, "patient_key": C.packed_text("patient_key")}))
     nothing = {"total_claims_12m": "bigint", "total_claims_6m": "bigint", "total_paid_12m": MONEY_SUM, "chronic_condition_count": "bigint"}
 
     def change(at: F.Column, **by: F.Column) -> F.Column:
@@ -173,15 +174,16 @@ def risk_profile_backtest(fact: DataFrame, dim_patient_df: DataFrame,
     paid = lines.groupBy("patient_key", "_month").agg(F.sum("paid_amount").alias("_paid"))
     chronic = (lines.where(F.col("is_chronic_condition") & F.col("diagnosis_code").isNotNull())
                .groupBy("patient_key", "diagnosis_code").agg(F.min("_month").alias("_first")))
-    patients = current_rows(dim_patient_df).select("patient_id", "patient_key")
+    patients = current_rows(dim_patient_df).select("patient_id", C.packed_text("patient_key").alias("patient_key"))
     changes = reduce(DataFrame.unionByName, [
         claims.select("patient_key", F.inline(F.concat(*stays(12, "total_claims_12m"), *stays(6, "total_claims_6m")))),
         paid.select("patient_key", F.inline(F.array(change(F.col("_month") + 1, total_paid_12m=F.col("_paid")),
                                                     change(F.col("_month") + 13, total_paid_12m=-F.col("_paid"))))),
         chronic.select("patient_key", F.inline(F.array(change(F.col("_first") + 1, chronic_condition_count=F.lit(1))))),
         patients.select("patient_key", F.inline(F.transform(F.sequence(F.lit(start), F.lit(end)), lambda at: change(at))))])
-    # Changes before the first date count from there on.
-    every = changes.where(F.col("_at") <= end).withColumn("_at", F.greatest("_at", F.lit(start)))
+    # Changes before the first date count from there on.  They are dealt by patient before they are summed:
+    # few share a date, so sums taken first would only fill the memory of the tasks that make the changes.
+    every = changes.where(F.col("_at") <= end).withColumn("_at", F.greatest("_at", F.lit(start))).repartition("patient_key")
     # One row per patient and date, so a patient's window is bounded by the calendar.
     so_far = Window.partitionBy("patient_key").orderBy("_at")
     totals = every.groupBy("patient_key", "_at").agg(*[F.sum(m).alias(m) for m in nothing])

@@ -70,3 +70,12 @@ def test_values_of_unique_columns_are_counted_once_they_are_dealt(spark):
     assert {tuple(r) for r in counted.collect()} == {(1, "a", 2), (2, "a", 1)}
     plan = _plan(Q.count_each(spark.range(10))).split("Exchange hashpartitioning")
     assert len(plan) == 2 and "HashAggregate" in plan[0] and "HashAggregate" not in plan[1]
+
+
+def test_backtest_deals_changes_by_patient_before_it_sums_them(spark, sf0001):
+    """Sums and running totals need one exchange, and no task sums changes where they are made."""
+    b = B.ClaimsBuild(spark, sf0001)
+    from claimsmith.plans import features as FT
+    plan = _plan(FT.risk_profile_backtest(b.fact_claims(), b.dim_patient, "2023-07-01", "2025-01-01"))
+    totals = plan.split("Window [")[1].split("Union")[0]
+    assert totals.count("Exchange hashpartitioning(patient_key#") == 1 and "HashAggregate" not in totals.split("Exchange")[1]
