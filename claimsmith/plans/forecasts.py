@@ -158,8 +158,9 @@ def run_high_cost_forecast(spark: SparkSession, data_dir: str, train_as_of: _dt.
     score with the share of high-cost patients.  Without patients there is nothing to learn or forecast.
     """
     b = ClaimsBuild(spark, data_dir)
-    lines = b.stored_fact.select("patient_key", "service_date", "paid_amount", "is_chronic_condition")
-    patients = current_rows(b.dim_patient).select("patient_id", "patient_key")
+    key = C.packed_text("patient_key").alias("patient_key")
+    lines = b.stored_fact.select(key, "service_date", "paid_amount", "is_chronic_condition")
+    patients = current_rows(b.dim_patient).select("patient_id", key)
 
     def known_at(as_of: _dt.date) -> DataFrame:
         known = attach_features(patients, cost_features(lines, as_of), "patient_key", FEATURES)
