@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsmith.functions.columns import as_date, col
+from claimsmith.functions.columns import as_date, col, packed_text, unpacked_text
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -40,13 +40,14 @@ def distinct_per_key(df: DataFrame, key: str, columns: dict[str, Column | str])
 
     Several ``count_distinct`` in one aggregation make Spark copy each row per
     count, as wide as all measures together.  Here a copy holds the key and one
-    value as text, so tasks stay in memory and little is shuffled.  Pairs are
-    reduced first, so a key with very many rows is counted in parallel."""
-    values = [F.struct(F.lit(i).cast("tinyint").alias("_of"), col(c).cast("string").alias("_value"))
+    value, both as packed text, so tasks stay in memory and little is shuffled.  Pairs
+    are reduced first, so a key with very many rows is counted in parallel."""
+    values = [F.struct(F.lit(i).cast("tinyint").alias("_of"), packed_text(c).alias("_value"))
               for i, c in enumerate(columns.values())]
-    pairs = df.select(key, F.inline(F.array(*values))).distinct()
-    return pairs.groupBy(key).agg(*[F.count(F.when(F.col("_of") == i, F.col("_value"))).alias(name)
-                                    for i, name in enumerate(columns)])
+    pairs = df.select(packed_text(key).alias(key), F.inline(F.array(*values))).distinct()
+    counts = pairs.groupBy(key).agg(*[F.count(F.when(F.col("_of") == i, F.col("_value"))).alias(name)
+                                      for i, name in enumerate(columns)])
+    return counts.withColumn(key, unpacked_text(key).cast(df.schema[key].dataType))
 
 
 def join_groups(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
