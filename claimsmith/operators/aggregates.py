@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +40,13 @@ def distinct_per_key(df: DataFrame, key: str, columns: dict[str, Column | str])
     output name to column; every key has a row.
 
     Several ``count_distinct`` in one aggregation make Spark copy each row per
-    count, as wide as all measures together.  Here a copy holds the key and one
-    value, both as packed text, so tasks stay in memory and little is shuffled.  Pairs
-    are reduced first, so a key with very many rows is counted in parallel."""
-    values = [F.struct(F.lit(i).cast("tinyint").alias("_of"), packed_text(c).alias("_value"))
+    count, as wide as all measures together.  Here each column is read by tasks of
+    its own, which hold the pairs of key and value of one column only, both as packed
+    text; so ``df`` should be a stored table.  Pairs are reduced first, so a key with
+    very many rows is counted in parallel."""
+    values = [df.select(packed_text(key).alias(key), F.lit(i).cast("tinyint").alias("_of"), packed_text(c).alias("_value"))
               for i, c in enumerate(columns.values())]
-    pairs = df.select(packed_text(key).alias(key), F.inline(F.array(*values))).distinct()
+    pairs = reduce(DataFrame.union, values).distinct()
     counts = pairs.groupBy(key).agg(*[F.count(F.when(F.col("_of") == i, F.col("_value"))).alias(name)
                                       for i, name in enumerate(columns)])
     return counts.withColumn(key, unpacked_text(key).cast(df.schema[key].dataType))

@@ -57,6 +57,16 @@ def test_provider_counts_are_partial_before_the_provider_shuffle(spark, sf0001):
     assert "Expand" not in plan
 
 
+def test_a_task_of_distinct_counts_holds_the_pairs_of_one_column(spark):
+    from claimsmith.operators import aggregates as AG
+    df = spark.range(0, 1000, 1, 2).selectExpr("id % 3 as k", "id as x", "id % 7 as y", "-id as z")
+    counted = AG.distinct_per_key(df, "k", {"xs": "x", "ys": "y", "zs": "z"})
+    plan = _plan(counted)
+    assert "Generate" not in plan and "Expand" not in plan
+    assert len(re.findall(r"\bRange \(", plan)) == 3
+    assert {tuple(r) for r in counted.collect()} == {(0, 334, 7, 334), (1, 333, 7, 333), (2, 333, 7, 333)}
+
+
 def test_point_in_time_join_keeps_an_equality_key(spark, sf0001):
     plan = _plan(HJ.run_claims_patient_point_in_time(spark, sf0001))
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
